@@ -138,10 +138,24 @@ def _get(v: Column, name: str, spark_type: str) -> Column:
     return F.try_variant_get(v, _path(name), spark_type)
 
 
-def with_reason(df: DataFrame, contract: Contract, value_col: str = "value") -> DataFrame:
-    """Add ``_v`` (the parsed payload) and ``reason`` (NULL when valid)."""
-    df = df.withColumn("_v", F.try_parse_json(F.col(value_col)))
-    return df.withColumn("reason", reason(F.col(value_col), contract, F.col("_v")))
+def checked(value: Column, contract: Contract, columns=None) -> Column:
+    """One struct per payload: ``reason`` (NULL when valid) and the decoded
+    columns of ``columns(v)``.
+
+    The payload is parsed once and bound to a lambda variable, so the many
+    checks and field reads share one parse even after the optimizer moves the
+    validity filter below the projection.
+    """
+    def build(v: Column) -> Column:
+        fields = columns(v) if columns else []
+        return F.struct(reason(value, contract, v).alias("reason"), *fields)
+
+    return F.transform(F.array(F.try_parse_json(value)), build)[0]
+
+
+def with_reason(df: DataFrame, contract: Contract, value_col: str = "value", columns=None) -> DataFrame:
+    """Add ``_c``: struct of ``reason`` (NULL when valid) and decoded columns."""
+    return df.withColumn("_c", checked(F.col(value_col), contract, columns))
 
 
 def order_columns(v: Column) -> list[Column]:
@@ -174,14 +188,27 @@ def post_columns(v: Column) -> list[Column]:
     ]
 
 
+# Output names of the column builders above, in their order.
+COLUMN_NAMES = {
+    "order_columns": ["order_id", "customer_id", "product_id", "amount", "timestamp"],
+    "customer_columns": ["customer_id", "tier", "timestamp"],
+    "post_columns": ["created_at", "created_time", "id", "lang", "retweet", "text"],
+}
+
+
 def _envelope() -> list[Column]:
     return [F.col("partition"), F.col("offset"), F.col("timestamp").alias("record_time"), F.col("key")]
 
 
+def _names(columns) -> list[str]:
+    return COLUMN_NAMES[columns.__name__]
+
+
 def _decode(df: DataFrame, contract: Contract, columns, keep: list[str]) -> DataFrame:
-    checked = with_reason(df, contract)
+    out = with_reason(df, contract, columns=columns)
     extra = [F.col(c) for c in keep]
-    return checked.where(F.col("reason").isNull()).select(*_envelope(), *columns(F.col("_v")), *extra)
+    fields = [F.col("_c")[n].alias(n) for n in _names(columns)]
+    return out.where(F.col("_c.reason").isNull()).select(*_envelope(), *fields, *extra)
 
 
 def decode_orders(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -201,15 +228,16 @@ def decode_posts(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 def rejects(log: DataFrame, contract: Contract) -> DataFrame:
     """Every record that breaks the contract, with its first reason."""
-    checked = with_reason(log, contract)
-    return checked.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
+    out = with_reason(log, contract)
+    return out.where(F.col("_c.reason").isNotNull()).select("topic", "partition", "offset", F.col("_c.reason").alias("reason"))
 
 
 def split_valid(log: DataFrame, contract: Contract, columns) -> tuple[DataFrame, DataFrame]:
     """(valid typed rows, rejects with reason) from one parse of the payload."""
-    checked = with_reason(log, contract)
-    good = checked.where(F.col("reason").isNull()).select(*_envelope(), *columns(F.col("_v")))
-    bad = checked.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
+    out = with_reason(log, contract, columns=columns)
+    fields = [F.col("_c")[n].alias(n) for n in _names(columns)]
+    good = out.where(F.col("_c.reason").isNull()).select(*_envelope(), *fields)
+    bad = out.where(F.col("_c.reason").isNotNull()).select("topic", "partition", "offset", F.col("_c.reason").alias("reason"))
     return good, bad
 
 

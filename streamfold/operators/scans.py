@@ -43,48 +43,63 @@ def prefix_scan(
     ``agg`` is 'last' (the latest non-null value), 'max', 'sum' or 'count'
     (of non-null values).  Ties in ``order`` must not occur within a key.
     """
-    if agg not in _AGGS:
-        raise ValueError(f"agg must be one of {_AGGS}")
-    b, v = "_scan_bucket", "_scan_value"
-    work = df.withColumn(b, bucket).withColumn(v, value)
-    frame_end = Window.currentRow if include_current else -1
-    inner = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    if agg == "last":
-        in_bucket = F.last(v, ignorenulls=True).over(inner)
-        summary = F.max_by(v, F.when(F.col(v).isNotNull(), F.struct(*order)))
-    elif agg == "max":
-        in_bucket = F.max(v).over(inner)
-        summary = F.max(v)
-    elif agg == "sum":
-        in_bucket = F.sum(v).over(inner)
-        summary = F.sum(v)
-    else:
-        in_bucket = F.count(v).over(inner)
-        summary = F.count(v)
-    scanned = work.withColumn("_scan_in", in_bucket)
+    return prefix_scans(df, keys, bucket, order, [(value, agg, out, include_current)])
 
-    outer = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    summaries = work.groupBy(*keys, b).agg(summary.alias("_scan_sum"))
-    if agg == "last":
-        carried = F.last("_scan_sum", ignorenulls=True).over(outer)
-    elif agg == "max":
-        carried = F.max("_scan_sum").over(outer)
-    else:
-        carried = F.sum("_scan_sum").over(outer)
-    prior = summaries.select(*keys, b, carried.alias("_scan_prior"))
 
+def prefix_scans(
+    df: DataFrame,
+    keys: list[str],
+    bucket: Column,
+    order: list[Column],
+    specs: list[tuple[Column, str, str, bool]],
+) -> DataFrame:
+    """Several prefix scans over the same key, bucket and order in one pass;
+    each spec is (value, agg, out, include_current)."""
+    for _, agg, _, _ in specs:
+        if agg not in _AGGS:
+            raise ValueError(f"agg must be one of {_AGGS}")
+    b = "_scan_bucket"
+    work = df.withColumn(b, bucket)
+    for i, (value, _, _, _) in enumerate(specs):
+        work = work.withColumn(f"_scan_v{i}", value)
+    in_cols, sum_cols, carry_cols = [], [], []
+    outer = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    for i, (_, agg, _, include_current) in enumerate(specs):
+        v = f"_scan_v{i}"
+        inner = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow if include_current else -1
+        )
+        if agg == "last":
+            in_cols.append(F.last(v, ignorenulls=True).over(inner).alias(f"_scan_in{i}"))
+            sum_cols.append(F.max_by(v, F.when(F.col(v).isNotNull(), F.struct(*order))).alias(f"_scan_s{i}"))
+            carry_cols.append(F.last(f"_scan_s{i}", ignorenulls=True).over(outer).alias(f"_scan_p{i}"))
+        elif agg == "max":
+            in_cols.append(F.max(v).over(inner).alias(f"_scan_in{i}"))
+            sum_cols.append(F.max(v).alias(f"_scan_s{i}"))
+            carry_cols.append(F.max(f"_scan_s{i}").over(outer).alias(f"_scan_p{i}"))
+        else:
+            fn = F.sum if agg == "sum" else F.count
+            in_cols.append(fn(v).over(inner).alias(f"_scan_in{i}"))
+            sum_cols.append(fn(v).alias(f"_scan_s{i}"))
+            carry_cols.append(F.sum(f"_scan_s{i}").over(outer).alias(f"_scan_p{i}"))
+    scanned = work.select("*", *in_cols)
+    prior = work.groupBy(*keys, b).agg(*sum_cols).select(*keys, b, *carry_cols)
     joined = scanned.join(prior, on=[*keys, b], how="left")
-    if agg == "last":
-        result = F.coalesce(F.col("_scan_in"), F.col("_scan_prior"))
-    elif agg == "max":
-        result = F.greatest(F.col("_scan_in"), F.col("_scan_prior"))
-    else:
-        result = F.coalesce(F.col("_scan_in"), F.lit(0)) + F.coalesce(F.col("_scan_prior"), F.lit(0))
-        if agg == "sum":
-            # A sum over no values is NULL, as in SQL.
-            has_any = F.col("_scan_in").isNotNull() | F.col("_scan_prior").isNotNull()
-            result = F.when(has_any, result)
-    return joined.withColumn(out, result).drop(b, v, "_scan_in", "_scan_prior")
+    drops = [b]
+    for i, (_, agg, out, _) in enumerate(specs):
+        cur, pre = F.col(f"_scan_in{i}"), F.col(f"_scan_p{i}")
+        if agg == "last":
+            result = F.coalesce(cur, pre)
+        elif agg == "max":
+            result = F.greatest(cur, pre)
+        else:
+            result = F.coalesce(cur, F.lit(0)) + F.coalesce(pre, F.lit(0))
+            if agg == "sum":
+                # A sum over no values is NULL, as in SQL.
+                result = F.when(cur.isNotNull() | pre.isNotNull(), result)
+        joined = joined.withColumn(out, result)
+        drops += [f"_scan_v{i}", f"_scan_in{i}", f"_scan_p{i}"]
+    return joined.drop(*drops)
 
 
 def time_bucket(ts: Column, width_seconds: int) -> Column:

@@ -54,8 +54,22 @@ def read_log(spark: SparkSession, path: str, streaming: bool = False, max_files_
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A log landed as one file with one row group is read by one task; the
+    payload decoding that follows is the expensive part, so the rows are
+    dealt round-robin to every core first.  Scans of many files already have
+    enough splits and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def load_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_log(spark, table_path(tables_dir, name))
+    return spread_scan(read_log(spark, table_path(tables_dir, name)))
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
