@@ -32,3 +32,10 @@ def publish_product_catalog(spark: SparkSession, tables_dir: str, folder: str |
     folder = folder or new_run_dir(spark, "catalog-topic")
     cat = load_table(spark, tables_dir, PRODUCT_CATALOG)
     return publish(cat, F.col("product_id"), catalog_value_columns(), folder)
+
+
+# The current catalog in SQL, an independent check (DuckDB, tables as views).
+CATALOG_CURRENT_SQL = """
+SELECT product_id, name, category, unit_price, updated_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC) AS rn FROM product_catalog)
+WHERE rn = 1"""

@@ -133,3 +133,54 @@ def migrate_topic_partitions(spark: SparkSession, tables_dir: str, partitions: i
 def write_migrated(migrated: DataFrame, path: str) -> None:
     """Write the new topic, one folder per new partition, in new-offset order."""
     migrated.repartition("new_partition").sortWithinPartitions("new_offset").write.partitionBy("new_partition").parquet(path)
+
+
+# ---- the same results in SQL ------------------------------------------------
+# DuckDB statements used as independent checks (tables registered as views).
+
+_LOGS_SQL = """WITH logs AS (
+    SELECT DISTINCT * FROM (
+        SELECT * FROM order_log UNION ALL SELECT * FROM customer_log UNION ALL SELECT * FROM post_log))"""
+
+_STREAM_TIME_SQL = """,
+timed AS (
+    SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream_time
+    FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM logs))"""
+
+REPLAYED_TOPICS_SQL = _LOGS_SQL + """
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM logs"""
+
+COMPACT_ORDER_LOG_SQL = """
+SELECT "partition", key, "offset", value, "timestamp" FROM (
+    SELECT *, row_number() OVER (PARTITION BY "partition", key ORDER BY "offset" DESC) AS rn
+    FROM (SELECT DISTINCT * FROM order_log) WHERE key IS NOT NULL)
+WHERE rn = 1"""
+
+ORDER_STREAM_TIME_SQL = "WITH logs AS (SELECT * FROM order_log)" + _STREAM_TIME_SQL + """
+SELECT "partition", "offset", "timestamp" AS record_time, stream_time FROM timed"""
+
+LATE_ORDER_RECORDS_SQL = "WITH logs AS (SELECT * FROM order_log)" + _STREAM_TIME_SQL + """
+SELECT "partition", "offset", "timestamp" AS record_time, stream_time,
+       CASE WHEN epoch_us(stream_time) > epoch_us("timestamp") + 10000000 THEN 'late'
+            WHEN stream_time = "timestamp" THEN 'in_order' ELSE 'out_of_order' END AS status
+FROM timed"""
+
+LATE_DATA_REPORT_SQL = _LOGS_SQL + _STREAM_TIME_SQL + """
+SELECT topic, count(*) AS records, count(*) FILTER (WHERE "timestamp" < stream_time) AS behind,
+       count(*) FILTER (WHERE epoch_us(stream_time) > epoch_us("timestamp") + 10000000) AS late_grace_0,
+       count(*) FILTER (WHERE epoch_us(stream_time) > epoch_us("timestamp") + 3610000000) AS late_grace_1h
+FROM timed GROUP BY topic"""
+
+DUPLICATE_RECORDS_SQL = _LOGS_SQL + """
+SELECT topic, "partition", min("offset") AS first_offset, count(*) AS copies, max("offset") AS last_offset
+FROM logs GROUP BY topic, "partition", key, value, "timestamp" HAVING count(*) >= 2"""
+
+OFFSET_GAP_AUDIT_SQL = """
+WITH rows AS (SELECT topic, "partition", "offset" FROM order_log UNION ALL SELECT topic, "partition", "offset" FROM customer_log
+              UNION ALL SELECT topic, "partition", "offset" FROM post_log)
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+       count(DISTINCT "offset") AS distinct_offsets,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       count(*) - count(DISTINCT "offset") AS repeated_rows
+FROM rows GROUP BY topic, "partition" """

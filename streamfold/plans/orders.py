@@ -266,3 +266,108 @@ def orders_with_product_catalog(spark: SparkSession, tables_dir: str) -> DataFra
     return j.select("partition", "offset", "order_id", "product_id", "amount", "product_name", "category", "unit_price")
 
 
+
+
+# ---- the same results in SQL ------------------------------------------------
+# DuckDB statements used as independent checks (tables registered as views).
+
+_ORDERS_SQL = "WITH " + inputs.VALID_ORDERS_SQL
+_TIERED_SQL = "WITH " + inputs.VALID_ORDERS_SQL + ",\n" + inputs.VALID_UPDATES_SQL + """,
+pairs AS (
+    SELECT o."partition" AS op, o."offset" AS oo, u.tier, u.record_time AS ut, u."offset" AS uo, u."partition" AS up
+    FROM {orders} o JOIN updates u ON o.customer_id = u.customer_id AND u.record_time <= o.record_time),
+best AS (
+    SELECT op, oo, tier FROM (
+        SELECT *, row_number() OVER (PARTITION BY op, oo ORDER BY ut DESC, uo DESC, up DESC) AS rn FROM pairs)
+    WHERE rn = 1),
+tiered AS (
+    SELECT o.*, coalesce(b.tier, 'Unknown') AS tier_at_order
+    FROM {orders} o LEFT JOIN best b ON o."partition" = b.op AND o."offset" = b.oo)"""
+_FIRSTS_SQL = """firsts AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY "partition", "offset") AS rn FROM orders)
+    WHERE rn = 1)"""
+
+DECODED_ORDERS_SQL = _ORDERS_SQL + """
+SELECT "partition", "offset", record_time, key, order_id, customer_id, product_id, amount, "timestamp" FROM orders"""
+
+ORDER_REJECTS_SQL = "WITH " + inputs.ORDER_CHECKS_SQL + """
+SELECT topic, "partition", "offset", reason FROM order_checked WHERE reason IS NOT NULL"""
+
+LARGE_ORDERS_SQL = _ORDERS_SQL + """
+SELECT "partition", "offset", order_id, customer_id, product_id, amount, "timestamp" FROM orders WHERE amount >= 250"""
+
+REKEYED_ORDERS_SQL = _ORDERS_SQL + """
+SELECT "partition", "offset", customer_id AS key, value FROM orders"""
+
+ORDER_NUMBER_BUCKETS_SQL = _ORDERS_SQL + """
+SELECT "partition", "offset", order_id,
+       CASE WHEN n IS NULL THEN NULL WHEN n % 10 = 0 THEN '10x' WHEN n % 2 = 0 THEN 'even' ELSE 'odd' END AS bucket
+FROM (SELECT *, TRY_CAST(regexp_extract(order_id, '^ORD([0-9]+)$', 1) AS DECIMAL(38,0)) AS n FROM orders)"""
+
+ORDER_COUNT_BY_CUSTOMER_SQL = _ORDERS_SQL + """
+SELECT customer_id, count(*) AS orders FROM orders GROUP BY customer_id"""
+
+ORDER_TOTALS_BY_CUSTOMER_SQL = _ORDERS_SQL + """
+SELECT customer_id, count(*) AS orders, sum(amount) AS total_amount, min(amount) AS min_amount,
+       max(amount) AS max_amount, sum(amount) / count(*) AS avg_amount
+FROM orders GROUP BY customer_id"""
+
+ORDER_TOTALS_BY_PRODUCT_SQL = _ORDERS_SQL + """
+SELECT product_id, count(*) AS orders, sum(amount) AS total_amount, count(DISTINCT customer_id) AS customers
+FROM orders GROUP BY product_id"""
+
+LARGEST_ORDER_BY_CUSTOMER_SQL = _ORDERS_SQL + """
+SELECT customer_id, order_id, amount, orders FROM (
+    SELECT customer_id, order_id, amount, count(*) OVER (PARTITION BY customer_id) AS orders,
+           row_number() OVER (PARTITION BY customer_id ORDER BY amount DESC, record_time, "partition", "offset") AS rn
+    FROM orders)
+WHERE rn = 1"""
+
+RUNNING_ORDER_TOTALS_SQL = _ORDERS_SQL + """
+SELECT customer_id, "partition", "offset",
+       count(*) OVER w AS orders, sum(amount) OVER w AS total_amount,
+       sum(amount) OVER (PARTITION BY customer_id ORDER BY record_time, "partition", "offset"
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_total
+FROM orders
+WINDOW w AS (PARTITION BY customer_id ORDER BY record_time, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+ORDER_WINDOW_TOTALS_SQL = _ORDERS_SQL + """
+SELECT customer_id, date_trunc('hour', record_time) AS window_start, count(*) AS orders, sum(amount) AS total_amount
+FROM orders GROUP BY ALL"""
+
+FIRST_DELIVERIES_SQL = _ORDERS_SQL + ",\n" + _FIRSTS_SQL + """,
+copies AS (SELECT order_id, count(*) AS copies FROM orders GROUP BY order_id)
+SELECT f.order_id, customer_id, product_id, amount, "timestamp", record_time, "partition", "offset", c.copies
+FROM firsts f JOIN copies c USING (order_id)"""
+
+PRODUCT_REVENUE_TOP_K_SQL = _ORDERS_SQL + ",\n" + _FIRSTS_SQL + """,
+daily AS (SELECT CAST(record_time AS DATE) AS day, product_id, sum(amount) AS revenue, count(*) AS orders
+          FROM firsts GROUP BY ALL)
+SELECT day, rank, product_id, revenue, orders FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY revenue DESC, product_id) AS INTEGER) AS rank FROM daily)
+WHERE rank <= 10"""
+
+TIER_REVENUE_BY_HOUR_SQL = (_TIERED_SQL.replace("{orders}", "firsts").replace(
+    "pairs AS (", _FIRSTS_SQL + ",\npairs AS (", 1)) + """
+SELECT tier_at_order AS customer_tier, date_trunc('hour', record_time) AS window_start, count(*) AS orders,
+       sum(amount) AS revenue
+FROM tiered GROUP BY ALL"""
+
+UNKNOWN_TIER_ORDERS_SQL = _TIERED_SQL.replace("{orders}", "orders") + """
+SELECT customer_id, count(*) AS unknown_orders, min(record_time) AS first_unknown,
+       customer_id IN (SELECT customer_id FROM updates) AS has_profile
+FROM tiered WHERE tier_at_order = 'Unknown' GROUP BY customer_id"""
+
+TIER_DRIFT_SQL = _TIERED_SQL.replace("{orders}", "orders") + """,
+final AS (SELECT customer_id, arg_max(tier, "offset") AS tier FROM updates GROUP BY customer_id)
+SELECT t."partition", t."offset", t.customer_id, t.tier_at_order, coalesce(f.tier, 'Unknown') AS final_tier,
+       t.tier_at_order <> coalesce(f.tier, 'Unknown') AS changed
+FROM tiered t LEFT JOIN final f USING (customer_id)"""
+
+ORDERS_WITH_CATALOG_SQL = _ORDERS_SQL + """,
+cat AS (SELECT * FROM (
+            SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC) AS rn FROM product_catalog)
+        WHERE rn = 1)
+SELECT o."partition", o."offset", o.order_id, o.product_id, o.amount, c.name AS product_name, c.category, c.unit_price
+FROM orders o LEFT JOIN cat c ON o.product_id = c.product_id"""

@@ -165,3 +165,76 @@ def post_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     fields = objs.select(F.explode("m").alias("field", "fv"))
     is_null = F.schema_of_variant(F.col("fv")) == "VOID"
     return fields.groupBy("field").agg(F.count(F.lit(1)).alias("records"), F.count_if(is_null).alias("null_values"))
+
+
+# ---- the same results in SQL ------------------------------------------------
+# DuckDB statements used as independent checks (tables registered as views).
+
+_POSTS_SQL = "WITH " + inputs.VALID_POSTS_SQL
+_TRANSLATED_SQL = """,
+translated AS (
+    SELECT *, CASE WHEN lang = 'en' THEN 'branch-english' ELSE 'branch-other' END AS branch,
+           CASE WHEN lang = 'en' THEN text ELSE 'Translated: ' || text END AS out_text
+    FROM posts WHERE NOT retweet),
+tokens AS (
+    SELECT *, unnest(toks) AS token, unnest(generate_series(0, len(toks) - 1)) AS position
+    FROM (SELECT *, string_split(replace(lower(out_text), '#', ''), ' ') AS toks FROM translated)),
+mentions AS (SELECT * FROM tokens WHERE token IN ('bitcoin', 'ethereum'))"""
+
+
+def _score_sql(name: str) -> str:
+    return (f"CAST(('0x' || substr(md5(concat_ws(':', id, position, '{name}')), 1, 8)) AS BIGINT) / 4294967296.0 AS {name}")
+
+
+DECODED_POSTS_SQL = _POSTS_SQL + """
+SELECT "partition", "offset", record_time, key, created_at, created_time, id, lang, retweet, text FROM posts"""
+
+POST_REJECTS_SQL = "WITH " + inputs.POST_CHECKS_SQL + """
+SELECT topic, "partition", "offset", reason FROM post_checked WHERE reason IS NOT NULL"""
+
+NON_RETWEETS_SQL = _POSTS_SQL + """
+SELECT "partition", "offset", id, lang, text FROM posts WHERE NOT retweet"""
+
+POST_BRANCHES_SQL = _POSTS_SQL + """
+SELECT "partition", "offset", id, lang, CASE WHEN lang = 'en' THEN 'branch-english' ELSE 'branch-other' END AS branch
+FROM posts"""
+
+MERGED_TRANSLATED_SQL = _POSTS_SQL + _TRANSLATED_SQL + """
+SELECT "partition", "offset", id, lang, branch, out_text AS text FROM translated"""
+
+ROUTED_POSTS_SQL = _POSTS_SQL + _TRANSLATED_SQL + """
+SELECT CASE WHEN lang = 'en' THEN 'english' ELSE 'other' END AS sink, "partition", "offset", id, out_text AS text
+FROM translated"""
+
+POST_TOKENS_SQL = _POSTS_SQL + """
+SELECT "partition", "offset", id, CAST(position AS INTEGER) AS position, token FROM (
+    SELECT *, unnest(toks) AS token, unnest(generate_series(0, len(toks) - 1)) AS position
+    FROM (SELECT *, string_split(replace(lower(text), '#', ''), ' ') AS toks FROM posts))"""
+
+ENTITY_SENTIMENT_SQL = _POSTS_SQL + _TRANSLATED_SQL + f"""
+SELECT key, created_at, id, CAST(position AS INTEGER) AS position, token AS entity, out_text AS text,
+       {_score_sql('sentiment_score')}, {_score_sql('sentiment_magnitude')}, {_score_sql('salience')}
+FROM mentions"""
+
+ENTITY_KEYED_MENTIONS_SQL = _POSTS_SQL + _TRANSLATED_SQL + """
+SELECT token AS key, "partition", "offset", id, CAST(position AS INTEGER) AS position, created_at FROM mentions"""
+
+MENTIONS_PER_HOUR_SQL = _POSTS_SQL + _TRANSLATED_SQL + """
+SELECT token AS entity, date_trunc('hour', created_time) AS hour_start, count(*) AS mentions, count(DISTINCT id) AS posts
+FROM mentions GROUP BY ALL"""
+
+SENTIMENT_BY_LANGUAGE_SQL = _POSTS_SQL + _TRANSLATED_SQL + f""",
+scored AS (SELECT *, {_score_sql('sentiment_score')} FROM mentions)
+SELECT token AS entity, lang, count(*) AS mentions, count(DISTINCT id) AS posts, avg(sentiment_score) AS avg_sentiment
+FROM scored GROUP BY ALL"""
+
+LANGUAGE_COUNTS_SQL = _POSTS_SQL + """
+SELECT CAST(created_time AS DATE) AS day, lang, CASE WHEN lang = 'en' THEN 'branch-english' ELSE 'branch-other' END AS branch,
+       count(*) AS posts, count(*) FILTER (WHERE retweet) AS retweets
+FROM posts GROUP BY ALL"""
+
+FIELD_INVENTORY_SQL = """
+WITH objs AS (SELECT value FROM post_log WHERE json_valid(value) AND json_type(value) = 'OBJECT'),
+fields AS (SELECT value, unnest(json_keys(value)) AS field FROM objs)
+SELECT field, count(*) AS records, count(*) FILTER (WHERE json_type(value, '$."' || field || '"') = 'NULL') AS null_values
+FROM fields GROUP BY field"""
