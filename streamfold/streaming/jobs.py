@@ -346,6 +346,22 @@ def _flush_log(spark: SparkSession, topic: str, value: str) -> DataFrame:
     return df.withColumn("timestamp", F.to_timestamp(F.lit(FLUSH_TIME)))
 
 
+_FLUSH_EPOCH = "253370764800.000000000"  # FLUSH_TIME as epoch seconds
+
+
+def flush_inputs(spark: SparkSession, order_src: str | None, customer_src: str | None) -> None:
+    """Append one valid far-future record to each source so the watermark
+    passes every real window at the end of a bounded run.  Its rows carry
+    the customer id FLUSH_CUSTOMER and are removed after reading the sink."""
+    if order_src:
+        order = '{"orderId":"%s","customerId":"%s","productId":"%s","amount":0,"timestamp":%s}' % (
+            FLUSH_CUSTOMER, FLUSH_CUSTOMER, FLUSH_CUSTOMER, _FLUSH_EPOCH)
+        _flush_log(spark, "orders-topic", order).write.mode("append").parquet(order_src)
+    if customer_src:
+        update = '{"customerId":"%s","tier":"%s","timestamp":%s}' % (FLUSH_CUSTOMER, FLUSH_CUSTOMER, _FLUSH_EPOCH)
+        _flush_log(spark, "customers-topic", update).write.mode("append").parquet(customer_src)
+
+
 def start_outer_join(spark: SparkSession, order_src: str, customer_src: str, sink: str, checkpoint: str,
                      name: str = "orders-window-outer"):
     orders = _valid_orders(read_log(spark, order_src, streaming=True), join_delay())
@@ -375,9 +391,8 @@ def orders_window_join_outer_stream(spark: SparkSession, tables_dir: str, batche
         run_available(lambda: start_outer_join(spark, osrc, csrc, sink, ckpt))
 
     replay_in_batches(sources, "timestamp", batches, run)
-    ts = "253370764800.000000000"
-    _flush_log(spark, "orders-topic", '{"orderId":"~flush~","customerId":"~flush~","productId":"~flush~","amount":0,"timestamp":%s}' % ts).write.mode("append").parquet(osrc)
-    _flush_log(spark, "customers-topic", '{"customerId":"~flush~","tier":"~flush~","timestamp":%s}' % ts).write.mode("append").parquet(csrc)
+    flush_inputs(spark, osrc, csrc)
+    # The first run moves the watermark, the second emits what it closed.
     run()
     run()
     return spark.read.parquet(sink).where(F.col("key") != FLUSH_CUSTOMER)
@@ -447,8 +462,7 @@ def order_window_totals_stream(spark: SparkSession, tables_dir: str, batches: in
         run_available(lambda: start_window_totals(spark, src, sink, ckpt))
 
     replay_in_batches({"orders": (log, src)}, "offset", batches, run, by_time=False)
-    ts = "253370764800.000000000"
-    _flush_log(spark, "orders-topic", '{"orderId":"~flush~","customerId":"~flush~","productId":"~flush~","amount":0,"timestamp":%s}' % ts).write.mode("append").parquet(src)
+    flush_inputs(spark, src, None)
     run()
     run()
     return spark.read.parquet(sink).where(F.col("customer_id") != FLUSH_CUSTOMER)
