@@ -153,11 +153,6 @@ def checked(value: Column, contract: Contract, columns=None) -> Column:
     return F.transform(F.array(F.try_parse_json(value)), build)[0]
 
 
-def with_reason(df: DataFrame, contract: Contract, value_col: str = "value", columns=None) -> DataFrame:
-    """Add ``_c``: struct of ``reason`` (NULL when valid) and decoded columns."""
-    return df.withColumn("_c", checked(F.col(value_col), contract, columns))
-
-
 def order_columns(v: Column) -> list[Column]:
     return [
         _get(v, "orderId", "string").alias("order_id"),
@@ -196,19 +191,34 @@ COLUMN_NAMES = {
 }
 
 
-def _envelope() -> list[Column]:
-    return [F.col("partition"), F.col("offset"), F.col("timestamp").alias("record_time"), F.col("key")]
+def _kept(log: DataFrame, contract: Contract, columns, valid: bool, carry: list[Column]) -> DataFrame:
+    """``carry`` columns plus the checked fields (reason and decoded
+    columns), for the valid or for the invalid rows.
+
+    The payload is parsed once into a column; the checks and field reads
+    refer to that column inside one projection (whole-stage generated code
+    with common subexpressions shared).  Rows are then kept by a generator
+    (``explode`` of an array that is null for unwanted rows) rather than a
+    Filter, which the optimizer would push below an earlier repartition and
+    evaluate with its own copy of the checks.
+    """
+    parsed = log.select(*carry, F.col("value").alias("_value"), F.try_parse_json(F.col("value")).alias("_v"))
+    names = [c for c in parsed.columns if c not in ("_value", "_v")]
+    fields = columns(F.col("_v")) if columns else []
+    c = F.struct(reason(F.col("_value"), contract, F.col("_v")).alias("reason"), *fields)
+    with_c = parsed.select(*names, c.alias("_c"))
+    cond = F.col("_c.reason").isNull() if valid else F.col("_c.reason").isNotNull()
+    kept = with_c.select(*names, F.explode(F.when(cond, F.array(F.col("_c")))).alias("_k"))
+    return kept.select(*names, "_k.*")
 
 
-def _names(columns) -> list[str]:
-    return COLUMN_NAMES[columns.__name__]
+def _envelope() -> list[Column]:
+    return [F.col("partition"), F.col("offset"), F.col("timestamp").alias("record_time"), F.col("key")]
 
 
 def _decode(df: DataFrame, contract: Contract, columns, keep: list[str]) -> DataFrame:
-    out = with_reason(df, contract, columns=columns)
-    extra = [F.col(c) for c in keep]
-    fields = [F.col("_c")[n].alias(n) for n in _names(columns)]
-    return out.where(F.col("_c.reason").isNull()).select(*_envelope(), *fields, *extra)
+    out = _kept(df, contract, columns, True, _envelope() + [F.col(c) for c in keep])
+    return out.select("partition", "offset", "record_time", "key", *COLUMN_NAMES[columns.__name__], *keep)
 
 
 def decode_orders(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -228,17 +238,14 @@ def decode_posts(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 def rejects(log: DataFrame, contract: Contract) -> DataFrame:
     """Every record that breaks the contract, with its first reason."""
-    out = with_reason(log, contract)
-    return out.where(F.col("_c.reason").isNotNull()).select("topic", "partition", "offset", F.col("_c.reason").alias("reason"))
+    out = _kept(log, contract, None, False, [F.col("topic"), F.col("partition"), F.col("offset")])
+    return out.select("topic", "partition", "offset", "reason")
 
 
 def split_valid(log: DataFrame, contract: Contract, columns) -> tuple[DataFrame, DataFrame]:
-    """(valid typed rows, rejects with reason) from one parse of the payload."""
-    out = with_reason(log, contract, columns=columns)
-    fields = [F.col("_c")[n].alias(n) for n in _names(columns)]
-    good = out.where(F.col("_c.reason").isNull()).select(*_envelope(), *fields)
-    bad = out.where(F.col("_c.reason").isNotNull()).select("topic", "partition", "offset", F.col("_c.reason").alias("reason"))
-    return good, bad
+    """(valid typed rows, rejects with reason) of one log."""
+    good = _decode(log, contract, columns, [])
+    return good, rejects(log, contract)
 
 
 def encode_json(*cols: Column) -> Column:
