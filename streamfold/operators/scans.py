@@ -83,7 +83,9 @@ def prefix_scans(
             sum_cols.append(fn(v).alias(f"_scan_s{i}"))
             carry_cols.append(F.sum(f"_scan_s{i}").over(outer).alias(f"_scan_p{i}"))
     scanned = work.select("*", *in_cols)
-    prior = work.groupBy(*keys, b).agg(*sum_cols).select(*keys, b, *carry_cols)
+    # Summaries come from the windowed rows, which are already partitioned by
+    # (keys, bucket): no new shuffle, and the input's shuffle is reused.
+    prior = scanned.groupBy(*keys, b).agg(*sum_cols).select(*keys, b, *carry_cols)
     joined = scanned.join(prior, on=[*keys, b], how="left")
     drops = [b]
     for i, (_, agg, out, _) in enumerate(specs):

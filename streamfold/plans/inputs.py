@@ -2,9 +2,10 @@
 
 Each function reads one topic log from a tables folder, keeps the records
 that satisfy the record contract and counts a landed batch copied twice (rows
-equal in topic, partition and offset) once.  The de-duplication shuffle runs
-on (partition, offset) after projection to the decoded columns, so it is even
-and narrow whatever the key skew.
+equal in topic, partition and offset) once.  Copies are identical rows, so a
+hash ``distinct`` over the decoded columns removes them: the shuffle runs
+after projection to the decoded columns, partial aggregation drops copies
+within a task first, and rows spread evenly whatever the key skew.
 """
 
 from __future__ import annotations
@@ -15,9 +16,6 @@ from streamfold.functions import records as R
 from streamfold.session import apply_conf
 from streamfold.sources.logs import CUSTOMER_LOG, ORDER_LOG, POST_LOG, load_log
 
-ENVELOPE_ID = ["partition", "offset"]
-
-
 def order_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_conf(spark)
     return load_log(spark, tables_dir, ORDER_LOG)
@@ -36,20 +34,20 @@ def post_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orders(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
     """Valid orders: partition, offset, record_time, key, order_id,
     customer_id, product_id, amount, timestamp (+ ``keep`` raw columns)."""
-    return R.decode_orders(order_log(spark, tables_dir), keep).dropDuplicates(ENVELOPE_ID)
+    return R.decode_orders(order_log(spark, tables_dir), keep).distinct()
 
 
 def updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid customer tier updates: partition, offset, record_time, key,
     customer_id, tier, timestamp."""
-    return R.decode_customers(customer_log(spark, tables_dir)).dropDuplicates(ENVELOPE_ID)
+    return R.decode_customers(customer_log(spark, tables_dir)).distinct()
 
 
 def posts(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
     """Valid posts: partition, offset, record_time, key, created_at,
     created_time, id, lang, retweet, text."""
     out = R.decode_posts(post_log(spark, tables_dir))
-    return out.dropDuplicates(ENVELOPE_ID) if dedupe else out
+    return out.distinct() if dedupe else out
 
 
 # ---- the same inputs in SQL -------------------------------------------------
