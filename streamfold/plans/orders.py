@@ -371,3 +371,6 @@ cat AS (SELECT * FROM (
         WHERE rn = 1)
 SELECT o."partition", o."offset", o.order_id, o.product_id, o.amount, c.name AS product_name, c.category, c.unit_price
 FROM orders o LEFT JOIN cat c ON o.product_id = c.product_id"""
+
+ORDER_COUNT_AND_TOTAL_SQL = _ORDERS_SQL + """
+SELECT customer_id, count(*) AS orders, sum(amount) AS total_amount FROM orders GROUP BY customer_id"""
