@@ -284,3 +284,19 @@ firsts AS (
 SELECT o.order_id AS "orderId", o.customer_id AS "customerId", coalesce(b.tier, 'Unknown') AS "customerTier",
        o.product_id AS "productId", o.amount, o."timestamp", o.record_time
 FROM firsts o LEFT JOIN best b ON o."partition" = b.op AND o."offset" = b.oo"""
+
+# Pairs of records that are not late for their own topic partition: stream
+# time is the greatest record time over all records at or below the offset.
+ORDER_WINDOW_PAIRS_NOT_LATE_SQL = _ENRICH_INPUTS_SQL + """,
+clock AS (
+    SELECT topic, "partition", "offset",
+           epoch_us(max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) - epoch_us("timestamp") AS behind
+    FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM order_log
+          UNION ALL SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM customer_log)),
+on_time AS (SELECT topic, "partition", "offset" FROM clock WHERE behind <= 10000000),
+o2 AS (SELECT * FROM orders WHERE ("partition", "offset") IN (SELECT ("partition", "offset") FROM on_time WHERE topic = 'orders-topic')),
+u2 AS (SELECT * FROM updates WHERE ("partition", "offset") IN (SELECT ("partition", "offset") FROM on_time WHERE topic = 'customers-topic'))
+SELECT o.order_id AS key, o.order_id AS "orderId", o.customer_id AS "customerId", u.tier AS "customerTier",
+       o.product_id AS "productId", o.amount, o."timestamp"
+FROM o2 o JOIN u2 u ON """ + _WITHIN_WINDOW_SQL
