@@ -17,11 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamfold.functions import records as R
 from streamfold.functions.scalars import UNKNOWN_TIER, match_kind
 from streamfold.operators.eventtime import is_late, stream_time
 from streamfold.operators.joins import asof_join, lookup_join, window_join
 from streamfold.operators.tables import latest_by_key
 from streamfold.plans import inputs
+from streamfold.session import new_run_dir
 from streamfold.sources.logs import RECORD_ID, distinct_records
 from streamfold.sources.topics import publish
 
@@ -221,10 +223,65 @@ def first_delivery(orders: DataFrame, with_copies: bool = False) -> DataFrame:
     return out.select("order_id", *[F.col("_r")[c].alias(c) for c in cols], *(["copies"] if with_copies else []))
 
 
+def customer_order_value() -> list[Column]:
+    """CustomerOrder JSON fields; the time is epoch seconds with nine places."""
+    return [F.col(c) for c in CUSTOMER_ORDER_COLUMNS[1:-1]] + [R.timestamp_to_epoch_seconds(F.col("timestamp")).alias("timestamp")]
+
+
 def write_customer_orders(rows: DataFrame, path: str) -> DataFrame:
     """Write CustomerOrder JSON records keyed by order id; returns the records as read back."""
-    value = [F.col(c) for c in CUSTOMER_ORDER_COLUMNS[1:]]
-    return publish(rows, F.col("key"), value, path)
+    return publish(rows, F.col("key"), customer_order_value(), path)
+
+
+def write_outer_results(rows: DataFrame, path: str) -> DataFrame:
+    """Write OuterJoinResult JSON keyed by customer id, an absent side as null."""
+    def side(c: str, fields: list[str]) -> Column:
+        parts = [F.col(f"{c}.{f}") for f in fields if f != "timestamp"]
+        parts.append(R.timestamp_to_epoch_seconds(F.col(f"{c}.timestamp")).alias("timestamp"))
+        return F.when(F.col(c).isNotNull(), F.struct(*parts)).alias(c)
+
+    order = side("order", ["orderId", "customerId", "productId", "amount", "timestamp"])
+    customer = side("customer", ["customerId", "tier", "timestamp"])
+    return publish(rows, F.col("key"), [order, customer], path)
+
+
+# Output folder of each join mode.
+MODE_FOLDERS = {
+    "window_inner": "stream-stream-inner",
+    "window_left": "stream-stream-left",
+    "window_outer": "stream-stream-outer",
+    "table_inner": "stream-table-inner",
+    "table_left": "stream-table-left",
+}
+
+
+def run_order_enrichment(spark: SparkSession, tables_dir: str, mode: str = "table_left", out_dir: str | None = None) -> str:
+    """Decode both topics, set invalid records aside with a reason, join in
+    ``mode`` and write the keyed JSON output.  Returns the output folder,
+    holding the mode's topic folder and a quarantine folder."""
+    out_dir = out_dir or new_run_dir(spark, "order-enrichment")
+    orders_log, updates_log = inputs.order_log(spark, tables_dir), inputs.customer_log(spark, tables_dir)
+    quarantine = R.rejects(orders_log, R.ORDER).unionByName(R.rejects(updates_log, R.CUSTOMER)).distinct()
+    quarantine.write.parquet(f"{out_dir}/quarantine")
+    orders, updates = inputs.orders(spark, tables_dir), inputs.updates(spark, tables_dir)
+    folder = f"{out_dir}/{MODE_FOLDERS[mode]}"
+    if mode == "window_outer":
+        write_outer_results(window_outer(orders, updates), folder)
+    elif mode.startswith("window_"):
+        write_customer_orders(window_enrich(orders, updates, mode.split("_")[1]), folder)
+    else:
+        write_customer_orders(table_enrich(orders, updates, mode.split("_")[1]), folder)
+    return out_dir
+
+
+def run_clean_enriched_orders(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the clean enriched order table and the rejects; a rerun into a
+    new folder gives the same table.  Returns the table as read back."""
+    orders_log, updates_log = inputs.order_log(spark, tables_dir), inputs.customer_log(spark, tables_dir)
+    rejects = R.rejects(orders_log, R.ORDER).unionByName(R.rejects(updates_log, R.CUSTOMER)).distinct()
+    rejects.write.parquet(f"{out_dir}/rejects")
+    clean_enriched_orders(spark, tables_dir).write.parquet(f"{out_dir}/orders")
+    return spark.read.parquet(f"{out_dir}/orders")
 
 
 # ---- the same results in SQL ------------------------------------------------

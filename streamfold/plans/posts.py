@@ -113,6 +113,18 @@ def write_entity_sentiment(rows: DataFrame, path: str) -> DataFrame:
     return publish(rows, F.col("key"), [F.col(c) for c in ENTITY_SENTIMENT_COLUMNS[1:]], path)
 
 
+def run_post_entity_sentiment(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              watchlist=DEFAULT_WATCHLIST) -> str:
+    """Batch job: invalid posts set aside with a reason, scored entity rows
+    written as JSON records keyed by the input key to ``crypto-sentiment``.
+    Returns the output folder."""
+    out_dir = out_dir or new_run_dir(spark, "post-entity-sentiment")
+    log = inputs.post_log(spark, tables_dir)
+    R.rejects(log, R.POST).write.parquet(f"{out_dir}/quarantine")
+    write_entity_sentiment(entity_sentiment(R.decode_posts(log), watchlist), f"{out_dir}/crypto-sentiment")
+    return out_dir
+
+
 def entity_keyed_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = entity_rows(inputs.posts(spark, tables_dir))
     return rows.select(F.col("entity").alias("key"), "partition", "offset", "id", "position", "created_at")
