@@ -69,39 +69,70 @@ def window_aggregate(df: DataFrame, keys: list[str], time: str, size_seconds: in
 ANCHORED_SCHEMA = "key string, window_start_us long, records long, first_offset long, last_offset long"
 
 
+class _AnchoredState:
+    """Open and closed windows of one key while its records stream past."""
+
+    def __init__(self, key, size_us: int, grace_us: int):
+        self.key, self.size, self.grace = key, size_us, grace_us
+        self.stream_t = None
+        self.newest = None
+        self.open: list[list[int]] = []  # [start, records, first_offset, last_offset]
+        self.done: list[list[int]] = []
+
+    def add(self, t: int, off: int) -> None:
+        self.stream_t = t if self.stream_t is None or t > self.stream_t else self.stream_t
+        limit = self.stream_t - self.size - self.grace
+        if self.open and self.open[0][0] < limit:
+            self.done.extend(w for w in self.open if w[0] < limit)
+            self.open = [w for w in self.open if w[0] >= limit]
+        for w in self.open:
+            if w[0] <= t <= w[0] + self.size:
+                w[1] += 1
+                w[3] = off
+                return
+        if self.newest is None or t > self.newest + self.size:
+            self.open.append([t, 1, off, off])
+            self.newest = t
+
+    def drain(self, final: bool) -> list[list[int]]:
+        out, self.done = self.done, []
+        if final:
+            out, self.open = out + self.open, []
+        return out
+
+
 def _anchored(size_us: int, grace_us: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("offset", kind="stable")
-        key = pdf["key"].iloc[0]
-        stream_t = None
-        open_windows: list[list[int]] = []  # [start, records, first_offset, last_offset]
-        closed: list[list[int]] = []
-        newest_start = None
-        for t, off in zip(pdf["t"].to_numpy(), pdf["offset"].to_numpy()):
-            t, off = int(t), int(off)
-            stream_t = t if stream_t is None or t > stream_t else stream_t
-            still = []
-            for w in open_windows:
-                (closed if stream_t > w[0] + size_us + grace_us else still).append(w)
-            open_windows = still
-            target = next((w for w in open_windows if w[0] <= t <= w[0] + size_us), None)
-            if target is not None:
-                target[1] += 1
-                target[3] = off
-            elif newest_start is None or t > newest_start + size_us:
-                open_windows.append([t, 1, off, off])
-                newest_start = t
-        rows = closed + open_windows
+    """Scan rows sorted by (key, offset) batch by batch, keeping only the
+    current key's open windows; closed windows are emitted as they close."""
+
+    def frame(key, rows):
         return pd.DataFrame(
             {
-                "key": [key] * len(rows),
-                "window_start_us": [w[0] for w in rows],
-                "records": [w[1] for w in rows],
-                "first_offset": [w[2] for w in rows],
-                "last_offset": [w[3] for w in rows],
+                "key": pd.Series([key] * len(rows), dtype=object),
+                "window_start_us": pd.Series([w[0] for w in rows], dtype="int64"),
+                "records": pd.Series([w[1] for w in rows], dtype="int64"),
+                "first_offset": pd.Series([w[2] for w in rows], dtype="int64"),
+                "last_offset": pd.Series([w[3] for w in rows], dtype="int64"),
             }
         )
 
+    def run(batches):
+        state = None
+        for pdf in batches:
+            out = []
+            for key, t, off in zip(pdf["key"].to_numpy(), pdf["t"].to_numpy(), pdf["offset"].to_numpy()):
+                if state is None or key != state.key:
+                    if state is not None:
+                        out.append(frame(state.key, state.drain(final=True)))
+                    state = _AnchoredState(key, size_us, grace_us)
+                state.add(int(t), int(off))
+            if state is not None:
+                out.append(frame(state.key, state.drain(final=False)))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+        if state is not None:
+            yield frame(state.key, state.drain(final=True))
+
     return run
 
 
@@ -112,12 +143,18 @@ def anchored_windows(df: DataFrame, key: str, time: str, offset: str, size_secon
     ``stream_time > start + size + grace``; add the record to an open window
     with ``start <= t <= start + size``; else open a window at ``t`` if none
     has opened yet or ``t`` is past the newest window's end; else drop it.
-    The rule is sequential per key, so each key's (time, offset) pairs, two
-    longs per record, are processed in one pandas call.
+
+    The rule is sequential per key.  Rows (two longs and the key) are
+    clustered by key and sorted by offset within each partition, then
+    scanned batch by batch: memory holds one Arrow batch and the current
+    key's open windows, never a whole key's records.
     """
-    narrow = df.select(F.col(key).alias("key"), F.unix_micros(F.col(time)).alias("t"), F.col(offset).alias("offset"))
+    narrow = df.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("key"), F.unix_micros(F.col(time)).alias("t"), F.col(offset).alias("offset")
+    )
+    laid = narrow.repartition("key").sortWithinPartitions("key", "offset")
     fn = _anchored(int(round(size_seconds * 1e6)), int(round(grace_seconds * 1e6)))
-    out = narrow.groupBy("key").applyInPandas(fn, ANCHORED_SCHEMA)
+    out = laid.mapInPandas(fn, ANCHORED_SCHEMA)
     return out.select(
         F.col("key").alias(key),
         F.timestamp_micros("window_start_us").alias("window_start"),
