@@ -21,6 +21,7 @@ from streamfold.functions import records as R
 from streamfold.functions.scalars import UNKNOWN_TIER, match_kind
 from streamfold.operators.eventtime import is_late, stream_time
 from streamfold.operators.joins import asof_join, lookup_join, window_join
+from streamfold.operators.scans import bucket_seconds_for
 from streamfold.operators.tables import latest_by_key
 from streamfold.plans import inputs
 from streamfold.session import new_run_dir
@@ -115,7 +116,10 @@ def window_outer(orders: DataFrame, updates: DataFrame, window_seconds: float =
 def asof_tier(orders: DataFrame, updates: DataFrame, how: str = "left", bucket_seconds: int = ASOF_BUCKET_SECONDS) -> DataFrame:
     """Orders with ``tier_at_order``: the tier of the same-customer update with
     the greatest (record time, offset) at or before the order's record time,
-    else 'Unknown' (``how='inner'`` drops those orders instead)."""
+    else 'Unknown' (``how='inner'`` drops those orders instead).
+
+    ``bucket_seconds`` bounds the rows of one customer that one task orders;
+    ``bucket_for`` derives it from the size of the input."""
     upd = updates.select("customer_id", "tier", "record_time", "offset", "partition")
     joined = asof_join(
         orders, upd, "customer_id", "customer_id", "record_time", "record_time",
@@ -124,8 +128,13 @@ def asof_tier(orders: DataFrame, updates: DataFrame, how: str = "left", bucket_s
     return joined.withColumn("tier_at_order", F.coalesce(F.col("_u.tier"), F.lit(UNKNOWN_TIER))).drop("_u")
 
 
-def table_enrich(orders: DataFrame, updates: DataFrame, how: str) -> DataFrame:
-    with_tier = asof_tier(orders, updates, how)
+def bucket_for(spark: SparkSession, tables_dir: str) -> int:
+    """As-of bucket width for the order log at hand (at most one hour)."""
+    return bucket_seconds_for(inputs.order_log(spark, tables_dir), max_seconds=ASOF_BUCKET_SECONDS)
+
+
+def table_enrich(orders: DataFrame, updates: DataFrame, how: str, bucket_seconds: int = ASOF_BUCKET_SECONDS) -> DataFrame:
+    with_tier = asof_tier(orders, updates, how, bucket_seconds)
     return with_tier.select(
         *customer_order(F.col("order_id"), F.col("customer_id"), F.col("tier_at_order"), F.col("product_id"), F.col("amount"), F.col("timestamp"))
     )
@@ -159,11 +168,13 @@ def outer_join_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_table_join_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table_enrich(inputs.orders(spark, tables_dir), inputs.updates(spark, tables_dir), "inner")
+    return table_enrich(inputs.orders(spark, tables_dir), inputs.updates(spark, tables_dir), "inner",
+                        bucket_for(spark, tables_dir))
 
 
 def orders_table_join_left(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table_enrich(inputs.orders(spark, tables_dir), inputs.updates(spark, tables_dir), "left")
+    return table_enrich(inputs.orders(spark, tables_dir), inputs.updates(spark, tables_dir), "left",
+                        bucket_for(spark, tables_dir))
 
 
 def orders_with_final_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,7 +212,7 @@ def clean_enriched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per order id (first delivery by partition, offset) with the
     as-of tier and record time."""
     orders = first_delivery(inputs.orders(spark, tables_dir))
-    with_tier = asof_tier(orders, inputs.updates(spark, tables_dir))
+    with_tier = asof_tier(orders, inputs.updates(spark, tables_dir), bucket_seconds=bucket_for(spark, tables_dir))
     return with_tier.select(
         F.col("order_id").alias("orderId"), F.col("customer_id").alias("customerId"),
         F.col("tier_at_order").alias("customerTier"), F.col("product_id").alias("productId"),

@@ -18,7 +18,7 @@ from streamfold.operators.joins import lookup_join
 from streamfold.operators.scans import prefix_scans, time_bucket
 from streamfold.operators.tables import fold_keep_max, latest_by_key
 from streamfold.plans import inputs
-from streamfold.plans.enrichment import asof_tier, final_tiers, first_delivery
+from streamfold.plans.enrichment import asof_tier, bucket_for, final_tiers, first_delivery
 from streamfold.session import new_run_dir
 from streamfold.sources.logs import PRODUCT_CATALOG, load_table
 from streamfold.sources.topics import read_topic, write_topic
@@ -110,8 +110,9 @@ def largest_order_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame
     return out.withColumnRenamed("rows", "orders")
 
 
-def running_order_total_changelog(spark: SparkSession, tables_dir: str, bucket_seconds: int = HOUR) -> DataFrame:
+def running_order_total_changelog(spark: SparkSession, tables_dir: str, bucket_seconds: int | None = None) -> DataFrame:
     """Per order: the customer's running count and total after it, and the total before it."""
+    bucket_seconds = bucket_seconds or bucket_for(spark, tables_dir)
     o = inputs.orders(spark, tables_dir)
     scanned = prefix_scans(
         o, ["customer_id"], time_bucket(F.col("record_time"), bucket_seconds),
@@ -177,7 +178,7 @@ def product_revenue_top_k(spark: SparkSession, tables_dir: str, k: int = TOP_PRO
 
 def tier_revenue_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     o = first_delivery(inputs.orders(spark, tables_dir))
-    t = asof_tier(o, inputs.updates(spark, tables_dir))
+    t = asof_tier(o, inputs.updates(spark, tables_dir), bucket_seconds=bucket_for(spark, tables_dir))
     return t.groupBy(F.col("tier_at_order").alias("customer_tier"), tumbling_window_start(F.col("record_time"), HOUR).alias("window_start")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue")
     )
@@ -186,7 +187,7 @@ def tier_revenue_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_order_amount_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Median and 95th percentile of amount per tier at order time, from a
     mergeable quantile sketch with rank error about 1/accuracy."""
-    t = asof_tier(inputs.orders(spark, tables_dir), inputs.updates(spark, tables_dir))
+    t = asof_tier(inputs.orders(spark, tables_dir), inputs.updates(spark, tables_dir), bucket_seconds=bucket_for(spark, tables_dir))
     q = F.percentile_approx("amount", [0.5, 0.95], accuracy)
     agg = t.groupBy(F.col("tier_at_order").alias("customer_tier")).agg(F.count(F.lit(1)).alias("orders"), q.alias("q"))
     return agg.select("customer_tier", "orders", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
@@ -196,7 +197,7 @@ def unknown_tier_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers whose orders found no tier at order time, and whether they
     have any valid update at all."""
     updates = inputs.updates(spark, tables_dir)
-    t = asof_tier(inputs.orders(spark, tables_dir), updates)
+    t = asof_tier(inputs.orders(spark, tables_dir), updates, bucket_seconds=bucket_for(spark, tables_dir))
     unknown = t.where(F.col("tier_at_order") == UNKNOWN_TIER).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("unknown_orders"), F.min("record_time").alias("first_unknown")
     )
@@ -207,7 +208,7 @@ def unknown_tier_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tier_drift_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     updates = inputs.updates(spark, tables_dir)
-    t = asof_tier(inputs.orders(spark, tables_dir), updates)
+    t = asof_tier(inputs.orders(spark, tables_dir), updates, bucket_seconds=bucket_for(spark, tables_dir))
     final = final_tiers(updates).select(F.col("customer_id").alias("f_customer_id"), F.col("tier").alias("f_tier"))
     bound = inputs.customer_log(spark, tables_dir).count()
     j = lookup_join(t, final, t["customer_id"] == final["f_customer_id"], "left", table_rows_bound=bound)

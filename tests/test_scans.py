@@ -32,3 +32,17 @@ def test_prefix_scans_match_brute_force(spark, seed):
         assert r.max_incl == (max(vals_upto) if vals_upto else None)
         assert r.sum_excl == (sum(vals_before) if vals_before else None)
         assert r.n == len(vals_upto)
+
+
+def test_bucket_width_shrinks_with_volume(spark):
+    import datetime as dt
+
+    from streamfold.operators.scans import bucket_seconds_for
+
+    base = dt.datetime(2024, 1, 1)
+    rows = [(base + dt.timedelta(seconds=i * 36),) for i in range(1001)]  # 10 hours
+    df = spark.createDataFrame(rows, "timestamp timestamp")
+    assert bucket_seconds_for(df, target_rows=1000) == 3600
+    assert bucket_seconds_for(df, target_rows=100) == 3596
+    assert bucket_seconds_for(df, target_rows=10) == 359
+    assert bucket_seconds_for(df, target_rows=1) == 35
