@@ -251,3 +251,18 @@ def split_valid(log: DataFrame, contract: Contract, columns) -> tuple[DataFrame,
 def encode_json(*cols: Column) -> Column:
     """A JSON object of the given columns, nulls written as JSON null."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+
+
+def json_get(value: Column, name: str, spark_type: str = "string") -> Column:
+    """Read a top-level field by name from JSON text without a schema (NULL
+    when absent or not convertible)."""
+    return F.try_variant_get(F.try_parse_json(value), _path(name), spark_type)
+
+
+def json_put(value: Column, name: str, new: Column) -> Column:
+    """Set (add or replace) a top-level field of a JSON object by name; other
+    fields are kept as they are."""
+    fields = F.from_json(value, "map<string,variant>")
+    new_v = F.try_variant_get(F.try_parse_json(F.to_json(F.struct(new.alias("v")))), "$.v", "variant")
+    rest = F.map_filter(fields, lambda k, _: k != F.lit(name))
+    return F.to_json(F.map_concat(rest, F.create_map(F.lit(name), new_v)))

@@ -54,3 +54,53 @@ def upsert_latest(target: DataFrame, incoming: DataFrame, key: str, order: list[
     is replaced only by one with a greater ``order``.  Idempotent."""
     both = target.unionByName(incoming.select(*target.columns))
     return latest_by_key(both, key, order, [c for c in target.columns if c != key]).select(*target.columns)
+
+
+def table_changelog(df: DataFrame, key: str, order: list[str], value: str, bucket: Column,
+                    old: str = "old_value", new: str = "new_value") -> DataFrame:
+    """Table to stream: one row per update of a key, with the value before
+    (null for the first) and after.  ``bucket`` must be monotone in ``order``
+    (e.g. an offset block); it spreads a hot key's history over tasks."""
+    from streamfold.operators.scans import prefix_scan
+
+    scanned = prefix_scan(df, [key], bucket, [F.col(c) for c in order], F.col(value), "last", old, include_current=False)
+    return scanned.withColumnRenamed(value, new)
+
+
+def reduce_by_key(df: DataFrame, key: str, order: list[str], bucket: Column, reducer, schema: str) -> DataFrame:
+    """Fold each key's rows in ``order`` with a Python ``reducer(acc, row) ->
+    acc`` (rows and accumulators are dicts of the value columns in
+    ``schema``); the first row seeds the fold.
+
+    The reducer must be associative (as folds over a changelog are): each
+    (key, bucket) chunk is folded on its own, sorted by ``order``, and the
+    chunk results, one per bucket, are folded again in bucket order.  No
+    task holds more than one chunk of a key.
+    """
+    import pandas as pd
+    from pyspark.sql.types import StructType
+
+    value_cols = [f.name for f in StructType.fromDDL(schema).fields]
+    out_schema = f"{key} string, _b long, " + schema
+
+    def fold(pdf: pd.DataFrame, sort_cols: list[str]) -> pd.DataFrame:
+        pdf = pdf.sort_values(sort_cols, kind="stable")
+        acc = None
+        for row in pdf[value_cols].to_dict("records"):
+            acc = row if acc is None else reducer(acc, row)
+        return pd.DataFrame([{key: pdf[key].iloc[0], "_b": int(pdf["_b"].iloc[0]), **acc}])
+
+    chunks = df.select(F.col(key), bucket.alias("_b"), *[F.col(c) for c in order if c not in value_cols], *value_cols)
+    partial = chunks.groupBy(key, "_b").applyInPandas(lambda p: fold(p, order), out_schema)
+    final = partial.groupBy(key).applyInPandas(lambda p: fold(p, ["_b"]), out_schema)
+    return final.drop("_b")
+
+
+def process_by_key(df: DataFrame, key: str, processor, output_schema: str, state_schema: str,
+                   mode: str = "append") -> DataFrame:
+    """A custom per-key processor with state kept across micro-batches
+    (``applyInPandasWithState``): ``processor(key, batches, state)`` yields
+    output frames and updates ``state``.  Streams only."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    return df.groupBy(key).applyInPandasWithState(processor, output_schema, state_schema, mode, GroupStateTimeout.NoTimeout)

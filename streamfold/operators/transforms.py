@@ -118,3 +118,41 @@ def apply_udf(df: DataFrame, out: str, fn: Callable, return_type: str, *cols: st
 
     udf = pandas_udf(fn, return_type)
     return df.withColumn(out, udf(*[F.col(c) for c in cols]))
+
+
+def apply_udtf(df: DataFrame, fn: Callable, schema: str) -> DataFrame:
+    """One-to-many callback over Arrow batches: ``fn`` takes a pandas
+    DataFrame and returns one with ``schema`` (zero or more rows per input
+    row).  This is where a real entity scorer plugs in."""
+    def run(batches):
+        for pdf in batches:
+            yield fn(pdf)
+
+    return df.mapInPandas(run, schema)
+
+
+def print_records(df: DataFrame, label: str, key: str = "key", value: str = "value", rows: int = 20):
+    """Labelled debug output ``[label]: key, value``.
+
+    A batch prints a bounded sample; a stream gets a console sink and the
+    running query is returned.  The input stays usable by other steps.
+    """
+    line = F.format_string(f"[{label}]: %s, %s", F.col(key).cast("string"), F.col(value).cast("string")).alias("record")
+    if df.isStreaming:
+        return df.select(line).writeStream.format("console").option("truncate", "false").start()
+    df.select(line).show(rows, truncate=False)
+    return None
+
+
+def observe_records(df: DataFrame, name: str, *metrics: Column):
+    """Attach named metrics (default: row count) that are collected as the
+    data flows, without a separate job.  For a batch, returns (df,
+    observation) and ``observation.get`` holds the values after an action; for
+    a stream, the metrics appear in the query's progress under ``name``."""
+    from pyspark.sql import Observation
+
+    metrics = metrics or (F.count(F.lit(1)).alias("rows"),)
+    if df.isStreaming:
+        return df.observe(name, *metrics), None
+    obs = Observation(name)
+    return df.observe(obs, *metrics), obs

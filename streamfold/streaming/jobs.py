@@ -466,3 +466,74 @@ def order_window_totals_stream(spark: SparkSession, tables_dir: str, batches: in
     run()
     run()
     return spark.read.parquet(sink).where(F.col("customer_id") != FLUSH_CUSTOMER)
+
+
+# ---- first delivery per order id, as a per-key stateful processor -------------------
+
+DEDUPE_COLUMNS = ["order_id", "customer_id", "product_id", "amount", "timestamp", "record_time", "partition", "offset", "copies"]
+_DEDUPE_OUT = ("order_id string, customer_id string, product_id string, amount double, ts long, rt long, "
+               "partition int, offset long, copies long")
+_DEDUPE_STATE = ("customer_id string, product_id string, amount double, ts long, rt long, partition int, "
+                 "offset long, seen string")
+
+
+def _first_delivery_step(key, batches, state):
+    """Keep the delivery with the lowest (partition, offset) of one order id
+    and the set of record ids seen; emit the row when it changes."""
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    seen = set(state.get[7].split(",")) if state.exists and state.get[7] else set()
+    best = tuple(state.get) if state.exists else None
+    for r in rows.sort_values(["partition", "offset"], kind="stable").itertuples(index=False):
+        rid = f"{r.partition}:{r.offset}"
+        if rid in seen:
+            continue
+        seen.add(rid)
+        if best is None or (int(r.partition), int(r.offset)) < (best[5], best[6]):
+            best = (r.customer_id, r.product_id, float(r.amount), int(r.ts), int(r.rt), int(r.partition), int(r.offset), "")
+    state.update(best[:7] + (",".join(sorted(seen)),))
+    yield pd.DataFrame([{
+        "order_id": key[0], "customer_id": best[0], "product_id": best[1], "amount": best[2], "ts": best[3],
+        "rt": best[4], "partition": best[5], "offset": best[6], "copies": len(seen),
+    }])
+
+
+def first_delivery_stream(orders: DataFrame) -> DataFrame:
+    """Per order id, the current first delivery and the number of distinct
+    deliveries, updated as records arrive (update mode)."""
+    from streamfold.operators.tables import process_by_key
+
+    narrow = orders.select(
+        "order_id", "customer_id", "product_id", "amount", F.unix_micros("timestamp").alias("ts"),
+        F.unix_micros("record_time").alias("rt"), "partition", "offset",
+    )
+    return process_by_key(narrow, "order_id", _first_delivery_step, _DEDUPE_OUT, _DEDUPE_STATE, mode="update")
+
+
+def start_dedupe_orders(spark: SparkSession, source: str, changes: str, checkpoint: str, name: str = "dedupe-orders"):
+    orders = R.decode_orders(read_log(spark, source, streaming=True))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+
+    return start_batch_sink(first_delivery_stream(orders), name, checkpoint, emit, mode="update")
+
+
+def dedupe_orders_stream(spark: SparkSession, tables_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """First delivery of each order id kept by a per-key stateful processor
+    over the order log read as a stream; the final row per order id."""
+    apply_conf(spark)
+    run_dir = new_run_dir(spark, "dedupe-orders")
+    src, changes, ckpt = f"{run_dir}/orders", f"{run_dir}/changes", f"{run_dir}/checkpoint"
+    log = load_log(spark, tables_dir, ORDER_LOG)
+    replay_in_batches({"orders": (log, src)}, "offset", batches,
+                      lambda: run_available(lambda: start_dedupe_orders(spark, src, changes, ckpt)), by_time=False)
+    ch = spark.read.parquet(changes)
+    cols = [c for c in ch.columns if c not in ("order_id", "batch_id")]
+    last = ch.groupBy("order_id").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r")).select("order_id", "r.*")
+    return last.select(
+        "order_id", "customer_id", "product_id", "amount", F.timestamp_micros("ts").alias("timestamp"),
+        F.timestamp_micros("rt").alias("record_time"), "partition", "offset", "copies",
+    )
