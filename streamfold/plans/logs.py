@@ -11,6 +11,7 @@ from streamfold.operators.eventtime import is_late, lateness_status, stream_time
 from streamfold.operators.scans import offset_block, prefix_scan
 from streamfold.operators.tables import compact_log
 from streamfold.plans import inputs
+from streamfold.session import new_run_dir
 from streamfold.sources.logs import (
     CUSTOMER_LOG,
     LOG_COLUMNS,
@@ -39,9 +40,15 @@ def replay_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _all_logs(spark, tables_dir).select(*LOG_COLUMNS)
 
 
-def compact_order_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_compacted(log: DataFrame, folder: str) -> DataFrame:
+    """Write the compacted log to a new folder and return it as read back."""
+    compact_log(log).write.parquet(folder)
+    return log.sparkSession.read.parquet(folder).select("partition", "key", "offset", "value", "timestamp")
+
+
+def compact_order_log(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     log = distinct_records(inputs.order_log(spark, tables_dir))
-    return compact_log(log).select("partition", "key", "offset", "value", "timestamp")
+    return write_compacted(log, folder or new_run_dir(spark, "order-log-compacted"))
 
 
 def order_stream_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,9 +132,16 @@ def migrate_records(log: DataFrame, partitions: int, block: int = NUMBER_BLOCK)
     )
 
 
-def migrate_topic_partitions(spark: SparkSession, tables_dir: str, partitions: int = MIGRATE_PARTITIONS) -> DataFrame:
+def migrate_topic_partitions(spark: SparkSession, tables_dir: str, partitions: int = MIGRATE_PARTITIONS,
+                             folder: str | None = None) -> DataFrame:
+    """Copy the order log into a new topic folder with ``partitions``
+    partitions; returns the new topic as read back."""
+    folder = folder or new_run_dir(spark, "order-log-migrated")
     log = distinct_records(inputs.order_log(spark, tables_dir))
-    return migrate_records(log, partitions)
+    write_migrated(migrate_records(log, partitions), folder)
+    back = spark.read.parquet(folder)
+    return back.select("key", "value", "timestamp", "old_partition", "old_offset",
+                       F.col("new_partition").cast("int").alias("new_partition"), "new_offset")
 
 
 def write_migrated(migrated: DataFrame, path: str) -> None:

@@ -223,10 +223,18 @@ def customer_bucket(customer_id: Column, buckets: int = ORDER_BUCKETS) -> Column
     return F.pmod(F.xxhash64(customer_id), F.lit(buckets)).cast("int")
 
 
-def repartition_orders_by_customer(spark: SparkSession, tables_dir: str, buckets: int = ORDER_BUCKETS) -> DataFrame:
-    """Valid orders with the output partition (0..buckets-1) of their customer."""
-    o = inputs.orders(spark, tables_dir)
-    return o.select("partition", "offset", *ORDER_COLUMNS, customer_bucket(F.col("customer_id"), buckets).alias("bucket"))
+def orders_with_bucket(orders: DataFrame, buckets: int = ORDER_BUCKETS) -> DataFrame:
+    return orders.select("partition", "offset", *ORDER_COLUMNS, customer_bucket(F.col("customer_id"), buckets).alias("bucket"))
+
+
+def repartition_orders_by_customer(spark: SparkSession, tables_dir: str, buckets: int = ORDER_BUCKETS,
+                                   folder: str | None = None) -> DataFrame:
+    """Valid orders laid out in ``buckets`` output partitions by customer;
+    returns the rows read back, ``bucket`` being the folder holding each."""
+    folder = folder or new_run_dir(spark, "orders-by-customer-bucket")
+    write_orders_by_customer(orders_with_bucket(inputs.orders(spark, tables_dir), buckets), folder, buckets)
+    back = spark.read.parquet(folder)
+    return back.select("partition", "offset", *ORDER_COLUMNS, F.col("bucket").cast("int").alias("bucket"))
 
 
 def write_orders_by_customer(orders: DataFrame, path: str, buckets: int = ORDER_BUCKETS) -> None:

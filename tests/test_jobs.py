@@ -48,3 +48,37 @@ def test_sentiment_records_decode_to_the_rows(spark, tables):
     back = read_entity_sentiment(spark, f"{out}/crypto-sentiment")
     rows = P.post_entity_sentiment(spark, tables)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, rows.select(*back.columns).collect()))
+
+
+def test_orders_by_customer_layout(spark, tables):
+    from streamfold.plans import orders as O
+
+    rows = O.repartition_orders_by_customer(spark, tables).collect()
+    assert rows and all(0 <= r.bucket < 64 for r in rows)
+    seen = {}
+    for r in rows:
+        assert seen.setdefault(r.customer_id, r.bucket) == r.bucket
+
+
+def test_migrated_topic_laws(spark, tables):
+    from streamfold.plans import logs as L
+
+    rows = L.migrate_topic_partitions(spark, tables).collect()
+    by_part, part_of_key = {}, {}
+    for r in rows:
+        assert 0 <= r.new_partition < 16
+        if r.key is not None:
+            assert part_of_key.setdefault(r.key, r.new_partition) == r.new_partition
+        by_part.setdefault(r.new_partition, []).append(r)
+    for group in by_part.values():
+        assert sorted(r.new_offset for r in group) == list(range(len(group)))
+    assert len(rows) == len({(r.old_partition, r.old_offset) for r in rows})
+
+
+def test_compacting_the_compacted_log_changes_nothing(spark, tables):
+    from streamfold.plans import logs as L
+
+    once = L.compact_order_log(spark, tables)
+    as_log = once.select("key", "value", F.lit("orders-topic").alias("topic"), "partition", "offset", "timestamp")
+    twice = L.write_compacted(as_log, new_run_dir(spark, "compact-again"))
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, twice.collect()))
