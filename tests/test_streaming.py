@@ -76,3 +76,33 @@ def test_outer_window_stream_flushes_unmatched_rows(spark, logs):
     kinds = sorted("B" if r.order and r.customer else ("O" if r.order else "C") for r in out.collect())
     # Pairs: ORD1 x2, ORD3 x2, ORD4, ORD5, ORD7, ORD8; lonely orders ORD2 and ORD6.
     assert (kinds.count("B"), kinds.count("O"), kinds.count("C")) == (8, 2, 0)
+
+
+@pytest.fixture(scope="module")
+def small(data_root):
+    import os
+
+    return os.path.join(data_root, "sf0.001")
+
+
+def _same(a, b):
+    cols = a.columns
+    return sorted(map(repr, a.collect())) == sorted(map(repr, b.select(*cols).collect()))
+
+
+def test_replayed_streams_equal_batch_jobs(spark, small):
+    from streamfold.plans import customers as C
+    from streamfold.plans import orders as O
+    from streamfold.plans import posts as P
+
+    assert _same(J.post_entity_sentiment_stream(spark, small), P.post_entity_sentiment(spark, small))
+    totals = O.order_totals_by_customer(spark, small).select("customer_id", "orders", "total_amount")
+    streamed = J.order_totals_by_customer_stream(spark, small)
+    got = {r.customer_id: (r.orders, round(r.total_amount, 6)) for r in streamed.collect()}
+    assert got == {r.customer_id: (r.orders, round(r.total_amount, 6)) for r in totals.collect()}
+    assert _same(J.ingest_orders_table(spark, small), O.decode_orders(spark, small))
+    assert _same(J.dedupe_orders_stream(spark, small), O.dedupe_orders(spark, small))
+    table = C.customer_tier_table(spark, small)
+    looked_up = J.query_customer_tier_table(spark, small, keys=[r.customer_id for r in table.limit(3).collect()] + ["nobody"])
+    assert looked_up.count() == 3
+    assert _same(looked_up, table.join(looked_up.select("customer_id"), "customer_id"))
