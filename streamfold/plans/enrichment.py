@@ -128,9 +128,19 @@ def asof_tier(orders: DataFrame, updates: DataFrame, how: str = "left", bucket_s
     return joined.withColumn("tier_at_order", F.coalesce(F.col("_u.tier"), F.lit(UNKNOWN_TIER))).drop("_u")
 
 
+_BUCKET_WIDTHS: dict[tuple[str, str], int] = {}
+
+
 def bucket_for(spark: SparkSession, tables_dir: str) -> int:
-    """As-of bucket width for the order log at hand (at most one hour)."""
-    return bucket_seconds_for(inputs.order_log(spark, tables_dir), max_seconds=ASOF_BUCKET_SECONDS)
+    """As-of bucket width for the order log at hand (at most one hour).
+
+    Measured once per application and tables folder; the width only shapes
+    the work, never the result, so a folder that grows later is still
+    answered correctly."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _BUCKET_WIDTHS:
+        _BUCKET_WIDTHS[key] = bucket_seconds_for(inputs.order_log(spark, tables_dir), max_seconds=ASOF_BUCKET_SECONDS)
+    return _BUCKET_WIDTHS[key]
 
 
 def table_enrich(orders: DataFrame, updates: DataFrame, how: str, bucket_seconds: int = ASOF_BUCKET_SECONDS) -> DataFrame:
