@@ -33,7 +33,7 @@ LOG_SCHEMA = StructType(
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 RECORD_ID = ["topic", "partition", "offset"]
 
-# Names of the project's topic logs and reference tables inside a tables folder.
+# Names of the topic logs and the lookup table inside a tables folder.
 ORDER_LOG = "order_log"
 CUSTOMER_LOG = "customer_log"
 POST_LOG = "post_log"
