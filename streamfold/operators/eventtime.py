@@ -162,3 +162,12 @@ def anchored_windows(df: DataFrame, key: str, time: str, offset: str, size_secon
         "first_offset",
         "last_offset",
     )
+
+
+def with_grace(df: DataFrame, time: str, size_seconds: float, grace_seconds: float) -> DataFrame:
+    """Bound how long a streaming join or window waits for late records,
+    separately from which records match: state for a record is dropped once
+    the watermark passes time + size + grace.  Spark drops rows at or below
+    the watermark, hence the extra millisecond.  No effect on batch input."""
+    delay_ms = int(round((size_seconds + grace_seconds) * 1000)) + 1
+    return df.withWatermark(time, f"{delay_ms} milliseconds")

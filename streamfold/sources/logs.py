@@ -97,3 +97,21 @@ def replay_topics(spark: SparkSession, paths: list[str], streaming: bool = False
         # set of ids seen, bounded by the record time watermark.
         return out.withWatermark("timestamp", "1 day").dropDuplicatesWithinWatermark(RECORD_ID)
     return distinct_records(out)
+
+
+def read_kafka(spark: SparkSession, servers: str, topics: str, streaming: bool = True,
+               starting_offsets: str = "earliest") -> DataFrame:
+    """Read topics from a Kafka cluster into the log envelope (key and value
+    as strings).  Needs Spark's Kafka connector on the classpath."""
+    reader = spark.readStream if streaming else spark.read
+    raw = (
+        reader.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topics)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    return raw.select(
+        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+        "topic", "partition", "offset", "timestamp",
+    )

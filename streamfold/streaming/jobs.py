@@ -215,6 +215,13 @@ def customer_tier_table_stream(spark: SparkSession, tables_dir: str, batches: in
     return read_tier_table(spark, changes)
 
 
+def query_table(spark: SparkSession, checkpoint: str, key_col: str, keys: list) -> DataFrame:
+    """Current rows of a materialised table for some keys, read from a
+    running or stopped query's state store (not from its input)."""
+    st = spark.read.format("statestore").load(checkpoint)
+    return st.where(F.col(f"key.{key_col}").isin(*keys))
+
+
 def read_tier_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The tier table straight from the stopped query's state store."""
     st = spark.read.format("statestore").load(checkpoint)
