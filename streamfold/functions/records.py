@@ -102,10 +102,14 @@ def _any(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, cols) if cols else F.lit(False)
 
 
-def reason(value: Column, contract: Contract, v: Column | None = None) -> Column:
-    """The first contract violation of a payload, or NULL when it is valid."""
-    v = parse(value) if v is None else v
-    kinds = {f.name: field_kind(v, f.name) for f in contract.fields}
+def unknown_fields(v: Column, contract: Contract) -> Column:
+    """True when the object has a field the contract does not name."""
+    keys = F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
+    return F.size(F.array_except(keys, F.array(*[F.lit(n) for n in contract.names]))) > 0
+
+
+def reason_from(value: Column, v: Column, contract: Contract, kinds: dict[str, Column], unknown: Column | None) -> Column:
+    """The first contract violation from precomputed JSON kinds of the fields."""
     missing = [(kinds[f.name].isNull() | (kinds[f.name] == "VOID")) for f in contract.fields if f.required]
     wrong = [
         (kinds[f.name].isNotNull() & (kinds[f.name] != "VOID") & ~_kind_ok(f.kind, kinds[f.name]))
@@ -117,13 +121,18 @@ def reason(value: Column, contract: Contract, v: Column | None = None) -> Column
         .when(_any(missing), F.lit("missing_field"))
         .when(_any(wrong), F.lit("wrong_type"))
     )
-    if contract.strict:
-        keys = F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
-        unknown = F.size(F.array_except(keys, F.array(*[F.lit(n) for n in contract.names]))) > 0
+    if contract.strict and unknown is not None:
         out = out.when(unknown, F.lit("unknown_field"))
     return out
 
 
+def reason(value: Column, contract: Contract, v: Column | None = None) -> Column:
+    """The first contract violation of a payload, or NULL when it is valid."""
+    v = parse(value) if v is None else v
+    kinds = {f.name: field_kind(v, f.name) for f in contract.fields}
+    return reason_from(value, v, contract, kinds, unknown_fields(v, contract) if contract.strict else None)
+
+
 def epoch_seconds_to_timestamp(x: Column) -> Column:
     """Decimal epoch seconds (nine places) floored to a microsecond timestamp."""
     return F.timestamp_micros(F.floor(x * F.lit(1000000)).cast("bigint"))
@@ -195,18 +204,27 @@ def _kept(log: DataFrame, contract: Contract, columns, valid: bool, carry: list[
     """``carry`` columns plus the checked fields (reason and decoded
     columns), for the valid or for the invalid rows.
 
-    The payload is parsed once into a column; the checks and field reads
-    refer to that column inside one projection (whole-stage generated code
-    with common subexpressions shared).  Rows are then kept by a generator
-    (``explode`` of an array that is null for unwanted rows) rather than a
-    Filter, which the optimizer would push below an earlier repartition and
-    evaluate with its own copy of the checks.
+    The payload is parsed once into a column, the JSON kind of each field is
+    computed once into its own column, and the reason and field reads refer
+    to those columns (each step is generated code).  Rows are then kept by a
+    generator (``explode`` of an array that is null for unwanted rows) rather
+    than a Filter, which the optimizer would push below an earlier
+    repartition and evaluate with its own copy of the checks.
     """
     parsed = log.select(*carry, F.col("value").alias("_value"), F.try_parse_json(F.col("value")).alias("_v"))
     names = [c for c in parsed.columns if c not in ("_value", "_v")]
-    fields = columns(F.col("_v")) if columns else []
-    c = F.struct(reason(F.col("_value"), contract, F.col("_v")).alias("reason"), *fields)
-    with_c = parsed.select(*names, c.alias("_c"))
+    v = F.col("_v")
+    kind_cols = {f.name: f"_k_{i}" for i, f in enumerate(contract.fields)}
+    extra = [field_kind(v, f.name).alias(kind_cols[f.name]) for f in contract.fields]
+    if contract.strict:
+        extra.append(unknown_fields(v, contract).alias("_unknown"))
+    kinds = parsed.select("*", *extra)
+    why = reason_from(
+        F.col("_value"), v, contract, {n: F.col(c) for n, c in kind_cols.items()},
+        F.col("_unknown") if contract.strict else None,
+    )
+    fields = columns(v) if columns else []
+    with_c = kinds.select(*names, F.struct(why.alias("reason"), *fields).alias("_c"))
     cond = F.col("_c.reason").isNull() if valid else F.col("_c.reason").isNotNull()
     kept = with_c.select(*names, F.explode(F.when(cond, F.array(F.col("_c")))).alias("_k"))
     return kept.select(*names, "_k.*")
