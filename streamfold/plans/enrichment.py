@@ -25,7 +25,7 @@ from streamfold.operators.scans import bucket_seconds_for
 from streamfold.operators.tables import latest_by_key
 from streamfold.plans import inputs
 from streamfold.session import new_run_dir
-from streamfold.sources.logs import RECORD_ID, distinct_records
+from streamfold.sources.logs import CUSTOMER_LOG, ORDER_LOG, RECORD_ID, distinct_records
 from streamfold.sources.topics import publish
 
 # Join window of the window joins and bucket width of the as-of join.
@@ -139,7 +139,7 @@ def bucket_for(spark: SparkSession, tables_dir: str) -> int:
     answered correctly."""
     key = (spark.sparkContext.applicationId, tables_dir)
     if key not in _BUCKET_WIDTHS:
-        _BUCKET_WIDTHS[key] = bucket_seconds_for(inputs.order_log(spark, tables_dir), max_seconds=ASOF_BUCKET_SECONDS)
+        _BUCKET_WIDTHS[key] = bucket_seconds_for(inputs.raw_log(spark, tables_dir, ORDER_LOG), max_seconds=ASOF_BUCKET_SECONDS)
     return _BUCKET_WIDTHS[key]
 
 
@@ -194,7 +194,7 @@ def orders_with_final_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = inputs.orders(spark, tables_dir)
     updates = inputs.updates(spark, tables_dir)
     snapshot = final_tiers(updates).select(F.col("customer_id").alias("s_customer_id"), F.col("tier").alias("s_tier"))
-    bound = inputs.customer_log(spark, tables_dir).count()
+    bound = inputs.raw_log(spark, tables_dir, CUSTOMER_LOG).count()
     joined = lookup_join(orders, snapshot, orders["customer_id"] == snapshot["s_customer_id"], "left", table_rows_bound=bound)
     return joined.select(
         *customer_order(F.col("order_id"), F.col("customer_id"), F.coalesce(F.col("s_tier"), F.lit(UNKNOWN_TIER)),

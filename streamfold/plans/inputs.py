@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamfold.functions import records as R
 from streamfold.session import apply_conf
-from streamfold.sources.logs import CUSTOMER_LOG, ORDER_LOG, POST_LOG, load_log
+from streamfold.sources.logs import CUSTOMER_LOG, ORDER_LOG, POST_LOG, load_log, read_log, table_path
 
 def order_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_conf(spark)
@@ -31,6 +31,12 @@ def post_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_log(spark, tables_dir, POST_LOG)
 
 
+def raw_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A log as stored, for counts and time ranges (no spreading shuffle)."""
+    apply_conf(spark)
+    return read_log(spark, table_path(tables_dir, name))
+
+
 def orders(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
     """Valid orders: partition, offset, record_time, key, order_id,
     customer_id, product_id, amount, timestamp (+ ``keep`` raw columns)."""

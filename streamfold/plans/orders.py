@@ -20,7 +20,7 @@ from streamfold.operators.tables import fold_keep_max, latest_by_key
 from streamfold.plans import inputs
 from streamfold.plans.enrichment import asof_tier, bucket_for, final_tiers, first_delivery
 from streamfold.session import new_run_dir
-from streamfold.sources.logs import PRODUCT_CATALOG, load_table
+from streamfold.sources.logs import CUSTOMER_LOG, PRODUCT_CATALOG, load_table
 from streamfold.sources.topics import read_topic, write_topic
 
 ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "amount", "timestamp"]
@@ -210,7 +210,7 @@ def tier_drift_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     updates = inputs.updates(spark, tables_dir)
     t = asof_tier(inputs.orders(spark, tables_dir), updates, bucket_seconds=bucket_for(spark, tables_dir))
     final = final_tiers(updates).select(F.col("customer_id").alias("f_customer_id"), F.col("tier").alias("f_tier"))
-    bound = inputs.customer_log(spark, tables_dir).count()
+    bound = inputs.raw_log(spark, tables_dir, CUSTOMER_LOG).count()
     j = lookup_join(t, final, t["customer_id"] == final["f_customer_id"], "left", table_rows_bound=bound)
     final_tier = F.coalesce(F.col("f_tier"), F.lit(UNKNOWN_TIER))
     return j.select(
