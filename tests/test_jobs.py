@@ -82,3 +82,37 @@ def test_compacting_the_compacted_log_changes_nothing(spark, tables):
     as_log = once.select("key", "value", F.lit("orders-topic").alias("topic"), "partition", "offset", "timestamp")
     twice = L.write_compacted(as_log, new_run_dir(spark, "compact-again"))
     assert sorted(map(repr, once.collect())) == sorted(map(repr, twice.collect()))
+
+
+def test_published_catalog_parses_back_to_the_rows(spark, tables):
+    from streamfold.plans import catalog as K
+
+    recs = K.publish_product_catalog(spark, tables)
+    schema = "product_id string, name string, category string, unit_price double, updated_at string"
+    back = recs.select("key", F.from_json("value", schema).alias("v")).select("key", "v.*")
+    back = back.withColumn("updated_at", F.to_timestamp("updated_at"))
+    raw = spark.read.parquet(os.path.join(tables, "product_catalog.parquet"))
+    assert sorted(map(repr, back.drop("key").collect())) == sorted(map(repr, raw.select(*back.drop("key").columns).collect()))
+    assert all(r.key == r.product_id for r in back.collect())
+    assert all('"category":' in r.value and '"unit_price":' in r.value for r in recs.collect())
+
+
+def test_intermediate_topic_round_trip_changes_nothing(spark, tables):
+    from streamfold.plans import orders as O
+
+    back = O.through_intermediate_topic(spark, tables)
+    direct = O.decode_orders(spark, tables).select(
+        F.col("customer_id").alias("key"), "order_id", "customer_id", "product_id", "amount", "timestamp", "record_time")
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, direct.select(*back.columns).collect()))
+
+
+def test_canonical_json_decodes_to_the_same_orders(spark, tables):
+    from streamfold.functions import records as R
+    from streamfold.plans import orders as O
+
+    enc = O.canonical_order_json(spark, tables)
+    as_log = enc.select("key", "value", F.lit("orders-topic").alias("topic"), "partition", "offset",
+                        F.lit(None).cast("timestamp").alias("timestamp"))
+    again = R.decode_orders(as_log).drop("record_time", "key")
+    first = O.decode_orders(spark, tables).drop("record_time", "key")
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, first.select(*again.columns).collect()))
