@@ -383,3 +383,16 @@ FROM orders o LEFT JOIN cat c ON o.product_id = c.product_id"""
 
 ORDER_COUNT_AND_TOTAL_SQL = _ORDERS_SQL + """
 SELECT customer_id, count(*) AS orders, sum(amount) AS total_amount FROM orders GROUP BY customer_id"""
+
+# Hourly totals without the orders whose topic partition's stream time had
+# passed their window's end plus 600 s of grace.
+ORDER_WINDOW_TOTALS_ON_TIME_SQL = _ORDERS_SQL + """,
+clock AS (
+    SELECT "partition", "offset",
+           max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream_time
+    FROM (SELECT DISTINCT "partition", "offset", "timestamp" FROM order_log))
+SELECT customer_id, date_trunc('hour', record_time) AS window_start, count(*) AS orders, sum(amount) AS total_amount
+FROM orders JOIN clock USING ("partition", "offset")
+WHERE epoch_us(stream_time) <= epoch_us(date_trunc('hour', record_time)) + 3600000000 + 600000000
+GROUP BY ALL"""

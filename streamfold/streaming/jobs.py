@@ -437,17 +437,54 @@ def orders_window_join_inner_stream(spark: SparkSession, tables_dir: str, batche
 
 HOUR_SECONDS = 3600
 TOTALS_GRACE_SECONDS = 600
+# How far the query's watermark trails its greatest record time; windows are
+# emitted and evicted once it passes their end.  It must cover how far one
+# topic partition can run ahead of another.
+STATE_HORIZON = "13 hours"
+
+
+_CLOCK_STATE = "max_t long"
+_CLOCK_OUT = "key string, value string, topic string, partition int, offset long, t long, stream_t long"
+
+
+def _partition_clock(key, batches, state):
+    """One topic partition's records of one micro-batch in offset order: raise
+    the partition's stream time and tag each record with it."""
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True).drop_duplicates(["offset"]).sort_values("offset", kind="stable")
+    running = np.maximum.accumulate(rows["t"].to_numpy())
+    if state.exists:
+        running = np.maximum(running, state.get[0])
+    state.update((int(running[-1]),))
+    yield rows.assign(stream_t=running)
+
+
+def with_partition_stream_time(log: DataFrame) -> DataFrame:
+    """Tag every record of a log stream with its topic partition's stream
+    time (greatest record time so far in offset order, over all records).
+    State is one long per topic partition."""
+    narrow = log.select("key", "value", "topic", "partition", "offset", F.unix_micros("timestamp").alias("t"))
+    return narrow.groupBy("topic", "partition").applyInPandasWithState(
+        _partition_clock, _CLOCK_OUT, _CLOCK_STATE, "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def start_window_totals(spark: SparkSession, source: str, sink: str, checkpoint: str,
                         grace_seconds: int = TOTALS_GRACE_SECONDS, name: str = "order-window-totals"):
-    """Hourly per-customer totals that wait ``grace`` past the window end,
-    emit each window once and evict it; later records for it are ignored.
-
-    A first windowed aggregate keyed by record id removes copies of a landed
-    batch (its state is bounded by the open windows); the second sums them.
-    """
-    orders = R.decode_orders(read_log(spark, source, streaming=True)).withWatermark("record_time", f"{grace_seconds} seconds")
+    """Hourly per-customer totals; a valid order is dropped when its
+    partition's stream time has passed its window's end plus ``grace``.
+
+    Dropping uses each topic partition's own stream time.  The aggregate
+    then emits each window once the query's watermark has passed its end
+    plus ``STATE_HORIZON`` and evicts it, which bounds the state."""
+    tagged = with_partition_stream_time(read_log(spark, source, streaming=True))
+    hour_us = HOUR_SECONDS * 1_000_000
+    window_end = (F.floor(F.col("t") / F.lit(hour_us)) + 1) * F.lit(hour_us)
+    on_time = tagged.where(F.col("stream_t") <= window_end + F.lit(grace_seconds * 1_000_000))
+    log = on_time.select("key", "value", "topic", "partition", "offset", F.timestamp_micros("t").alias("timestamp"))
+    orders = R.decode_orders(log).withWatermark("record_time", STATE_HORIZON)
     per_record = orders.groupBy(
         "customer_id", F.window("record_time", f"{HOUR_SECONDS} seconds").alias("w"), "partition", "offset"
     ).agg(F.first("amount").alias("amount"))

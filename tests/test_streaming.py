@@ -106,3 +106,10 @@ def test_replayed_streams_equal_batch_jobs(spark, small):
     looked_up = J.query_customer_tier_table(spark, small, keys=[r.customer_id for r in table.limit(3).collect()] + ["nobody"])
     assert looked_up.count() == 3
     assert _same(looked_up, table.join(looked_up.select("customer_id"), "customer_id"))
+
+
+def test_hourly_totals_stream_drops_by_partition_stream_time(spark, small):
+    from streamfold.plans import orders as O
+    from tests.support import assert_same, duck
+
+    assert_same(J.order_window_totals_stream(spark, small), duck(small, O.ORDER_WINDOW_TOTALS_ON_TIME_SQL))
