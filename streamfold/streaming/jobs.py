@@ -405,10 +405,31 @@ def orders_window_join_outer_stream(spark: SparkSession, tables_dir: str, batche
     return spark.read.parquet(sink).where(F.col("key") != FLUSH_CUSTOMER)
 
 
-def start_inner_join(spark: SparkSession, order_src: str, customer_src: str, sink: str, checkpoint: str,
-                     name: str = "orders-window-inner"):
-    orders = _valid_orders(read_log(spark, order_src, streaming=True), join_delay())
-    updates = _valid_updates(read_log(spark, customer_src, streaming=True), join_delay())
+def start_on_time_filter(spark: SparkSession, sources: list[str], on_time: str, checkpoint: str,
+                         window_seconds: float = JOIN_WINDOW_SECONDS, grace_seconds: float = 0,
+                         name: str = "on-time-records"):
+    """First stage of the inner window join: keep the records that are not
+    late for their own topic partition (stream time <= record time + window
+    + grace) and append them to an intermediate folder."""
+    logs = [read_log(spark, src, streaming=True) for src in sources]
+    log = logs[0]
+    for other in logs[1:]:
+        log = log.unionByName(other)
+    tagged = with_partition_stream_time(log)
+    limit = int(round((window_seconds + grace_seconds) * 1_000_000))
+    kept = tagged.where(F.col("stream_t") <= F.col("t") + F.lit(limit))
+    rows = kept.select("key", "value", "topic", "partition", "offset", F.timestamp_micros("t").alias("timestamp"))
+    return start_file_sink(rows, name, on_time, checkpoint)
+
+
+def start_inner_join(spark: SparkSession, on_time: str, sink: str, checkpoint: str, name: str = "orders-window-inner"):
+    """Second stage: the inner window join of the on-time records.  Its
+    watermark trails by STATE_HORIZON, which covers how far one partition
+    can run ahead of another, so no on-time record is dropped; join state is
+    evicted once the watermark passes."""
+    log = read_log(spark, on_time, streaming=True)
+    orders = _valid_orders(log.where(F.col("topic") == "orders-topic"), STATE_HORIZON)
+    updates = _valid_updates(log.where(F.col("topic") == "customers-topic"), STATE_HORIZON)
     pairs = window_join_stream(orders, updates, "inner")
     rows = pairs.select(
         F.col("o_order_id").alias("key"), F.col("o_order_id").alias("orderId"), F.col("o_customer_id").alias("customerId"),
@@ -419,17 +440,22 @@ def start_inner_join(spark: SparkSession, order_src: str, customer_src: str, sin
 
 
 def orders_window_join_inner_stream(spark: SparkSession, tables_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Inner window join as a continuous query over both logs offered in
-    offset order, with state bounded by window plus grace."""
+    """Inner window join over both logs offered in offset order, dropping
+    records late for their own topic partition: a clock query writes the
+    on-time records to an intermediate folder, and the join query reads it."""
     apply_conf(spark)
     run_dir = new_run_dir(spark, "orders-window-inner")
-    osrc, csrc, sink, ckpt = (f"{run_dir}/{n}" for n in ("orders", "customers", "stream-stream-inner", "checkpoint"))
+    osrc, csrc, on_time, sink = (f"{run_dir}/{n}" for n in ("orders", "customers", "on-time", "stream-stream-inner"))
     sources = {
         "orders": (load_log(spark, tables_dir, ORDER_LOG), osrc),
         "customers": (load_log(spark, tables_dir, CUSTOMER_LOG), csrc),
     }
-    replay_in_batches(sources, "offset", batches,
-                      lambda: run_available(lambda: start_inner_join(spark, osrc, csrc, sink, ckpt)), by_time=False)
+
+    def run() -> None:
+        run_available(lambda: start_on_time_filter(spark, [osrc, csrc], on_time, f"{run_dir}/checkpoint-clock"))
+        run_available(lambda: start_inner_join(spark, on_time, sink, f"{run_dir}/checkpoint-join"))
+
+    replay_in_batches(sources, "offset", batches, run, by_time=False)
     return spark.read.parquet(sink)
 
 

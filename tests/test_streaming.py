@@ -113,3 +113,10 @@ def test_hourly_totals_stream_drops_by_partition_stream_time(spark, small):
     from tests.support import assert_same, duck
 
     assert_same(J.order_window_totals_stream(spark, small), duck(small, O.ORDER_WINDOW_TOTALS_ON_TIME_SQL))
+
+
+def test_inner_window_stream_drops_by_partition_stream_time(spark, small):
+    from streamfold.plans import enrichment as E
+    from tests.support import assert_same, duck
+
+    assert_same(J.orders_window_join_inner_stream(spark, small), duck(small, E.ORDER_WINDOW_PAIRS_NOT_LATE_SQL))
