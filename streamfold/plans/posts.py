@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamfold.functions import models as M
 from streamfold.functions import records as R
 from streamfold.functions.text import (
     DEFAULT_WATCHLIST,
@@ -125,6 +126,34 @@ def run_post_entity_sentiment(spark: SparkSession, tables_dir: str, out_dir: str
     return out_dir
 
 
+def translate_posts_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-retweet posts with their text translated to English by the word
+    list translator (English posts unchanged)."""
+    p = filter_not(inputs.posts(spark, tables_dir), F.col("retweet"))
+    return p.select("partition", "offset", "id", "lang", "text",
+                    M.translate_words(F.col("text"), F.col("lang")).alias("translated_text"))
+
+
+def model_entity_sentiment(posts: DataFrame, watchlist=DEFAULT_WATCHLIST) -> DataFrame:
+    """Entity rows of translated non-retweets scored by the lexicon scorer.
+
+    Unlike the placeholder pipeline, translation is real, so watched words
+    written in other scripts (e.g. Korean or Japanese coin names) become
+    mentions too; positions index the translated text.
+    """
+    t = filter_not(posts, F.col("retweet")).withColumn("text", M.translate_words(F.col("text"), F.col("lang")))
+    t = t.withColumn("_tokens", tokenize(F.col("text")))
+    t = t.withColumn("_matches", indexed_matches(F.col("_tokens"), watchlist))
+    rows = t.select("*", F.inline("_matches"))
+    same = F.size(F.filter(F.col("_matches"), lambda m: m["entity"] == F.col("entity")))
+    scores = M.mention_sentiment(F.col("_tokens"), F.col("position"), F.size("_matches"), same)
+    return rows.select("key", "created_at", "id", "position", "entity", "text", *scores)
+
+
+def entity_sentiment_model(spark: SparkSession, tables_dir: str, watchlist=DEFAULT_WATCHLIST) -> DataFrame:
+    return model_entity_sentiment(inputs.posts(spark, tables_dir, dedupe=False), watchlist)
+
+
 def entity_keyed_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = entity_rows(inputs.posts(spark, tables_dir))
     return rows.select(F.col("entity").alias("key"), "partition", "offset", "id", "position", "created_at")
