@@ -78,7 +78,7 @@ def translate_words(text: Column, lang: Column) -> Column:
     table = _translation_map()
     words = F.split(text, " ", -1)
     translated = F.transform(
-        words, lambda w: F.coalesce(F.element_at(table, F.concat(code, F.lit(":"), F.lower(w))), w)
+        words, lambda w: F.coalesce(F.try_element_at(table, F.concat(code, F.lit(":"), F.lower(w))), w)
     )
     return F.when(code == F.lit("en"), text).otherwise(F.array_join(translated, " "))
 
