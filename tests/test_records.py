@@ -8,9 +8,16 @@ from streamfold.functions import records as R
 
 
 def reasons(spark, contract, values):
+    """Reasons from both the Column form and the DataFrame form of the checks."""
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
     out = df.select("i", R.checked(F.col("value"), contract)["reason"].alias("r")).orderBy("i")
-    return [r.r for r in out.collect()]
+    by_column = [r.r for r in out.collect()]
+    log = df.select(F.lit(None).cast("string").alias("key"), "value", F.lit("t").alias("topic"),
+                    F.lit(0).alias("partition"), F.col("i").cast("long").alias("offset"),
+                    F.current_timestamp().alias("timestamp"))
+    rejected = {r.offset: r.reason for r in R.rejects(log, contract).collect()}
+    assert [rejected.get(i) for i in range(len(values))] == by_column
+    return by_column
 
 
 def test_order_reasons_in_order(spark):
