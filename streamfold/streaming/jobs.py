@@ -607,3 +607,44 @@ def dedupe_orders_stream(spark: SparkSession, tables_dir: str, batches: int = RE
         "order_id", "customer_id", "product_id", "amount", F.timestamp_micros("ts").alias("timestamp"),
         F.timestamp_micros("rt").alias("record_time"), "partition", "offset", "copies",
     )
+
+
+# ---- routing a stream to several sinks -----------------------------------------------
+
+
+def start_route_stream(df: DataFrame, cases, default: str, handlers: dict, folder: str, checkpoint: str,
+                       name: str = "route"):
+    """Give each branch of a stream its own transform and folder.
+
+    Each micro-batch is read once (persisted), labelled, and every branch is
+    written to ``folder/<branch>/batch_id=<id>``, overwritten when a batch is
+    replayed after a failure, so the sinks stay exactly once.
+    """
+    from streamfold.operators.transforms import branch_label
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        labelled = batch.withColumn("_branch", branch_label(cases, default)).persist()
+        try:
+            for branch in [n for n, _ in cases] + [default]:
+                part = labelled.where(F.col("_branch") == branch).drop("_branch")
+                out = handlers.get(branch, lambda d: d)(part)
+                out.write.mode("overwrite").parquet(f"{folder}/{branch}/batch_id={batch_id}")
+        finally:
+            labelled.unpersist()
+
+    return start_batch_sink(df, name, checkpoint, emit, mode="append")
+
+
+def route_posts_stream(spark: SparkSession, source: str, folder: str, checkpoint: str):
+    """Non-retweet posts of a post-log stream to an 'english' folder (text
+    unchanged) and an 'other' folder (text marked as translated)."""
+    from streamfold.functions.text import is_english, translate_text
+
+    posts = R.decode_posts(read_log(spark, source, streaming=True)).where(~F.col("retweet"))
+    rows = posts.select("partition", "offset", "id", "lang", "text")
+    handlers = {
+        "english": lambda d: d.select("partition", "offset", "id", "text"),
+        "other": lambda d: d.select("partition", "offset", "id", translate_text(F.col("text")).alias("text")),
+    }
+    return start_route_stream(rows, [("english", is_english(F.col("lang")))], "other", handlers, folder, checkpoint,
+                              name="route-posts")

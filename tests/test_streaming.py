@@ -120,3 +120,20 @@ def test_inner_window_stream_drops_by_partition_stream_time(spark, small):
     from tests.support import assert_same, duck
 
     assert_same(J.orders_window_join_inner_stream(spark, small), duck(small, E.ORDER_WINDOW_PAIRS_NOT_LATE_SQL))
+
+
+def test_routed_post_stream_equals_batch_routing(spark, small):
+    from pyspark.sql import functions as F
+
+    from streamfold.plans import posts as P
+    from streamfold.sources.logs import POST_LOG, load_log
+
+    run_dir = new_run_dir(spark, "test-route")
+    src, folder, ckpt = f"{run_dir}/posts", f"{run_dir}/routed", f"{run_dir}/ckpt"
+    replay_in_batches({"p": (load_log(spark, small, POST_LOG), src)}, "offset", 2,
+                      lambda: run_available(lambda: J.route_posts_stream(spark, src, folder, ckpt)), by_time=False)
+    parts = [spark.read.parquet(f"{folder}/{n}").select(F.lit(n).alias("sink"), "partition", "offset", "id", "text")
+             for n in ("english", "other")]
+    streamed = parts[0].unionByName(parts[1])
+    batch = P.route_posts_to_sinks(spark, small)
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.select(*streamed.columns).collect()))
