@@ -8,6 +8,8 @@ window has ended and the grace period has passed.
 
 from __future__ import annotations
 
+import json
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +96,17 @@ class _AnchoredState:
             self.open.append([t, 1, off, off])
             self.newest = t
 
+    def to_state(self) -> tuple:
+        """Open windows, stream time and newest start as a state row."""
+        return (self.stream_t, self.newest, json.dumps(self.open))
+
+    @classmethod
+    def from_state(cls, key, size_us: int, grace_us: int, row) -> "_AnchoredState":
+        st = cls(key, size_us, grace_us)
+        if row is not None:
+            st.stream_t, st.newest, st.open = row[0], row[1], json.loads(row[2])
+        return st
+
     def drain(self, final: bool) -> list[list[int]]:
         out, self.done = self.done, []
         if final:
@@ -171,3 +184,36 @@ def with_grace(df: DataFrame, time: str, size_seconds: float, grace_seconds: flo
     the watermark, hence the extra millisecond.  No effect on batch input."""
     delay_ms = int(round((size_seconds + grace_seconds) * 1000)) + 1
     return df.withWatermark(time, f"{delay_ms} milliseconds")
+
+
+ANCHORED_STATE = "stream_t long, newest long, open string"
+ANCHORED_CHANGES = "key string, window_start_us long, records long, first_offset long, last_offset long"
+
+
+def anchored_step(size_us: int, grace_us: int):
+    """Per key and micro-batch: continue the anchored-window rule from the
+    stored state and emit every window that changed or closed."""
+
+    def step(key, batches, state):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True).drop_duplicates(["offset"]).sort_values("offset", kind="stable")
+        st = _AnchoredState.from_state(key[0], size_us, grace_us, state.get if state.exists else None)
+        before = {w[0]: tuple(w) for w in st.open}
+        for t, off in zip(rows["t"].to_numpy(), rows["offset"].to_numpy()):
+            st.add(int(t), int(off))
+        changed = [w for w in st.drain(final=False) + st.open if before.get(w[0]) != tuple(w)]
+        state.update(st.to_state())
+        if changed:
+            yield pd.DataFrame(
+                {
+                    "key": [key[0]] * len(changed),
+                    "window_start_us": [w[0] for w in changed],
+                    "records": [w[1] for w in changed],
+                    "first_offset": [w[2] for w in changed],
+                    "last_offset": [w[3] for w in changed],
+                }
+            )
+
+    return step

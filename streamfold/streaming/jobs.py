@@ -648,3 +648,53 @@ def route_posts_stream(spark: SparkSession, source: str, folder: str, checkpoint
     }
     return start_route_stream(rows, [("english", is_english(F.col("lang")))], "other", handlers, folder, checkpoint,
                               name="route-posts")
+
+
+# ---- anchored update windows on a stream ---------------------------------------------
+
+
+def anchored_windows_stream(updates: DataFrame, size_seconds: float, grace_seconds: float) -> DataFrame:
+    """Anchored windows per customer kept as state (open windows, stream time,
+    newest start); each micro-batch emits the windows it changed."""
+    from streamfold.operators.eventtime import ANCHORED_CHANGES, ANCHORED_STATE, anchored_step
+
+    narrow = updates.select(F.col("customer_id").alias("key"), F.unix_micros("record_time").alias("t"), "offset")
+    step = anchored_step(int(round(size_seconds * 1e6)), int(round(grace_seconds * 1e6)))
+    return narrow.groupBy("key").applyInPandasWithState(
+        step, ANCHORED_CHANGES, ANCHORED_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+
+
+def start_anchored_windows(spark: SparkSession, source: str, changes: str, checkpoint: str,
+                           size_seconds: float = 3600, grace_seconds: float = 300, name: str = "anchored-windows"):
+    updates = R.decode_customers(read_log(spark, source, streaming=True))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+
+    return start_batch_sink(anchored_windows_stream(updates, size_seconds, grace_seconds), name, checkpoint, emit,
+                            mode="update")
+
+
+def read_anchored_windows(spark: SparkSession, changes: str) -> DataFrame:
+    """Each window's latest state from the emitted changes."""
+    ch = spark.read.parquet(changes)
+    last = ch.groupBy("key", "window_start_us").agg(
+        F.max_by(F.struct("records", "first_offset", "last_offset"), F.col("batch_id")).alias("r")
+    )
+    return last.select(
+        F.col("key").alias("customer_id"), F.timestamp_micros("window_start_us").alias("window_start"),
+        "r.records", "r.first_offset", "r.last_offset",
+    )
+
+
+def anchored_update_windows_stream(spark: SparkSession, tables_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Anchored windows of each customer's tier updates kept as stream state,
+    over the customer log replayed in offset order; the final windows."""
+    apply_conf(spark)
+    run_dir = new_run_dir(spark, "anchored-windows")
+    src, changes, ckpt = f"{run_dir}/customers", f"{run_dir}/changes", f"{run_dir}/checkpoint"
+    log = load_log(spark, tables_dir, CUSTOMER_LOG)
+    replay_in_batches({"customers": (log, src)}, "offset", batches,
+                      lambda: run_available(lambda: start_anchored_windows(spark, src, changes, ckpt)), by_time=False)
+    return read_anchored_windows(spark, changes)

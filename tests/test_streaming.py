@@ -137,3 +137,16 @@ def test_routed_post_stream_equals_batch_routing(spark, small):
     streamed = parts[0].unionByName(parts[1])
     batch = P.route_posts_to_sinks(spark, small)
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.select(*streamed.columns).collect()))
+
+
+def test_anchored_windows_stream_equals_batch(spark, small):
+    from streamfold.plans import customers as C
+    from streamfold.sources.logs import CUSTOMER_LOG, load_log
+
+    run_dir = new_run_dir(spark, "test-anchored")
+    src, changes, ckpt = f"{run_dir}/c", f"{run_dir}/changes", f"{run_dir}/ckpt"
+    replay_in_batches({"c": (load_log(spark, small, CUSTOMER_LOG), src)}, "offset", 3,
+                      lambda: run_available(lambda: J.start_anchored_windows(spark, src, changes, ckpt)), by_time=False)
+    streamed = J.read_anchored_windows(spark, changes)
+    batch = C.anchored_update_windows(spark, small)
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.select(*streamed.columns).collect()))
