@@ -93,12 +93,23 @@ def replay_topics(spark: SparkSession, paths: list[str], streaming: bool = False
     for f in frames[1:]:
         out = out.unionByName(f)
     if streaming:
-        # A stream keeps the first arrival of each record id; the state is the
-        # set of ids seen, bounded by the record time watermark.
-        return out.withWatermark("timestamp", "1 day").dropDuplicatesWithinWatermark(RECORD_ID)
+        return distinct_stream_records(out)
     return distinct_records(out)
 
 
+def distinct_stream_records(stream: DataFrame, horizon: str = "1 day") -> DataFrame:
+    """Keep the first arrival of each record id on a stream.
+
+    State is the set of ids seen within ``horizon`` of arrival time (the
+    micro-batch time), not of record time: a topic running ahead in record
+    time never makes another topic's older records look late, and a copy
+    landing within the horizon of its original is removed.
+    """
+    arrived = stream.withColumn("_arrival", F.current_timestamp())
+    deduped = arrived.withWatermark("_arrival", horizon).dropDuplicatesWithinWatermark(RECORD_ID)
+    return deduped.drop("_arrival")
+
+
 def read_kafka(spark: SparkSession, servers: str, topics: str, streaming: bool = True,
                starting_offsets: str = "earliest") -> DataFrame:
     """Read topics from a Kafka cluster into the log envelope (key and value

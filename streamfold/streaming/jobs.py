@@ -19,25 +19,31 @@ from streamfold.functions.scalars import UNKNOWN_TIER
 from streamfold.plans import posts as P
 from streamfold.plans.enrichment import CUSTOMER_ORDER_COLUMNS
 from streamfold.session import apply_conf, new_run_dir
-from streamfold.sources.logs import CUSTOMER_LOG, ORDER_LOG, POST_LOG, load_log, read_log
+from streamfold.sources.logs import CUSTOMER_LOG, ORDER_LOG, POST_LOG, distinct_stream_records, load_log, read_log
 from streamfold.sources.topics import to_records
 from streamfold.streaming.runner import replay_in_batches, run_available, start_batch_sink, start_file_sink
 
-# How long a copy of a landed batch can trail the original; bounds the
-# state of the stream de-duplication by record id.
-COPY_HORIZON = "1 day"
 JOIN_WINDOW_SECONDS = 10
 REPLAY_BATCHES = 3
 
 
-def _valid_orders(log: DataFrame, delay: str = COPY_HORIZON) -> DataFrame:
-    """Valid orders of a stream; copies of a record id are dropped within the
-    query's one record-time watermark, set here with ``delay``."""
+def _valid_orders(log: DataFrame, delay: str | None = None) -> DataFrame:
+    """Valid orders of a stream with copies of a record id removed.
+
+    Without ``delay`` copies are removed within an arrival-time horizon, so
+    no record is ever dropped as late.  With ``delay`` (queries that need a
+    record-time watermark, such as joins) the query's one watermark is set
+    on record time with that delay and copies are removed within it.
+    """
+    if delay is None:
+        return R.decode_orders(distinct_stream_records(log))
     o = R.decode_orders(log)
     return o.withWatermark("record_time", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
 
 
-def _valid_updates(log: DataFrame, delay: str = COPY_HORIZON) -> DataFrame:
+def _valid_updates(log: DataFrame, delay: str | None = None) -> DataFrame:
+    if delay is None:
+        return R.decode_customers(distinct_stream_records(log))
     u = R.decode_customers(log)
     return u.withWatermark("record_time", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
 
@@ -276,8 +282,7 @@ def start_ingest_orders(spark: SparkSession, source: str, table: str, quarantine
     """Append valid orders to a typed table and rejects (with reason) to a
     quarantine folder; each batch id writes its own folders, overwritten on
     replay, so table writes are exactly once."""
-    log = read_log(spark, source, streaming=True)
-    log = log.withWatermark("timestamp", COPY_HORIZON).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    log = distinct_stream_records(read_log(spark, source, streaming=True))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         good, bad = R.split_valid(batch, R.ORDER, R.order_columns)

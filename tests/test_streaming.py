@@ -150,3 +150,21 @@ def test_anchored_windows_stream_equals_batch(spark, small):
     streamed = J.read_anchored_windows(spark, changes)
     batch = C.anchored_update_windows(spark, small)
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.select(*streamed.columns).collect()))
+
+
+def test_topics_replayed_as_a_stream_equal_the_batch_replay(spark, small):
+    from streamfold.plans import logs as L
+    from streamfold.sources.logs import CUSTOMER_LOG, ORDER_LOG, POST_LOG, load_log, replay_topics
+
+    run_dir = new_run_dir(spark, "test-replay")
+    folders = {n: f"{run_dir}/{n}" for n in (ORDER_LOG, CUSTOMER_LOG, POST_LOG)}
+    sink, ckpt = f"{run_dir}/sink", f"{run_dir}/ckpt"
+
+    def run():
+        stream = replay_topics(spark, list(folders.values()), streaming=True)
+        run_available(lambda: J.start_file_sink(stream, "replay", sink, ckpt))
+
+    replay_in_batches({n: (load_log(spark, small, n), f) for n, f in folders.items()}, "offset", 2, run, by_time=False)
+    streamed = spark.read.parquet(sink)
+    batch = L.replay_topics(spark, small)
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.select(*streamed.columns).collect()))
