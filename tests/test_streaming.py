@@ -56,6 +56,7 @@ def test_tier_table_state_is_readable_after_stop(spark, logs):
     assert table == {"CUST001": "BRONZE", "CUST002": "GOLD", "CUST003": "gold "}
     state = J.read_tier_state(spark, ckpt)
     assert state.count() == 3
+    assert J.query_table(spark, ckpt, "customer_id", ["CUST002", "nobody"]).count() == 1
 
 
 def test_outer_window_stream_flushes_unmatched_rows(spark, logs):
@@ -168,3 +169,12 @@ def test_topics_replayed_as_a_stream_equal_the_batch_replay(spark, small):
     streamed = spark.read.parquet(sink)
     batch = L.replay_topics(spark, small)
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.select(*streamed.columns).collect()))
+
+
+def test_grace_sets_the_watermark_past_window_plus_grace(spark, tmp_path):
+    from streamfold.operators.eventtime import with_grace
+    from streamfold.sources.logs import read_log
+
+    stream = read_log(spark, str(tmp_path), streaming=True)
+    plan = with_grace(stream, "timestamp", 10, 0)._jdf.queryExecution().logical().toString()
+    assert "EventTimeWatermark" in plan and "10.001 seconds" in plan
