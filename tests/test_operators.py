@@ -74,3 +74,17 @@ def test_apply_udtf_emits_zero_or_more_rows(spark):
 
     got = sorted(tuple(r) for r in T.apply_udtf(df, words, "text string, word string").collect())
     assert got == [("a b", "a"), ("a b", "b"), ("c", "c")]
+
+
+def test_print_records_on_a_stream_starts_a_console_query(spark, tmp_path):
+    from streamfold.sources.logs import read_log
+
+    spark.createDataFrame([("k", "v", "t", 0, 0, None)],
+                          "key string, value string, topic string, partition int, offset long, timestamp timestamp"
+                          ).write.parquet(str(tmp_path / "log"))
+    q = T.print_records(read_log(spark, str(tmp_path / "log"), streaming=True), "debug")
+    try:
+        q.processAllAvailable()
+        assert q.isActive
+    finally:
+        q.stop()
