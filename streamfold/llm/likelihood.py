@@ -30,7 +30,7 @@ CLASSES = 64
 HIDDEN = 32
 AROUND = (-2, -1, 1, 2)
 BATCH = 4_096
-RATE = 3.0
+RATE = 1.0
 # Each document trains in one of the rounds; the tasks' models are averaged after each.
 ROUNDS = 2
 
@@ -174,7 +174,7 @@ def with_likelihood(docs: DataFrame, into: str, keep: list[str] | None = None) -
     It holds the number of words, the summed log-probability of the words, each
     given its neighbours, and the mean for one word.  Null and wordless texts
     have no words, a sum of zero and no mean.  Repeated rows count as often as
-    they occur and score alike; other columns are untouched; an empty table
+    they occur and score alike, up to rounding; other columns are untouched; an empty table
     gives an empty table.
     """
     classes = Classes.from_counts(word_counts(docs))

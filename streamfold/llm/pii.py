@@ -43,6 +43,8 @@ ADDRESS = re.compile(
 )
 DOTTED_NUMBER = re.compile(rf"(?<![0-9.])[0-9]{{1,3}}(?:(?:\.|{DOT})[0-9]{{1,3}}){{3}}(?![0-9.])")
 JOINT = re.compile(rf"({DOT})|({AT})")
+# Bare words also occur in prose ("look at the dot on"), so there the address must end like a real one.
+USUAL_ENDS = set("com org net edu gov info biz io co uk de fr es it nl ch eu us ca au jp in br".split())
 DISGUISED_JOINT = re.compile(r"[(\[{<] ?(?:at|dot|\.) ?[)\]}>]| dot ")
 
 # Characters that look like another: full-width forms, Cyrillic and Greek letters.
@@ -163,6 +165,8 @@ def at_and_dot(r: Rewritten) -> None:
     for shape in (ADDRESS, DOTTED_NUMBER):
         edits = []
         for found in shape.finditer(lower_ascii(r.text)):
+            if shape is ADDRESS and " " in re.sub(rf"{OPEN}(?:at|dot|\.){CLOSE}", "", found[0]) and found[0].split()[-1] not in USUAL_ENDS:
+                continue
             for joint in JOINT.finditer(found[0]):
                 edits.append((found.start() + joint.start(), found.start() + joint.end(), "." if joint[1] else "@"))
         r.apply(edits)
