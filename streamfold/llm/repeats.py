@@ -30,7 +30,7 @@ MIN_BYTES = 50
 ANCHOR_BYTES = 12
 # Text whose stretches are sent together, and text for each bucket of suffixes.
 SHARE_BYTES = 12_000_000
-BUCKET_BYTES = 10_000_000
+BUCKET_BYTES = 4_000_000
 # Positions that are hashed together: small enough for the processor's cache.
 SLICE = 400_000
 
@@ -69,14 +69,16 @@ def anchors(data: np.ndarray, least: int = MIN_BYTES) -> np.ndarray:
     return x
 
 
-def stretches(data: np.ndarray, least: int = MIN_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of positions with one anchor: (anchor, first position, number of positions)."""
+def stretches(data: np.ndarray, least: int = MIN_BYTES) -> tuple[np.ndarray, ...]:
+    """Runs of positions with one anchor: (anchor, first position, length in bytes, digest of these)."""
     found = []
     for at in range(0, len(data) - least + 1, SLICE):
-        a = anchors(data[at : at + SLICE + least - 1], least)
+        part = data[at : at + SLICE + least - 1]
+        a = anchors(part, least)
         first = np.flatnonzero(np.r_[True, a[1:] != a[:-1]])
-        found.append((a[first], first + at, np.diff(np.r_[first, len(a)])))
-    return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.uint64), *np.zeros((2, 0), np.int64))
+        length = np.diff(np.r_[first, len(a)]) + least - 1
+        found.append((a[first], first + at, length, digests(part, first, length)))
+    return tuple(np.concatenate(c) for c in zip(*found))
 
 
 def ranges(first: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -95,6 +97,17 @@ def digests(data: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarr
     return (sums[first + length - 7] - sums[first]) * np.cumprod(back)[first]
 
 
+def digests_in_slices(data: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The digests of strings that lie one after the other, a slice of the data at a time."""
+    ends = np.cumsum(length)
+    cuts = np.unique(np.r_[0, np.searchsorted(ends, np.arange(SLICE, ends[-1], SLICE)), len(length)])
+    out = []
+    for a, b in zip(cuts, cuts[1:]):
+        start = ends[a] - length[a]
+        out.append(digests(data[start : ends[b - 1]], ends[a:b] - length[a:b] - start, length[a:b]))
+    return np.concatenate(out)
+
+
 def same_strings(anchor: np.ndarray, digest: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort stretches so that equal ones are together: (order, whether a new string begins)."""
     key = mixed(anchor + digest * OTHER + length.astype(np.uint64))
@@ -123,13 +136,12 @@ class Share:
         data = np.frombuffer(b"".join(t for _, t in self.held), np.uint8)
         parts, at = [], 0
         for doc, text in self.held:
-            anchor, first, count = stretches(data[at : at + len(text)], self.least)
-            parts.append((anchor, first + at, count, np.full(len(first), doc), first))
+            anchor, first, length, digest = stretches(data[at : at + len(text)], self.least)
+            parts.append((anchor, first + at, length, digest, np.full(len(first), doc), first))
             at += len(text)
-        anchor, place, count, doc, first = (np.concatenate(c) for c in zip(*parts))
+        anchor, place, length, digest, doc, first = (np.concatenate(c) for c in zip(*parts))
         self.held, self.size = [], 0
-        length = count + self.least - 1
-        order, new = same_strings(anchor, digests(data, place, length), length)
+        order, new = same_strings(anchor, digest, length)
         owner = np.minimum.reduceat(doc[order], np.flatnonzero(new))[np.cumsum(new) - 1]
         later = doc[order] > owner
         gone, sent = np.sort(order[later]), np.sort(order[~later])
@@ -230,7 +242,7 @@ def repeated_spans(payloads: list[bytes], least: int = MIN_BYTES) -> tuple[np.nd
     data = data[ranges(place[rows], length)]
     place = np.cumsum(length) - length
     # Equal stretches are one string, owned by its first document; later documents lose it whole.
-    order, new = same_strings(anchor, digests(data, place, length), length)
+    order, new = same_strings(anchor, digests_in_slices(data, length), length)
     string = np.empty(len(order), np.int64)
     string[order] = np.cumsum(new) - 1
     heads = order[new]
