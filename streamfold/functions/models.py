@@ -1,12 +1,8 @@
-"""Dictionary translation and lexicon sentiment, as Column expressions.
+"""Sentiment of watched words in English posts, from the market words around them.
 
-The translator maps each word of a post to English through a word list for
-its language (the post's Lang up to the first '-', lower-cased); words it
-does not know, such as names, hashtags, links and coin names already in
-Latin script, pass through unchanged.  The sentiment scorer counts rising
-and falling market words in a window of tokens around each mention of a
-watched word.  Both run inside Spark's generated code: lookups are map
-literals, windows are array slices.
+Rising and falling words are counted in a window of tokens around each mention.
+All of it runs inside Spark's generated code: windows are array slices.  A
+learned translator or scorer plugs in through ``operators.transforms.apply_udf``.
 """
 
 from __future__ import annotations
@@ -14,41 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Word-to-English lists for the languages of the post stream.
-TRANSLATIONS = {
-    "es": {
-        "más": "more", "semana": "week", "la": "the", "precio": "price", "en": "in", "caída": "fall",
-        "nunca": "never", "el": "the", "una": "a", "siempre": "always", "subida": "rise", "un": "a",
-        "muy": "very", "y": "and", "cripto": "crypto", "de": "of", "hoy": "today", "mercado": "market",
-        "que": "that",
-    },
-    "pt": {
-        "uma": "a", "preço": "price", "nunca": "never", "queda": "fall", "muito": "very", "a": "the",
-        "mais": "more", "semana": "week", "hoje": "today", "e": "and", "o": "the", "mercado": "market",
-        "de": "of", "alta": "rise", "em": "in", "um": "a", "que": "that",
-    },
-    "fr": {
-        "prix": "price", "un": "a", "marché": "market", "de": "of", "déjà": "already", "les": "the",
-        "et": "and", "le": "the", "la": "the", "encore": "again", "jamais": "never", "une": "a",
-        "semaine": "week", "très": "very", "baisse": "fall", "hausse": "rise", "aujourd'hui": "today",
-    },
-    "de": {
-        "ist": "is", "nie": "never", "steigt": "rises", "die": "the", "der": "the", "preis": "price",
-        "sehr": "very", "markt": "market", "woche": "week", "schon": "already", "und": "and",
-        "fällt": "falls", "kurs": "price", "nicht": "not", "noch": "still", "heute": "today", "das": "the",
-    },
-    "ko": {
-        "비트코인": "bitcoin", "거래소": "exchange", "주간": "weekly", "하락": "fall", "투자": "investment",
-        "뉴스": "news", "정말": "really", "시장": "market", "코인": "coin", "너무": "too", "오늘": "today",
-        "가격": "price", "이더리움": "ethereum", "다시": "again", "상승": "rise",
-    },
-    "ja": {
-        "イーサリアム": "ethereum", "価格": "price", "下落": "fall", "市場": "market", "今日": "today",
-        "ビットコイン": "bitcoin", "また": "again", "上昇": "rise", "本当に": "really", "投資": "investment",
-        "取引所": "exchange", "週間": "weekly",
-    },
-}
-
 # Market words that read as rising (positive) or falling (negative).
 POSITIVE_WORDS = ("rise", "rises", "rally", "pump", "moon", "breakout", "up", "buy", "upgrade", "launch", "bull",
                   "gain", "high")
@@ -58,31 +19,6 @@ NEGATIVE_WORDS = ("fall", "falls", "dip", "down", "sell", "short", "bear", "risk
 CONTEXT_TOKENS = 5
 
 
-def _translation_map() -> Column:
-    pairs = []
-    for lang, words in TRANSLATIONS.items():
-        for word, english in words.items():
-            pairs += [F.lit(f"{lang}:{word}"), F.lit(english)]
-    return F.create_map(*pairs)
-
-
-def language_code(lang: Column) -> Column:
-    """'en-US' -> 'en', 'PT' -> 'pt'."""
-    return F.lower(F.substring_index(lang, "-", 1))
-
-
-def translate_words(text: Column, lang: Column) -> Column:
-    """Word-by-word translation to English; separators (single spaces) are
-    kept, unknown words pass through, English text is returned as is."""
-    code = language_code(lang)
-    table = _translation_map()
-    words = F.split(text, " ", -1)
-    translated = F.transform(
-        words, lambda w: F.coalesce(F.try_element_at(table, F.concat(code, F.lit(":"), F.lower(w))), w)
-    )
-    return F.when(code == F.lit("en"), text).otherwise(F.array_join(translated, " "))
-
-
 def _count_in(tokens: Column, words) -> Column:
     return F.size(F.filter(tokens, lambda t: t.isin(*words)))
 

@@ -168,7 +168,7 @@ def order_columns(v: Column) -> list[Column]:
         _get(v, "customerId", "string").alias("customer_id"),
         _get(v, "productId", "string").alias("product_id"),
         _get(v, "amount", "double").alias("amount"),
-        epoch_seconds_to_timestamp(_get(v, "timestamp", "decimal(21,9)")).alias("timestamp"),
+        epoch_seconds_to_timestamp(_get(v, "timestamp", "decimal(38,9)")).alias("timestamp"),
     ]
 
 
@@ -176,7 +176,7 @@ def customer_columns(v: Column) -> list[Column]:
     return [
         _get(v, "customerId", "string").alias("customer_id"),
         _get(v, "tier", "string").alias("tier"),
-        epoch_seconds_to_timestamp(_get(v, "timestamp", "decimal(21,9)")).alias("timestamp"),
+        epoch_seconds_to_timestamp(_get(v, "timestamp", "decimal(38,9)")).alias("timestamp"),
     ]
 
 

@@ -26,7 +26,7 @@ from streamfold.operators.tables import latest_by_key
 from streamfold.plans import inputs
 from streamfold.session import new_run_dir
 from streamfold.sources.logs import CUSTOMER_LOG, ORDER_LOG, RECORD_ID, distinct_records
-from streamfold.sources.topics import publish
+from streamfold.sources.topics import decode_topic, publish
 
 # Join window of the window joins and bucket width of the as-of join.
 JOIN_WINDOW_SECONDS = 10
@@ -158,33 +158,42 @@ def final_tiers(updates: DataFrame) -> DataFrame:
 # ---- queries -------------------------------------------------------------
 
 
+def enriched(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
+    """Run the join ``mode`` with its writes; returns the topic as read back."""
+    records = spark.read.parquet(f"{run_order_enrichment(spark, tables_dir, mode)}/{MODE_FOLDERS[mode]}")
+    return read_outer_results(records) if mode == "window_outer" else read_customer_orders(records)
+
+
 def orders_window_join_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return window_enrich(inputs.orders(spark, tables_dir), inputs.updates(spark, tables_dir), "inner")
+    """Each order with each update of its customer within the window."""
+    return enriched(spark, tables_dir, "window_inner")
 
 
 def orders_window_join_left(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return window_enrich(inputs.orders(spark, tables_dir), inputs.updates(spark, tables_dir), "left")
+    """The same, and once each order without such an update."""
+    return enriched(spark, tables_dir, "window_left")
 
 
 def orders_window_join_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return window_outer(inputs.orders(spark, tables_dir), inputs.updates(spark, tables_dir))
+    """Orders and updates within the window, and once each record without a partner."""
+    return enriched(spark, tables_dir, "window_outer")
 
 
 def outer_join_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the outer window join counted by match kind."""
-    rows = orders_window_join_outer(spark, tables_dir)
+    rows = window_outer(inputs.orders(spark, tables_dir), inputs.updates(spark, tables_dir))
     kind = match_kind(F.col("order").isNotNull(), F.col("customer").isNotNull())
     return rows.groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def orders_table_join_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table_enrich(inputs.orders(spark, tables_dir), inputs.updates(spark, tables_dir), "inner",
-                        bucket_for(spark, tables_dir))
+    """Each order with its customer's tier at order time; orders without one are left out."""
+    return enriched(spark, tables_dir, "table_inner")
 
 
 def orders_table_join_left(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table_enrich(inputs.orders(spark, tables_dir), inputs.updates(spark, tables_dir), "left",
-                        bucket_for(spark, tables_dir))
+    """Each order with its customer's tier at order time, or 'Unknown'."""
+    return enriched(spark, tables_dir, "table_left")
 
 
 def orders_with_final_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,6 +228,11 @@ def orders_window_join_grace(spark: SparkSession, tables_dir: str, size_seconds:
 
 
 def clean_enriched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean enriched table, written with its rejects and read back."""
+    return run_clean_enriched_orders(spark, tables_dir, new_run_dir(spark, "clean-enriched-orders"))
+
+
+def clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per order id (first delivery by partition, offset) with the
     as-of tier and record time."""
     orders = first_delivery(inputs.orders(spark, tables_dir))
@@ -266,6 +280,28 @@ def write_outer_results(rows: DataFrame, path: str) -> DataFrame:
     return publish(rows, F.col("key"), [order, customer], path)
 
 
+CUSTOMER_ORDER_JSON = "orderId string, customerId string, customerTier string, productId string, amount double, timestamp decimal(38,9)"
+OUTER_RESULT_JSON = (
+    "order struct<orderId:string, customerId:string, productId:string, amount:double, timestamp:decimal(38,9)>, "
+    "customer struct<customerId:string, tier:string, timestamp:decimal(38,9)>"
+)
+
+
+def read_customer_orders(records: DataFrame) -> DataFrame:
+    """CustomerOrder JSON records as typed rows."""
+    rows = decode_topic(records, CUSTOMER_ORDER_JSON)
+    return rows.withColumn("timestamp", R.epoch_seconds_to_timestamp(F.col("timestamp")))
+
+
+def read_outer_results(records: DataFrame) -> DataFrame:
+    """OuterJoinResult JSON records as typed rows; an absent side is null."""
+    def typed(side: str) -> Column:
+        time = R.epoch_seconds_to_timestamp(F.col(f"{side}.timestamp"))
+        return F.when(F.col(side).isNotNull(), F.col(side).withField("timestamp", time)).alias(side)
+
+    return decode_topic(records, OUTER_RESULT_JSON).select("key", typed("order"), typed("customer"))
+
+
 # Output folder of each join mode.
 MODE_FOLDERS = {
     "window_inner": "stream-stream-inner",
@@ -291,7 +327,7 @@ def run_order_enrichment(spark: SparkSession, tables_dir: str, mode: str = "tabl
     elif mode.startswith("window_"):
         write_customer_orders(window_enrich(orders, updates, mode.split("_")[1]), folder)
     else:
-        write_customer_orders(table_enrich(orders, updates, mode.split("_")[1]), folder)
+        write_customer_orders(table_enrich(orders, updates, mode.split("_")[1], bucket_for(spark, tables_dir)), folder)
     return out_dir
 
 
@@ -301,7 +337,7 @@ def run_clean_enriched_orders(spark: SparkSession, tables_dir: str, out_dir: str
     orders_log, updates_log = inputs.order_log(spark, tables_dir), inputs.customer_log(spark, tables_dir)
     rejects = R.rejects(orders_log, R.ORDER).unionByName(R.rejects(updates_log, R.CUSTOMER)).distinct()
     rejects.write.parquet(f"{out_dir}/rejects")
-    clean_enriched_orders(spark, tables_dir).write.parquet(f"{out_dir}/orders")
+    clean_rows(spark, tables_dir).write.parquet(f"{out_dir}/orders")
     return spark.read.parquet(f"{out_dir}/orders")
 
 

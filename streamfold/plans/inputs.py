@@ -1,8 +1,9 @@
 """Decoded, de-duplicated inputs shared by the jobs.
 
-Each function reads one topic log from a tables folder, keeps the records
-that satisfy the record contract and counts a landed batch copied twice (rows
-equal in topic, partition and offset) once.  Copies are identical rows, so a
+Each function reads one topic log from a tables folder and keeps the records
+that satisfy the record contract.  Only the order log may hold a landed batch
+copied twice (rows equal in topic, partition and offset), which counts once.
+Copies are identical rows, so a
 hash ``distinct`` over the decoded columns removes them: the shuffle runs
 after projection to the decoded columns, partial aggregation drops copies
 within a task first, and rows spread evenly whatever the key skew.
@@ -46,14 +47,13 @@ def orders(spark: SparkSession, tables_dir: str, keep: list[str] | None = None)
 def updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid customer tier updates: partition, offset, record_time, key,
     customer_id, tier, timestamp."""
-    return R.decode_customers(customer_log(spark, tables_dir)).distinct()
+    return R.decode_customers(customer_log(spark, tables_dir))
 
 
-def posts(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid posts: partition, offset, record_time, key, created_at,
     created_time, id, lang, retweet, text."""
-    out = R.decode_posts(post_log(spark, tables_dir))
-    return out.distinct() if dedupe else out
+    return R.decode_posts(post_log(spark, tables_dir))
 
 
 # ---- the same inputs in SQL -------------------------------------------------

@@ -146,7 +146,7 @@ def migrate_topic_partitions(spark: SparkSession, tables_dir: str, partitions: i
 
 def write_migrated(migrated: DataFrame, path: str) -> None:
     """Write the new topic, one folder per new partition, in new-offset order."""
-    migrated.repartition("new_partition").sortWithinPartitions("new_offset").write.partitionBy("new_partition").parquet(path)
+    migrated.repartitionByRange("new_partition", "new_offset").sortWithinPartitions("new_partition", "new_offset").write.partitionBy("new_partition").parquet(path)
 
 
 # ---- the same results in SQL ------------------------------------------------

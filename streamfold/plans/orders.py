@@ -19,7 +19,7 @@ from streamfold.operators.scans import prefix_scans, time_bucket
 from streamfold.operators.tables import fold_keep_max, latest_by_key
 from streamfold.plans import inputs
 from streamfold.plans.enrichment import asof_tier, bucket_for, final_tiers, first_delivery
-from streamfold.session import new_run_dir
+from streamfold.session import new_run_dir, stored
 from streamfold.sources.logs import CUSTOMER_LOG, PRODUCT_CATALOG, load_table
 from streamfold.sources.topics import read_topic, write_topic
 
@@ -36,8 +36,8 @@ def decode_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every failing order record once, with the first broken rule."""
-    return R.rejects(inputs.order_log(spark, tables_dir), R.ORDER).dropDuplicates(["topic", "partition", "offset"])
+    """Every failing order record once, with the first broken rule, set aside in a quarantine folder."""
+    return stored(R.rejects(inputs.order_log(spark, tables_dir), R.ORDER).distinct(), "order-quarantine")
 
 
 def canonical_order(order_id: Column, customer_id: Column, product_id: Column, amount: Column, ts: Column) -> Column:
@@ -239,7 +239,8 @@ def repartition_orders_by_customer(spark: SparkSession, tables_dir: str, buckets
 
 def write_orders_by_customer(orders: DataFrame, path: str, buckets: int = ORDER_BUCKETS) -> None:
     """Write one folder per bucket; all orders of a customer land in one bucket."""
-    laid = orders.repartition(buckets, F.col("bucket")).sortWithinPartitions("bucket")
+    # Ranges follow the data, so a large bucket is written by several tasks.
+    laid = orders.repartitionByRange("bucket", "partition", "offset")
     laid.write.partitionBy("bucket").parquet(path)
 
 

@@ -25,8 +25,8 @@ from streamfold.functions.text import (
 )
 from streamfold.operators.transforms import branch_label, filter_not, route
 from streamfold.plans import inputs
-from streamfold.session import new_run_dir
-from streamfold.sources.topics import publish
+from streamfold.session import new_run_dir, stored
+from streamfold.sources.topics import decode_topic, publish
 
 BRANCH_PREFIX = "branch-"
 ENTITY_SENTIMENT_COLUMNS = ["key", "created_at", "id", "position", "entity", "text"] + list(SCORE_NAMES)
@@ -42,7 +42,8 @@ def decode_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.rejects(inputs.post_log(spark, tables_dir), R.POST).dropDuplicates(["topic", "partition", "offset"])
+    """Every failing post record with the first broken rule, set aside in a quarantine folder."""
+    return stored(R.rejects(inputs.post_log(spark, tables_dir), R.POST), "post-quarantine")
 
 
 def drop_retweets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +95,10 @@ def entity_rows(posts: DataFrame, watchlist=DEFAULT_WATCHLIST) -> DataFrame:
     return m
 
 
+SENTIMENT_VALUE_SCHEMA = "created_at bigint, id bigint, position int, entity string, text string, " \
+    "sentiment_score double, sentiment_magnitude double, salience double"
+
+
 def with_scores(rows: DataFrame) -> DataFrame:
     return rows.withColumns({n: placeholder_score(F.col("id"), F.col("position"), n) for n in SCORE_NAMES})
 
@@ -103,12 +108,6 @@ def entity_sentiment(posts: DataFrame, watchlist=DEFAULT_WATCHLIST) -> DataFrame
     return with_scores(entity_rows(posts, watchlist)).select(*ENTITY_SENTIMENT_COLUMNS)
 
 
-def post_entity_sentiment(spark: SparkSession, tables_dir: str, watchlist=DEFAULT_WATCHLIST) -> DataFrame:
-    # Each record is processed as it comes, like the streaming job: a
-    # redelivered post repeats its rows.
-    return entity_sentiment(inputs.posts(spark, tables_dir, dedupe=False), watchlist)
-
-
 def write_entity_sentiment(rows: DataFrame, path: str) -> DataFrame:
     """Write keyed JSON records (nulls as null); returns the records read back."""
     return publish(rows, F.col("key"), [F.col(c) for c in ENTITY_SENTIMENT_COLUMNS[1:]], path)
@@ -126,22 +125,16 @@ def run_post_entity_sentiment(spark: SparkSession, tables_dir: str, out_dir: str
     return out_dir
 
 
-def translate_posts_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Non-retweet posts with their text translated to English by the word
-    list translator (English posts unchanged)."""
-    p = filter_not(inputs.posts(spark, tables_dir), F.col("retweet"))
-    return p.select("partition", "offset", "id", "lang", "text",
-                    M.translate_words(F.col("text"), F.col("lang")).alias("translated_text"))
+def post_entity_sentiment(spark: SparkSession, tables_dir: str, watchlist=DEFAULT_WATCHLIST) -> DataFrame:
+    """The scored entity rows, as read back from the topic folder.  Each record
+    is processed as it comes, so a redelivered post repeats its rows."""
+    records = spark.read.parquet(f"{run_post_entity_sentiment(spark, tables_dir, None, watchlist)}/crypto-sentiment")
+    return decode_topic(records, SENTIMENT_VALUE_SCHEMA)
 
 
 def model_entity_sentiment(posts: DataFrame, watchlist=DEFAULT_WATCHLIST) -> DataFrame:
-    """Entity rows of translated non-retweets scored by the lexicon scorer.
-
-    Unlike the placeholder pipeline, translation is real, so watched words
-    written in other scripts (e.g. Korean or Japanese coin names) become
-    mentions too; positions index the translated text.
-    """
-    t = filter_not(posts, F.col("retweet")).withColumn("text", M.translate_words(F.col("text"), F.col("lang")))
+    """Entity rows of English non-retweets, scored by the market words around each mention."""
+    t = filter_not(posts, F.col("retweet")).where(is_english(F.col("lang")))
     t = t.withColumn("_tokens", tokenize(F.col("text")))
     t = t.withColumn("_matches", indexed_matches(F.col("_tokens"), watchlist))
     rows = t.select("*", F.inline("_matches"))
@@ -151,7 +144,7 @@ def model_entity_sentiment(posts: DataFrame, watchlist=DEFAULT_WATCHLIST) -> Dat
 
 
 def entity_sentiment_model(spark: SparkSession, tables_dir: str, watchlist=DEFAULT_WATCHLIST) -> DataFrame:
-    return model_entity_sentiment(inputs.posts(spark, tables_dir, dedupe=False), watchlist)
+    return model_entity_sentiment(inputs.posts(spark, tables_dir), watchlist)
 
 
 def entity_keyed_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +153,7 @@ def entity_keyed_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_mentions_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = entity_rows(inputs.posts(spark, tables_dir, dedupe=False))
+    rows = entity_rows(inputs.posts(spark, tables_dir))
     hour = F.date_trunc("hour", F.col("created_time"))
     # Distinct posts are counted after reducing to (entity, hour, id).
     per_post = rows.groupBy("entity", hour.alias("hour_start"), "id").agg(F.count(F.lit(1)).alias("n"))
@@ -168,7 +161,7 @@ def entity_mentions_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_sentiment_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = with_scores(entity_rows(inputs.posts(spark, tables_dir, dedupe=False)))
+    rows = with_scores(entity_rows(inputs.posts(spark, tables_dir)))
     per_post = rows.groupBy("entity", "lang", "id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("sentiment_score").alias("s")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC times (record times are UTC) and adaptive
 # execution, which coalesces small shuffle partitions and splits skewed ones.
@@ -41,12 +41,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in local tests, a fresh folder is made and
-    registered as the session's checkpoint folder.
+    Only when neither is set and the session is local, as in tests, a fresh
+    folder is made and registered as the session's checkpoint folder; on a
+    cluster the executors could not share it, so this is an error.
     """
     base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not base:
         base = tempfile.mkdtemp(prefix="streamfold-")
         spark.sparkContext.setCheckpointDir(base)
@@ -57,3 +60,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/streamfold/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` once, to ``folder`` or a new one under the shared folder, and read it back.
+
+    Later steps start from files that every executor can read, so a lost
+    executor costs only its own tasks and nothing upstream is computed twice.
+    """
+    path = folder or new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -97,17 +97,12 @@ def replay_topics(spark: SparkSession, paths: list[str], streaming: bool = False
     return distinct_records(out)
 
 
-def distinct_stream_records(stream: DataFrame, horizon: str = "1 day") -> DataFrame:
+def distinct_stream_records(stream: DataFrame) -> DataFrame:
     """Keep the first arrival of each record id on a stream.
 
-    State is the set of ids seen within ``horizon`` of arrival time (the
-    micro-batch time), not of record time: a topic running ahead in record
-    time never makes another topic's older records look late, and a copy
-    landing within the horizon of its original is removed.
+    The state holds every id, as a copy may land at any time later.
     """
-    arrived = stream.withColumn("_arrival", F.current_timestamp())
-    deduped = arrived.withWatermark("_arrival", horizon).dropDuplicatesWithinWatermark(RECORD_ID)
-    return deduped.drop("_arrival")
+    return stream.dropDuplicates(RECORD_ID)
 
 
 def read_kafka(spark: SparkSession, servers: str, topics: str, streaming: bool = True,

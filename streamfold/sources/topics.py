@@ -35,7 +35,7 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 
 def decode_topic(records: DataFrame, value_schema: StructType | str) -> DataFrame:
     """Keyed JSON records back to typed columns (key first)."""
-    parsed = F.from_json(F.col("value"), value_schema, {"mode": "FAILFAST"})
+    parsed = F.from_json("value", value_schema, {"mode": "FAILFAST"})
     return records.select("key", parsed.alias("_v")).select("key", "_v.*")
 
 
@@ -43,17 +43,3 @@ def publish(df: DataFrame, key: Column, value_cols: list[Column], path: str) ->
     """Encode, write and return the written records as read back."""
     write_topic(to_records(df, key, value_cols), path)
     return read_topic(df.sparkSession, path)
-
-
-def write_records(records: DataFrame, name: str, checkpoint: str, path: str | None = None, kafka_servers: str | None = None,
-                  topic: str | None = None, available_now: bool = False):
-    """Append a stream of keyed records under a stable query name and
-    checkpoint: to a Parquet topic folder (exactly once), or to a Kafka topic
-    (at least once; needs Spark's Kafka connector).  Returns the query."""
-    w = records.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode("append")
-    if kafka_servers:
-        w = w.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic or name)
-    else:
-        w = w.format("parquet").option("path", path)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
-    return w.start()

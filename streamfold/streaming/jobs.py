@@ -8,52 +8,22 @@ resuming from the checkpoint between batches) and return the sink's rows.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from streamfold.functions import records as R
-from streamfold.functions.scalars import UNKNOWN_TIER
+from streamfold.operators.tables import process_by_key
 from streamfold.plans import posts as P
-from streamfold.plans.enrichment import CUSTOMER_ORDER_COLUMNS
 from streamfold.session import apply_conf, new_run_dir
-from streamfold.sources.logs import CUSTOMER_LOG, ORDER_LOG, POST_LOG, distinct_stream_records, load_log, read_log
-from streamfold.sources.topics import to_records
+from streamfold.sources.logs import CUSTOMER_LOG, POST_LOG, load_log, read_log
+from streamfold.sources.topics import decode_topic, to_records
 from streamfold.streaming.runner import replay_in_batches, run_available, start_batch_sink, start_file_sink
 
-JOIN_WINDOW_SECONDS = 10
 REPLAY_BATCHES = 3
 
 
-def _valid_orders(log: DataFrame, delay: str | None = None) -> DataFrame:
-    """Valid orders of a stream with copies of a record id removed.
-
-    Without ``delay`` copies are removed within an arrival-time horizon, so
-    no record is ever dropped as late.  With ``delay`` (queries that need a
-    record-time watermark, such as joins) the query's one watermark is set
-    on record time with that delay and copies are removed within it.
-    """
-    if delay is None:
-        return R.decode_orders(distinct_stream_records(log))
-    o = R.decode_orders(log)
-    return o.withWatermark("record_time", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
-
-
-def _valid_updates(log: DataFrame, delay: str | None = None) -> DataFrame:
-    if delay is None:
-        return R.decode_customers(distinct_stream_records(log))
-    u = R.decode_customers(log)
-    return u.withWatermark("record_time", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
-
-
 # ---- post entity sentiment ------------------------------------------------
 
-SENTIMENT_VALUE_SCHEMA = "created_at bigint, id bigint, position int, entity string, text string, " \
-    "sentiment_score double, sentiment_magnitude double, salience double"
-
-
 def start_entity_sentiment(spark: SparkSession, source: str, sink: str, checkpoint: str, name: str = "post-entity-sentiment"):
     """Stateless: posts to keyed JSON entity records appended to ``sink``."""
     posts = R.decode_posts(read_log(spark, source, streaming=True))
@@ -63,8 +33,7 @@ def start_entity_sentiment(spark: SparkSession, source: str, sink: str, checkpoi
 
 
 def read_entity_sentiment(spark: SparkSession, sink: str) -> DataFrame:
-    recs = spark.read.parquet(sink)
-    return recs.select("key", F.from_json("value", SENTIMENT_VALUE_SCHEMA).alias("v")).select("key", "v.*")
+    return decode_topic(spark.read.parquet(sink), P.SENTIMENT_VALUE_SCHEMA)
 
 
 def post_entity_sentiment_stream(spark: SparkSession, tables_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -77,106 +46,6 @@ def post_entity_sentiment_stream(spark: SparkSession, tables_dir: str, batches:
     return read_entity_sentiment(spark, sink)
 
 
-# ---- stream-table join (as-of tier) ----------------------------------------
-
-_ASOF_INPUT = ["customer_id", "side", "t", "offset", "partition", "tier", "order_id", "product_id", "amount", "ts"]
-_ASOF_OUTPUT = "key string, orderId string, customerId string, customerTier string, productId string, amount double, ts long"
-_ASOF_STATE = "t long, offset long, partition int, tier string"
-
-
-def _asof_step(key, batches, state):
-    """One customer's rows of one micro-batch: updates refresh the stored
-    latest update, orders take the latest update at or before them."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    rows = rows.drop_duplicates(["side", "partition", "offset"])
-    rows = rows.sort_values(["t", "side", "offset", "partition"], kind="stable")
-    prior = state.get if state.exists else None
-    is_update = (rows["side"] == 0).to_numpy()
-    # Position of the latest update at or before each row (-1: none yet).
-    last_pos = np.maximum.accumulate(np.where(is_update, np.arange(len(rows)), -1))
-    fallback = prior[3] if prior is not None else UNKNOWN_TIER
-    tier_values = rows["tier"].to_numpy(dtype=object)
-    tiers = np.where(last_pos >= 0, tier_values[np.maximum(last_pos, 0)], fallback)
-    orders = rows[~is_update]
-    if is_update.any():
-        last = rows[is_update].iloc[-1]
-        cand = (int(last["t"]), int(last["offset"]), int(last["partition"]), last["tier"])
-        if prior is None or cand[:3] > tuple(prior[:3]):
-            state.update(cand)
-    if orders.empty:
-        return
-    yield pd.DataFrame(
-        {
-            "key": orders["order_id"],
-            "orderId": orders["order_id"],
-            "customerId": orders["customer_id"],
-            "customerTier": tiers[~is_update],
-            "productId": orders["product_id"],
-            "amount": orders["amount"],
-            "ts": orders["ts"],
-        }
-    )
-
-
-def tier_lookup_stream(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """Stream-table join on streams: keeps one latest update per customer as
-    state and gives each order the customer's tier at its record time.
-
-    Rows of one micro-batch are sorted by (record time, updates first,
-    offset) per customer, so the result equals the batch as-of join when the
-    input is offered in record-time order.
-    """
-    o = orders.select(
-        "customer_id", F.lit(1).alias("side"), F.unix_micros("record_time").alias("t"), "offset", "partition",
-        F.lit(None).cast("string").alias("tier"), "order_id", "product_id", "amount", F.unix_micros("timestamp").alias("ts"),
-    )
-    u = updates.select(
-        "customer_id", F.lit(0).alias("side"), F.unix_micros("record_time").alias("t"), "offset", "partition", "tier",
-        F.lit(None).cast("string").alias("order_id"), F.lit(None).cast("string").alias("product_id"),
-        F.lit(None).cast("double").alias("amount"), F.lit(None).cast("long").alias("ts"),
-    )
-    both = o.unionByName(u)
-    out = both.groupBy("customer_id").applyInPandasWithState(
-        _asof_step, _ASOF_OUTPUT, _ASOF_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return out.select(*CUSTOMER_ORDER_COLUMNS[:-1], F.timestamp_micros("ts").alias("timestamp"))
-
-
-def start_tier_lookup(spark: SparkSession, order_src: str, customer_src: str, sink: str, checkpoint: str,
-                      name: str = "order-enrichment"):
-    orders = _valid_orders(read_log(spark, order_src, streaming=True))
-    updates = _valid_updates(read_log(spark, customer_src, streaming=True))
-    return start_file_sink(tier_lookup_stream(orders, updates), name, sink, checkpoint)
-
-
-def _tier_lookup_replay(spark: SparkSession, tables_dir: str, batches: int, label: str, order_column: str, by_time: bool) -> DataFrame:
-    apply_conf(spark)
-    run_dir = new_run_dir(spark, label)
-    osrc, csrc = f"{run_dir}/orders", f"{run_dir}/customers"
-    sink, ckpt = f"{run_dir}/stream-table-left", f"{run_dir}/checkpoint"
-    sources = {
-        "orders": (load_log(spark, tables_dir, ORDER_LOG), osrc),
-        "customers": (load_log(spark, tables_dir, CUSTOMER_LOG), csrc),
-    }
-    replay_in_batches(sources, order_column, batches,
-                      lambda: run_available(lambda: start_tier_lookup(spark, osrc, csrc, sink, ckpt)), by_time=by_time)
-    return spark.read.parquet(sink)
-
-
-def orders_table_join_left_stream(spark: SparkSession, tables_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Both logs offered in record-time order, in batches, to one continuous query."""
-    return _tier_lookup_replay(spark, tables_dir, batches, "orders-table-join-left", "timestamp", True)
-
-
-def order_enrichment_resume(spark: SparkSession, tables_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """The enrichment query stopped and resumed from its checkpoint while
-    new input files arrive: three successive file batches per topic."""
-    return _tier_lookup_replay(spark, tables_dir, batches, "order-enrichment-resume", "timestamp", True)
-
-
 # ---- latest tier table -------------------------------------------------------
 
 TABLE_COLUMNS = ["customer_id", "tier", "timestamp", "record_time", "partition", "offset"]
@@ -247,373 +116,6 @@ def query_customer_tier_table(spark: SparkSession, tables_dir: str, keys=None, b
     return buf.select("customer_id", *[F.col("r")[c].alias(c) for c in TABLE_COLUMNS[1:]])
 
 
-# ---- per-customer running totals ---------------------------------------------
-
-
-def start_order_totals(spark: SparkSession, source: str, changes: str, checkpoint: str, name: str = "order-totals"):
-    orders = _valid_orders(read_log(spark, source, streaming=True))
-    totals = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("total_amount"))
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
-
-    return start_batch_sink(totals, name, checkpoint, emit, mode="update")
-
-
-def order_totals_by_customer_stream(spark: SparkSession, tables_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    apply_conf(spark)
-    run_dir = new_run_dir(spark, "order-totals")
-    src, changes, ckpt = f"{run_dir}/orders", f"{run_dir}/changes", f"{run_dir}/checkpoint"
-    log = load_log(spark, tables_dir, ORDER_LOG)
-    replay_in_batches({"orders": (log, src)}, "offset", batches,
-                      lambda: run_available(lambda: start_order_totals(spark, src, changes, ckpt)), by_time=False)
-    ch = spark.read.parquet(changes)
-    last = ch.groupBy("customer_id").agg(F.max_by(F.struct("orders", "total_amount"), F.col("batch_id")).alias("r"))
-    return last.select("customer_id", "r.orders", "r.total_amount")
-
-
-# ---- typed orders table with quarantine ------------------------------------------
-
-INGEST_COLUMNS = ["partition", "offset", "record_time", "key", "order_id", "customer_id", "product_id", "amount", "timestamp"]
-
-
-def start_ingest_orders(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
-                        name: str = "ingest-orders"):
-    """Append valid orders to a typed table and rejects (with reason) to a
-    quarantine folder; each batch id writes its own folders, overwritten on
-    replay, so table writes are exactly once."""
-    log = distinct_stream_records(read_log(spark, source, streaming=True))
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        good, bad = R.split_valid(batch, R.ORDER, R.order_columns)
-        batch_dir = f"batch_id={batch_id}"
-        good.select(*INGEST_COLUMNS).write.mode("overwrite").parquet(f"{table}/{batch_dir}")
-        bad.write.mode("overwrite").parquet(f"{quarantine}/{batch_dir}")
-
-    return start_batch_sink(log, name, checkpoint, emit, mode="append")
-
-
-def ingest_orders_table(spark: SparkSession, tables_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    apply_conf(spark)
-    run_dir = new_run_dir(spark, "ingest-orders")
-    src, table, quarantine, ckpt = (f"{run_dir}/{n}" for n in ("orders", "orders-table", "quarantine", "checkpoint"))
-    log = load_log(spark, tables_dir, ORDER_LOG)
-    replay_in_batches({"orders": (log, src)}, "offset", batches,
-                      lambda: run_available(lambda: start_ingest_orders(spark, src, table, quarantine, ckpt)), by_time=False)
-    return spark.read.parquet(table).select(*INGEST_COLUMNS)
-
-
-# ---- window joins on streams -----------------------------------------------------
-
-# Record id of the flush markers; no real record has a negative partition.
-FLUSH_PARTITION = -1
-FLUSH_CUSTOMER = "~flush~"
-FLUSH_TIME = "9999-01-01 00:00:00"
-
-
-def _order_struct() -> F.Column:
-    return F.struct(
-        F.col("o_order_id").alias("orderId"), F.col("o_customer_id").alias("customerId"),
-        F.col("o_product_id").alias("productId"), F.col("o_amount").alias("amount"), F.col("o_timestamp").alias("timestamp"),
-    )
-
-
-def _customer_struct() -> F.Column:
-    return F.struct(F.col("u_customer_id").alias("customerId"), F.col("u_tier").alias("tier"), F.col("u_timestamp").alias("timestamp"))
-
-
-def join_delay(window_seconds: float = JOIN_WINDOW_SECONDS, grace_seconds: float = 0) -> str:
-    return f"{int(round((window_seconds + grace_seconds) * 1000)) + 1} milliseconds"
-
-
-def window_join_stream(orders: DataFrame, updates: DataFrame, how: str, window_seconds: float = JOIN_WINDOW_SECONDS,
-                       grace_seconds: float = 0) -> DataFrame:
-    """Window join on streams (inner or full outer).
-
-    Both inputs must carry a record-time watermark of window + grace + 1 ms
-    (``join_delay``), so join state is evicted once no later record can
-    match, and an unmatched row of the outer join is emitted once its window
-    has closed.
-    """
-    w = f"INTERVAL {int(round(window_seconds * 1_000_000))} MICROSECONDS"
-    o = orders.select(
-        F.col("order_id").alias("o_order_id"), F.col("customer_id").alias("o_customer_id"),
-        F.col("product_id").alias("o_product_id"), F.col("amount").alias("o_amount"),
-        F.col("timestamp").alias("o_timestamp"), F.col("record_time").alias("o_record_time"),
-    )
-    u = updates.select(
-        F.col("customer_id").alias("u_customer_id"), F.col("tier").alias("u_tier"),
-        F.col("timestamp").alias("u_timestamp"), F.col("record_time").alias("u_record_time"),
-    )
-    cond = F.expr(
-        f"o_customer_id = u_customer_id AND u_record_time >= o_record_time - {w} AND u_record_time <= o_record_time + {w}"
-    )
-    return o.join(u, cond, "inner" if how == "inner" else "full_outer")
-
-
-def _flush_log(spark: SparkSession, topic: str, value: str) -> DataFrame:
-    """One far-future record that moves the watermark past every real window."""
-    row = [(FLUSH_CUSTOMER, value, topic, FLUSH_PARTITION, 0)]
-    df = spark.createDataFrame(row, "key string, value string, topic string, partition int, offset long")
-    return df.withColumn("timestamp", F.to_timestamp(F.lit(FLUSH_TIME)))
-
-
-_FLUSH_EPOCH = "253370764800.000000000"  # FLUSH_TIME as epoch seconds
-
-
-def flush_inputs(spark: SparkSession, order_src: str | None, customer_src: str | None) -> None:
-    """Append one valid far-future record to each source so the watermark
-    passes every real window at the end of a bounded run.  Its rows carry
-    the customer id FLUSH_CUSTOMER and are removed after reading the sink."""
-    if order_src:
-        order = '{"orderId":"%s","customerId":"%s","productId":"%s","amount":0,"timestamp":%s}' % (
-            FLUSH_CUSTOMER, FLUSH_CUSTOMER, FLUSH_CUSTOMER, _FLUSH_EPOCH)
-        _flush_log(spark, "orders-topic", order).write.mode("append").parquet(order_src)
-    if customer_src:
-        update = '{"customerId":"%s","tier":"%s","timestamp":%s}' % (FLUSH_CUSTOMER, FLUSH_CUSTOMER, _FLUSH_EPOCH)
-        _flush_log(spark, "customers-topic", update).write.mode("append").parquet(customer_src)
-
-
-def start_outer_join(spark: SparkSession, order_src: str, customer_src: str, sink: str, checkpoint: str,
-                     name: str = "orders-window-outer"):
-    orders = _valid_orders(read_log(spark, order_src, streaming=True), join_delay())
-    updates = _valid_updates(read_log(spark, customer_src, streaming=True), join_delay())
-    pairs = window_join_stream(orders, updates, "full")
-    rows = pairs.select(
-        F.coalesce("o_customer_id", "u_customer_id").alias("key"),
-        F.when(F.col("o_order_id").isNotNull(), _order_struct()).alias("order"),
-        F.when(F.col("u_customer_id").isNotNull(), _customer_struct()).alias("customer"),
-    )
-    return start_file_sink(rows, name, sink, checkpoint)
-
-
-def orders_window_join_outer_stream(spark: SparkSession, tables_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Both logs offered in record-time order; at the end a flush marker on
-    each input closes every window, and marker rows are removed from what is
-    read back from the sink."""
-    apply_conf(spark)
-    run_dir = new_run_dir(spark, "orders-window-outer")
-    osrc, csrc, sink, ckpt = (f"{run_dir}/{n}" for n in ("orders", "customers", "stream-stream-outer", "checkpoint"))
-    sources = {
-        "orders": (load_log(spark, tables_dir, ORDER_LOG), osrc),
-        "customers": (load_log(spark, tables_dir, CUSTOMER_LOG), csrc),
-    }
-
-    def run() -> None:
-        run_available(lambda: start_outer_join(spark, osrc, csrc, sink, ckpt))
-
-    replay_in_batches(sources, "timestamp", batches, run)
-    flush_inputs(spark, osrc, csrc)
-    # The first run moves the watermark, the second emits what it closed.
-    run()
-    run()
-    return spark.read.parquet(sink).where(F.col("key") != FLUSH_CUSTOMER)
-
-
-def start_on_time_filter(spark: SparkSession, sources: list[str], on_time: str, checkpoint: str,
-                         window_seconds: float = JOIN_WINDOW_SECONDS, grace_seconds: float = 0,
-                         name: str = "on-time-records"):
-    """First stage of the inner window join: keep the records that are not
-    late for their own topic partition (stream time <= record time + window
-    + grace) and append them to an intermediate folder."""
-    logs = [read_log(spark, src, streaming=True) for src in sources]
-    log = logs[0]
-    for other in logs[1:]:
-        log = log.unionByName(other)
-    tagged = with_partition_stream_time(log)
-    limit = int(round((window_seconds + grace_seconds) * 1_000_000))
-    kept = tagged.where(F.col("stream_t") <= F.col("t") + F.lit(limit))
-    rows = kept.select("key", "value", "topic", "partition", "offset", F.timestamp_micros("t").alias("timestamp"))
-    return start_file_sink(rows, name, on_time, checkpoint)
-
-
-def start_inner_join(spark: SparkSession, on_time: str, sink: str, checkpoint: str, name: str = "orders-window-inner"):
-    """Second stage: the inner window join of the on-time records.  Its
-    watermark trails by STATE_HORIZON, which covers how far one partition
-    can run ahead of another, so no on-time record is dropped; join state is
-    evicted once the watermark passes."""
-    log = read_log(spark, on_time, streaming=True)
-    orders = _valid_orders(log.where(F.col("topic") == "orders-topic"), STATE_HORIZON)
-    updates = _valid_updates(log.where(F.col("topic") == "customers-topic"), STATE_HORIZON)
-    pairs = window_join_stream(orders, updates, "inner")
-    rows = pairs.select(
-        F.col("o_order_id").alias("key"), F.col("o_order_id").alias("orderId"), F.col("o_customer_id").alias("customerId"),
-        F.col("u_tier").alias("customerTier"), F.col("o_product_id").alias("productId"), F.col("o_amount").alias("amount"),
-        F.col("o_timestamp").alias("timestamp"),
-    )
-    return start_file_sink(rows, name, sink, checkpoint)
-
-
-def orders_window_join_inner_stream(spark: SparkSession, tables_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Inner window join over both logs offered in offset order, dropping
-    records late for their own topic partition: a clock query writes the
-    on-time records to an intermediate folder, and the join query reads it."""
-    apply_conf(spark)
-    run_dir = new_run_dir(spark, "orders-window-inner")
-    osrc, csrc, on_time, sink = (f"{run_dir}/{n}" for n in ("orders", "customers", "on-time", "stream-stream-inner"))
-    sources = {
-        "orders": (load_log(spark, tables_dir, ORDER_LOG), osrc),
-        "customers": (load_log(spark, tables_dir, CUSTOMER_LOG), csrc),
-    }
-
-    def run() -> None:
-        run_available(lambda: start_on_time_filter(spark, [osrc, csrc], on_time, f"{run_dir}/checkpoint-clock"))
-        run_available(lambda: start_inner_join(spark, on_time, sink, f"{run_dir}/checkpoint-join"))
-
-    replay_in_batches(sources, "offset", batches, run, by_time=False)
-    return spark.read.parquet(sink)
-
-
-# ---- hourly totals with grace ---------------------------------------------------------
-
-HOUR_SECONDS = 3600
-TOTALS_GRACE_SECONDS = 600
-# How far the query's watermark trails its greatest record time; windows are
-# emitted and evicted once it passes their end.  It must cover how far one
-# topic partition can run ahead of another.
-STATE_HORIZON = "13 hours"
-
-
-_CLOCK_STATE = "max_t long"
-_CLOCK_OUT = "key string, value string, topic string, partition int, offset long, t long, stream_t long"
-
-
-def _partition_clock(key, batches, state):
-    """One topic partition's records of one micro-batch in offset order: raise
-    the partition's stream time and tag each record with it."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True).drop_duplicates(["offset"]).sort_values("offset", kind="stable")
-    running = np.maximum.accumulate(rows["t"].to_numpy())
-    if state.exists:
-        running = np.maximum(running, state.get[0])
-    state.update((int(running[-1]),))
-    yield rows.assign(stream_t=running)
-
-
-def with_partition_stream_time(log: DataFrame) -> DataFrame:
-    """Tag every record of a log stream with its topic partition's stream
-    time (greatest record time so far in offset order, over all records).
-    State is one long per topic partition."""
-    narrow = log.select("key", "value", "topic", "partition", "offset", F.unix_micros("timestamp").alias("t"))
-    return narrow.groupBy("topic", "partition").applyInPandasWithState(
-        _partition_clock, _CLOCK_OUT, _CLOCK_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def start_window_totals(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        grace_seconds: int = TOTALS_GRACE_SECONDS, name: str = "order-window-totals"):
-    """Hourly per-customer totals; a valid order is dropped when its
-    partition's stream time has passed its window's end plus ``grace``.
-
-    Dropping uses each topic partition's own stream time.  The aggregate
-    then emits each window once the query's watermark has passed its end
-    plus ``STATE_HORIZON`` and evicts it, which bounds the state."""
-    tagged = with_partition_stream_time(read_log(spark, source, streaming=True))
-    hour_us = HOUR_SECONDS * 1_000_000
-    window_end = (F.floor(F.col("t") / F.lit(hour_us)) + 1) * F.lit(hour_us)
-    on_time = tagged.where(F.col("stream_t") <= window_end + F.lit(grace_seconds * 1_000_000))
-    log = on_time.select("key", "value", "topic", "partition", "offset", F.timestamp_micros("t").alias("timestamp"))
-    orders = R.decode_orders(log).withWatermark("record_time", STATE_HORIZON)
-    per_record = orders.groupBy(
-        "customer_id", F.window("record_time", f"{HOUR_SECONDS} seconds").alias("w"), "partition", "offset"
-    ).agg(F.first("amount").alias("amount"))
-    agg = (
-        per_record.groupBy("customer_id", "w")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("total_amount"))
-        .select("customer_id", F.col("w.start").alias("window_start"), "orders", "total_amount")
-    )
-    return start_file_sink(agg, name, sink, checkpoint)
-
-
-def order_window_totals_stream(spark: SparkSession, tables_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    apply_conf(spark)
-    run_dir = new_run_dir(spark, "order-window-totals")
-    src, sink, ckpt = f"{run_dir}/orders", f"{run_dir}/totals", f"{run_dir}/checkpoint"
-    log = load_log(spark, tables_dir, ORDER_LOG)
-
-    def run() -> None:
-        run_available(lambda: start_window_totals(spark, src, sink, ckpt))
-
-    replay_in_batches({"orders": (log, src)}, "offset", batches, run, by_time=False)
-    flush_inputs(spark, src, None)
-    run()
-    run()
-    return spark.read.parquet(sink).where(F.col("customer_id") != FLUSH_CUSTOMER)
-
-
-# ---- first delivery per order id, as a per-key stateful processor -------------------
-
-DEDUPE_COLUMNS = ["order_id", "customer_id", "product_id", "amount", "timestamp", "record_time", "partition", "offset", "copies"]
-_DEDUPE_OUT = ("order_id string, customer_id string, product_id string, amount double, ts long, rt long, "
-               "partition int, offset long, copies long")
-_DEDUPE_STATE = ("customer_id string, product_id string, amount double, ts long, rt long, partition int, "
-                 "offset long, seen string")
-
-
-def _first_delivery_step(key, batches, state):
-    """Keep the delivery with the lowest (partition, offset) of one order id
-    and the set of record ids seen; emit the row when it changes."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    seen = set(state.get[7].split(",")) if state.exists and state.get[7] else set()
-    best = tuple(state.get) if state.exists else None
-    for r in rows.sort_values(["partition", "offset"], kind="stable").itertuples(index=False):
-        rid = f"{r.partition}:{r.offset}"
-        if rid in seen:
-            continue
-        seen.add(rid)
-        if best is None or (int(r.partition), int(r.offset)) < (best[5], best[6]):
-            best = (r.customer_id, r.product_id, float(r.amount), int(r.ts), int(r.rt), int(r.partition), int(r.offset), "")
-    state.update(best[:7] + (",".join(sorted(seen)),))
-    yield pd.DataFrame([{
-        "order_id": key[0], "customer_id": best[0], "product_id": best[1], "amount": best[2], "ts": best[3],
-        "rt": best[4], "partition": best[5], "offset": best[6], "copies": len(seen),
-    }])
-
-
-def first_delivery_stream(orders: DataFrame) -> DataFrame:
-    """Per order id, the current first delivery and the number of distinct
-    deliveries, updated as records arrive (update mode)."""
-    from streamfold.operators.tables import process_by_key
-
-    narrow = orders.select(
-        "order_id", "customer_id", "product_id", "amount", F.unix_micros("timestamp").alias("ts"),
-        F.unix_micros("record_time").alias("rt"), "partition", "offset",
-    )
-    return process_by_key(narrow, "order_id", _first_delivery_step, _DEDUPE_OUT, _DEDUPE_STATE, mode="update")
-
-
-def start_dedupe_orders(spark: SparkSession, source: str, changes: str, checkpoint: str, name: str = "dedupe-orders"):
-    orders = R.decode_orders(read_log(spark, source, streaming=True))
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
-
-    return start_batch_sink(first_delivery_stream(orders), name, checkpoint, emit, mode="update")
-
-
-def dedupe_orders_stream(spark: SparkSession, tables_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """First delivery of each order id kept by a per-key stateful processor
-    over the order log read as a stream; the final row per order id."""
-    apply_conf(spark)
-    run_dir = new_run_dir(spark, "dedupe-orders")
-    src, changes, ckpt = f"{run_dir}/orders", f"{run_dir}/changes", f"{run_dir}/checkpoint"
-    log = load_log(spark, tables_dir, ORDER_LOG)
-    replay_in_batches({"orders": (log, src)}, "offset", batches,
-                      lambda: run_available(lambda: start_dedupe_orders(spark, src, changes, ckpt)), by_time=False)
-    ch = spark.read.parquet(changes)
-    cols = [c for c in ch.columns if c not in ("order_id", "batch_id")]
-    last = ch.groupBy("order_id").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r")).select("order_id", "r.*")
-    return last.select(
-        "order_id", "customer_id", "product_id", "amount", F.timestamp_micros("ts").alias("timestamp"),
-        F.timestamp_micros("rt").alias("record_time"), "partition", "offset", "copies",
-    )
-
-
 # ---- routing a stream to several sinks -----------------------------------------------
 
 
@@ -665,9 +167,7 @@ def anchored_windows_stream(updates: DataFrame, size_seconds: float, grace_secon
 
     narrow = updates.select(F.col("customer_id").alias("key"), F.unix_micros("record_time").alias("t"), "offset")
     step = anchored_step(int(round(size_seconds * 1e6)), int(round(grace_seconds * 1e6)))
-    return narrow.groupBy("key").applyInPandasWithState(
-        step, ANCHORED_CHANGES, ANCHORED_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    return process_by_key(narrow, "key", step, ANCHORED_CHANGES, ANCHORED_STATE, "update")
 
 
 def start_anchored_windows(spark: SparkSession, source: str, changes: str, checkpoint: str,

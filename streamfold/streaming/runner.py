@@ -78,18 +78,21 @@ def replay_in_batches(
     batches: int,
     run: Callable[[], None],
     by_time: bool = True,
+    own_cuts: bool = False,
 ) -> None:
     """Write each source log into its folder batch by batch, in ``order_column``
     order, running the query after each batch.
 
     ``sources`` maps a name to (log rows, source folder).  All sources share
-    the same cut points, so batch i of every log covers the same range.
+    the same cut points, so batch i of every log covers the same range; with
+    ``own_cuts`` each log is cut into about equal parts of its own range.
     """
     spark = next(iter(sources.values()))[0].sparkSession
     frames = [df for df, _ in sources.values()]
-    cuts = batch_boundaries(spark, frames, order_column, batches)
-    for i in range(len(cuts) + 1):
-        for df, folder in sources.values():
-            part = df.where(batch_index(F.col(order_column), cuts, by_time) == i)
+    groups = [[f] for f in frames] if own_cuts else [frames] * len(frames)
+    cuts = [batch_boundaries(spark, g, order_column, batches) for g in groups]
+    for i in range(max(map(len, cuts)) + 1):
+        for (df, folder), own in zip(sources.values(), cuts):
+            part = df.where(batch_index(F.col(order_column), own, by_time) == i)
             part.write.mode("append").parquet(folder)
         run()

@@ -4,9 +4,12 @@ stopping and resuming from the checkpoint loses and repeats nothing."""
 import pytest
 
 from streamfold.functions import records as R
-from streamfold.plans.enrichment import table_enrich, window_outer
+from streamfold.plans.enrichment import table_enrich, window_enrich, window_outer
 from streamfold.session import new_run_dir
 from streamfold.streaming import jobs as J
+from streamfold.streaming import order_joins as J2
+from streamfold.streaming import order_tables as T
+from streamfold.streaming.history import History
 from streamfold.streaming.runner import replay_in_batches, run_available
 from tests.logs import customer_json, log, order_json
 
@@ -26,24 +29,56 @@ def logs(spark):
     return log(spark, "orders-topic", recs), upd
 
 
-def _rows(df):
-    return sorted(tuple(r) for r in df.select("key", "orderId", "customerTier", "timestamp").collect())
+def run_join(spark, parts, mode, drop_late=False):
+    """Offer (order log, update log) parts one after the other to a query that stops in between."""
+    folder = new_run_dir(spark, f"test-{mode}")
+    for orders_log, updates_log in parts:
+        orders_log.write.mode("append").parquet(f"{folder}/o")
+        updates_log.write.mode("append").parquet(f"{folder}/c")
+        run_available(lambda: J2.start_order_join(spark, f"{folder}/o", f"{folder}/c", folder, mode, drop_late=drop_late))
+    if mode in ("window_left", "window_outer"):
+        J2.flush_unmatched(spark, folder, mode)
+    return J2.read_joined(spark, folder, mode)
 
 
-@pytest.mark.parametrize("batches", [1, 3])
-def test_tier_lookup_stream_equals_batch(spark, logs, batches):
+@pytest.mark.parametrize("mode", ["table_left", "table_inner", "window_inner", "window_left", "window_outer"])
+def test_joins_do_not_depend_on_the_order_of_arrival(spark, logs, mode):
     orders_log, updates_log = logs
-    run_dir = new_run_dir(spark, "test-tier-lookup")
-    osrc, csrc, sink, ckpt = (f"{run_dir}/{n}" for n in ("o", "c", "sink", "ckpt"))
-    replay_in_batches({"o": (orders_log, osrc), "c": (updates_log, csrc)}, "timestamp", batches,
-                      lambda: run_available(lambda: J.start_tier_lookup(spark, osrc, csrc, sink, ckpt)))
-    streamed = spark.read.parquet(sink)
-    batch = table_enrich(R.decode_orders(orders_log).dropDuplicates(["partition", "offset"]),
-                         R.decode_customers(updates_log), "left")
-    assert _rows(streamed) == _rows(batch)
-    # Running again with no new input changes nothing.
-    run_available(lambda: J.start_tier_lookup(spark, osrc, csrc, sink, ckpt))
-    assert _rows(spark.read.parquet(sink)) == _rows(batch)
+    # All updates arrive after the first orders, and the copy of a record in a later batch than the record.
+    first, none = orders_log.where("offset < 5").distinct(), updates_log.limit(0)
+    streamed = run_join(spark, [(first, none), (orders_log.where("offset >= 2"), updates_log)], mode)
+    orders, updates = R.decode_orders(orders_log.distinct()), R.decode_customers(updates_log)
+    if mode == "window_outer":
+        batch = window_outer(orders, updates)
+    else:
+        kind, how = mode.split("_")
+        batch = (table_enrich if kind == "table" else window_enrich)(orders, updates, how)
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
+
+
+def hours_apart(spark):
+    """Partition 0 of each log reaches hour 40 before partition 1 delivers its first record, of hour 2."""
+    late, early = 2 * 3600, 40 * 3600
+    parts = []
+    for partition, at, name in ((0, early, "CUST001"), (1, late, "CUST002")):
+        o, u = f"ORD00000{partition}", log(spark, "customers-topic", [(name, customer_json(name, "GOLD", at), partition, 0, at)])
+        parts.append((log(spark, "orders-topic", [(o, order_json(o, name, at + 3), partition, 0, at + 3)]), u))
+    return parts
+
+
+def test_a_partition_far_ahead_makes_no_other_record_late(spark):
+    parts = hours_apart(spark)
+    assert [r.orderId for r in run_join(spark, parts, "window_inner", drop_late=True).orderBy("orderId").collect()] == ["ORD000000", "ORD000001"]
+    folder = new_run_dir(spark, "test-hours")
+    for orders_log, _ in parts:
+        orders_log.write.mode("append").parquet(f"{folder}/o")
+        run_available(lambda: T.start_order_table(spark, f"{folder}/o", folder, T.hourly_totals))
+    assert History(spark, folder).before("hourly_totals").count() == 2
+
+
+def test_unknown_mode_is_rejected(spark, tmp_path):
+    with pytest.raises(ValueError):
+        J2.start_order_join(spark, str(tmp_path), str(tmp_path), str(tmp_path), "window_right")
 
 
 def test_tier_table_state_is_readable_after_stop(spark, logs):
@@ -59,26 +94,6 @@ def test_tier_table_state_is_readable_after_stop(spark, logs):
     assert J.query_table(spark, ckpt, "customer_id", ["CUST002", "nobody"]).count() == 1
 
 
-def test_outer_window_stream_flushes_unmatched_rows(spark, logs):
-    orders_log, updates_log = logs
-    run_dir = new_run_dir(spark, "test-outer")
-    osrc, csrc, sink, ckpt = (f"{run_dir}/{n}" for n in ("o", "c", "sink", "ckpt"))
-
-    def run():
-        run_available(lambda: J.start_outer_join(spark, osrc, csrc, sink, ckpt))
-
-    replay_in_batches({"o": (orders_log, osrc), "c": (updates_log, csrc)}, "timestamp", 2, run)
-    J.flush_inputs(spark, osrc, csrc)
-    run()
-    run()
-    out = spark.read.parquet(sink).where(f"key != '{J.FLUSH_CUSTOMER}'")
-    batch = window_outer(R.decode_orders(orders_log).dropDuplicates(["partition", "offset"]), R.decode_customers(updates_log))
-    assert sorted(map(repr, out.collect())) == sorted(map(repr, batch.collect()))
-    kinds = sorted("B" if r.order and r.customer else ("O" if r.order else "C") for r in out.collect())
-    # Pairs: ORD1 x2, ORD3 x2, ORD4, ORD5, ORD7, ORD8; lonely orders ORD2 and ORD6.
-    assert (kinds.count("B"), kinds.count("O"), kinds.count("C")) == (8, 2, 0)
-
-
 @pytest.fixture(scope="module")
 def small(data_root):
     import os
@@ -98,11 +113,11 @@ def test_replayed_streams_equal_batch_jobs(spark, small):
 
     assert _same(J.post_entity_sentiment_stream(spark, small), P.post_entity_sentiment(spark, small))
     totals = O.order_totals_by_customer(spark, small).select("customer_id", "orders", "total_amount")
-    streamed = J.order_totals_by_customer_stream(spark, small)
+    streamed = T.order_totals_by_customer_stream(spark, small)
     got = {r.customer_id: (r.orders, round(r.total_amount, 6)) for r in streamed.collect()}
     assert got == {r.customer_id: (r.orders, round(r.total_amount, 6)) for r in totals.collect()}
-    assert _same(J.ingest_orders_table(spark, small), O.decode_orders(spark, small))
-    assert _same(J.dedupe_orders_stream(spark, small), O.dedupe_orders(spark, small))
+    assert _same(T.ingest_orders_table(spark, small), O.decode_orders(spark, small))
+    assert _same(T.dedupe_orders_stream(spark, small), O.dedupe_orders(spark, small))
     table = C.customer_tier_table(spark, small)
     looked_up = J.query_customer_tier_table(spark, small, keys=[r.customer_id for r in table.limit(3).collect()] + ["nobody"])
     assert looked_up.count() == 3
@@ -113,14 +128,14 @@ def test_hourly_totals_stream_drops_by_partition_stream_time(spark, small):
     from streamfold.plans import orders as O
     from tests.support import assert_same, duck
 
-    assert_same(J.order_window_totals_stream(spark, small), duck(small, O.ORDER_WINDOW_TOTALS_ON_TIME_SQL))
+    assert_same(T.order_window_totals_stream(spark, small), duck(small, O.ORDER_WINDOW_TOTALS_ON_TIME_SQL))
 
 
 def test_inner_window_stream_drops_by_partition_stream_time(spark, small):
     from streamfold.plans import enrichment as E
     from tests.support import assert_same, duck
 
-    assert_same(J.orders_window_join_inner_stream(spark, small), duck(small, E.ORDER_WINDOW_PAIRS_NOT_LATE_SQL))
+    assert_same(J2.orders_window_join_inner_stream(spark, small), duck(small, E.ORDER_WINDOW_PAIRS_NOT_LATE_SQL))
 
 
 def test_routed_post_stream_equals_batch_routing(spark, small):
