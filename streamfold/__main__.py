@@ -1,7 +1,7 @@
 """Run one job over a tables folder and write its result as Parquet.
 
     python -m streamfold plans.enrichment.orders_table_join_left /data/tables /data/out
-    python -m streamfold streaming.jobs.order_enrichment_resume /data/tables /data/out --master local[8]
+    python -m streamfold streaming.order_joins.orders_table_join_left_stream /data/tables /data/out --master local[8]
 
 The job is any function ``(spark, tables_dir) -> DataFrame`` in the package,
 named by its dotted path below ``streamfold``.
