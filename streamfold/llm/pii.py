@@ -29,10 +29,12 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789"))
 ANY_DIGIT_WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
-# At least three spelled digits in a row; single ones are ordinary prose.
-SPELLED = re.compile(rf"(?<![a-z]){ANY_DIGIT_WORD}(?:[ -]{{1,2}}{ANY_DIGIT_WORD}){{2,}}(?![a-z])")
-DIGIT_WORD = re.compile(ANY_DIGIT_WORD)
-GAP_AFTER_DIGIT_WORD = re.compile(rf"({ANY_DIGIT_WORD})[ -]{{1,2}}")
+# At least three spelled digits in a row; single ones are ordinary prose.  A number may begin with "plus" and hold "dot".
+SPELLED = re.compile(
+    rf"(?<![a-z])(?:plus[ -]{{1,2}})?{ANY_DIGIT_WORD}(?:(?:[ -]{{1,2}}| dot ){ANY_DIGIT_WORD}){{2,}}(?![a-z])"
+)
+SPELLED_SIGNS = DIGIT_WORDS | {"plus": "+", "dot": "."}
+SPELLED_SIGN = re.compile("|".join(SPELLED_SIGNS))
 # "name (at) host [dot] org", "name at host dot org": an "at" counts only before a written-out or real dot.
 OPEN, CLOSE = r"[ ]?[(\[{<][ ]?", r"[ ]?[)\]}>][ ]?"
 AT = rf"(?:{OPEN}at{CLOSE}|[ ]at[ ])"
@@ -86,7 +88,7 @@ def ips(text: str) -> list[tuple[int, int]]:
         parts, at = chain[0].split("."), chain.start()
         for i in range(0, len(parts) - 3, 4):
             end = at + sum(map(len, parts[i : i + 4])) + 3
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts[i : i + 4]):
+            if all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in parts[i : i + 4])):
                 found.append((at, end))
             at = end + 1
     return found
@@ -151,12 +153,12 @@ def look_alikes(r: Rewritten) -> None:
 
 
 def spelled_digits(r: Rewritten) -> None:
-    """Figures for three or more spelled digits in a row, closed up."""
+    """Figures for three or more spelled digits in a row, closed up, and signs for "plus" and "dot" among them."""
     edits = []
     for run in SPELLED.finditer(r.text.lower() if r.text.isascii() else lower_ascii(r.text)):
-        words = [*DIGIT_WORD.finditer(run[0])]
+        words = [*SPELLED_SIGN.finditer(run[0])]
         ends = [*(w.start() for w in words[1:]), len(run[0])]
-        edits += [(run.start() + w.start(), run.start() + e, DIGIT_WORDS[w[0]]) for w, e in zip(words, ends)]
+        edits += [(run.start() + w.start(), run.start() + e, SPELLED_SIGNS[w[0]]) for w, e in zip(words, ends)]
     r.apply(edits)
 
 

@@ -38,6 +38,8 @@ def test_plain_spans_follow_their_definition(letters):
         ("jo​hn@exam​ple.com", "jo​hn@exam​ple.com"),
         ("call +1 four one five five five five zero one nine nine ok", "+1 four one five five five five zero one nine nine"),
         ("host 10 dot 0 dot 0 dot 1 is up", "10 dot 0 dot 0 dot 1"),
+        ("host one nine two dot one six eight dot zero dot one is up", "one nine two dot one six eight dot zero dot one"),
+        ("call plus one four one five 5550199 ok", "plus one four one five 5550199"),
     ],
 )
 def test_disguised_identifiers_map_back_to_the_source(text, hidden):
@@ -52,7 +54,7 @@ def test_prose_is_left_alone():
 
 
 def test_long_runs_take_linear_time():
-    for text in ("a" * 200_000 + "@", "1" * 200_000, "1." * 100_000, "+" * 200_000, "@" * 200_000):
+    for text in ("a" * 200_000 + "@", "0" * 9_000 + ".1.1.1", "1" * 200_000, "1." * 100_000, "+" * 200_000, "@" * 200_000):
         all_spans(text)
 
 
