@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from array import array
 
@@ -30,14 +31,18 @@ END_ID = 2
 # Bounds of the search: fillings tried around one document, and steps over all.
 MAX_FILLINGS = 8
 MAX_STEPS = 2_000
-# Documents of one length are ranked in this many groups, so that no length is ranked by one task.
+# Pieces of one length are ranked in at least this many groups, and in one more for every so many
+# pieces, so that no length is ranked by one task and no group grows with the corpus.
 RANK_GROUPS = 64
+GROUP_PIECES = 1_000_000
 
 # How byte-level BPE splits a text before it merges anything.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 MAX_CACHED = 400_000
 MAX_CACHED_CHARS = 40
+# A space inside or at the end of a longer run of white space may belong to one token with its neighbours.
+RUN_OF_SPACE = re.compile(r"\s (?:\s|\Z)")
 
 
 class CachedEncoder:
@@ -45,8 +50,9 @@ class CachedEncoder:
 
     Byte-level BPE always splits a text before a space that follows and precedes
     other characters, so what lies between spaces can be encoded on its own,
-    once for each distinct word.  Texts with two spaces in a row, or with the
-    end-of-text string, which has an id of its own, are encoded whole.
+    once for each distinct word.  Texts with two spaces in a row, with a space
+    amid other white space, or with the end-of-text string, which has an id of
+    its own, are encoded whole.
     """
 
     def __init__(self, ranks_file: str):
@@ -58,7 +64,7 @@ class CachedEncoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        if "  " in text or END_OF_TEXT in text:
+        if "  " in text or END_OF_TEXT in text or RUN_OF_SPACE.search(text):
             return self.whole(text)
         first, *words = text.split(" ")
         known = self.known
@@ -231,17 +237,21 @@ def places(plan: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, int,
     return out
 
 
-def ranked(pieces: DataFrame) -> DataFrame:
+def ranked(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
     """Add ``rank``: a number from 0 for each piece among those of equal length.
 
-    Ranks are counted within hashed groups and then shifted by the sizes of the
-    groups before, a table of at most (lengths x groups) rows.
+    ``counts`` holds the number of pieces of each length.  Ranks are counted
+    within hashed groups and then shifted by the sizes of the groups before, a
+    table of one row for each group.
     """
-    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_GROUPS))
+    groups = [(n, RANK_GROUPS + c // GROUP_PIECES) for n, c in counts.items()]
+    sizes = pieces.sparkSession.createDataFrame(groups, "length long, groups long")
+    group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.col("groups"))
+    pieces = pieces.join(F.broadcast(sizes), "length").withColumn("group", group).drop("groups")
     inner = Window.partitionBy("length", "group").orderBy("doc_id", "piece", "ids_crc32")
-    dealt = pieces.withColumn("group", group).withColumn("within", F.row_number().over(inner) - 1)
+    dealt = pieces.withColumn("within", F.row_number().over(inner) - 1)
     before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    shift = pieces.withColumn("group", group).groupBy("length", "group").count()
+    shift = pieces.groupBy("length", "group").count()
     shift = shift.select("length", "group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("shift"))
     return dealt.join(F.broadcast(shift), ["length", "group"]).withColumn("rank", F.col("within") + F.col("shift")).drop("group", "within", "shift")
 
@@ -266,7 +276,7 @@ def pack(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY) -> DataFram
     table = spark.createDataFrame(runs, "length long, first long, last long, copies long, bin long, at long")
     # A length has few runs, and each rank lies in exactly one of them.
     runs_of = table.groupBy("length").agg(F.array_sort(F.collect_list(F.struct("first", "last", "copies", "bin", "at"))).alias("runs"))
-    found = ranked(pieces).join(F.broadcast(runs_of), "length")
+    found = ranked(pieces, counts).join(F.broadcast(runs_of), "length")
     run = F.filter("runs", lambda r: (r["first"] <= F.col("rank")) & (F.col("rank") < r["last"]))[0]
     found = found.withColumn("run", run).withColumn("k", F.col("rank") - F.col("run.first"))
     return found.select(

@@ -27,6 +27,15 @@ def test_encoder_gives_the_ids_of_the_whole_text():
         assert encoder.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
 
 
+def test_white_space_is_never_split_where_a_vocabulary_may_join_it():
+    encoder = CachedEncoder(RANKS)
+    whole = []
+    encoder.whole = lambda text: whole.append(text) or b""
+    for text in ("a\n \nb", "a\t ", "a  b", "\n \n"):
+        encoder.encode(text)
+        assert whole.pop() == text and not whole
+
+
 def test_every_token_has_one_place(spark):
     docs = documents(spark)
     rows = pack(docs, RANKS).collect()
