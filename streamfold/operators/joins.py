@@ -128,21 +128,11 @@ def asof_join(
     return out
 
 
-def lookup_join(
-    stream: DataFrame,
-    table: DataFrame,
-    on: Column | list[str],
-    how: str = "left",
-    table_rows_bound: int | None = None,
-    max_broadcast_rows: int = 5_000_000,
-) -> DataFrame:
-    """Join each row to a replicated lookup table (stream-to-static works too).
+def lookup_join(stream: DataFrame, table: DataFrame, on: Column | list[str], how: str = "left") -> DataFrame:
+    """Join each row to a lookup table (stream-to-static works too).
 
-    The table is broadcast only when ``table_rows_bound`` (an upper bound on
-    its rows, e.g. the row count of the file it was reduced from) is at most
-    ``max_broadcast_rows``; otherwise the join is left to the planner, which
-    shuffles both sides or broadcasts after measuring at run time.
+    The table is copied to every executor only if the planner finds its size in
+    bytes, estimated or measured at run time, to be below
+    ``spark.sql.autoBroadcastJoinThreshold``; a larger one is shuffled.
     """
-    if table_rows_bound is not None and table_rows_bound <= max_broadcast_rows:
-        table = F.broadcast(table)
     return stream.join(table, on, how)

@@ -116,15 +116,12 @@ def offset_block(offset: Column, block: int) -> Column:
 def bucket_seconds_for(log: DataFrame, time_col: str = "timestamp", target_rows: int = 2_000_000,
                        max_seconds: int = 3600, min_seconds: int = 1) -> int:
     """A time-bucket width that keeps about ``target_rows`` rows of the whole
-    log per bucket, and so at most that many rows of any one key.
+    log in the fullest bucket, and so at most that many rows of any one key.
 
-    Reads the row count and the time range of one column (a small job), so
-    the width shrinks as the data grows instead of letting a hot key's
-    bucket grow with it.
+    Counts the rows of each ``max_seconds`` in one small job and goes by the
+    fullest of them, so neither growth nor a stray timestamp far from the rest
+    leaves a hot key with a large bucket.  Rows without a time do not count.
     """
-    row = log.agg(F.count(F.lit(1)).alias("n"), F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
-    if not row or not row.n or row.lo is None:
-        return max_seconds
-    span = max((row.hi - row.lo).total_seconds(), 1.0)
-    width = int(span * target_rows / row.n)
-    return max(min_seconds, min(max_seconds, width))
+    counts = log.where(F.col(time_col).isNotNull()).groupBy(time_bucket(F.col(time_col), max_seconds)).count()
+    fullest = counts.agg(F.max("count")).first()[0] or 1
+    return max(min_seconds, min(max_seconds, max_seconds * target_rows // fullest))

@@ -25,7 +25,7 @@ from streamfold.operators.scans import bucket_seconds_for
 from streamfold.operators.tables import latest_by_key
 from streamfold.plans import inputs
 from streamfold.session import new_run_dir
-from streamfold.sources.logs import CUSTOMER_LOG, ORDER_LOG, RECORD_ID, distinct_records
+from streamfold.sources.logs import ORDER_LOG, RECORD_ID, distinct_records
 from streamfold.sources.topics import decode_topic, publish
 
 # Join window of the window joins and bucket width of the as-of join.
@@ -198,13 +198,11 @@ def orders_table_join_left(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orders_with_final_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup in a static snapshot of the final tier table (a later update
-    does affect earlier orders here).  The snapshot has one row per customer
-    and is broadcast only below a row bound taken from the update log."""
+    does affect earlier orders here).  The snapshot has one row per customer."""
     orders = inputs.orders(spark, tables_dir)
     updates = inputs.updates(spark, tables_dir)
     snapshot = final_tiers(updates).select(F.col("customer_id").alias("s_customer_id"), F.col("tier").alias("s_tier"))
-    bound = inputs.raw_log(spark, tables_dir, CUSTOMER_LOG).count()
-    joined = lookup_join(orders, snapshot, orders["customer_id"] == snapshot["s_customer_id"], "left", table_rows_bound=bound)
+    joined = lookup_join(orders, snapshot, orders["customer_id"] == snapshot["s_customer_id"], "left")
     return joined.select(
         *customer_order(F.col("order_id"), F.col("customer_id"), F.coalesce(F.col("s_tier"), F.lit(UNKNOWN_TIER)),
                         F.col("product_id"), F.col("amount"), F.col("timestamp"))

@@ -20,7 +20,7 @@ from streamfold.operators.tables import fold_keep_max, latest_by_key
 from streamfold.plans import inputs
 from streamfold.plans.enrichment import asof_tier, bucket_for, final_tiers, first_delivery
 from streamfold.session import new_run_dir, stored
-from streamfold.sources.logs import CUSTOMER_LOG, PRODUCT_CATALOG, load_table
+from streamfold.sources.logs import PRODUCT_CATALOG, load_table
 from streamfold.sources.topics import read_topic, write_topic
 
 ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "amount", "timestamp"]
@@ -210,8 +210,7 @@ def tier_drift_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     updates = inputs.updates(spark, tables_dir)
     t = asof_tier(inputs.orders(spark, tables_dir), updates, bucket_seconds=bucket_for(spark, tables_dir))
     final = final_tiers(updates).select(F.col("customer_id").alias("f_customer_id"), F.col("tier").alias("f_tier"))
-    bound = inputs.raw_log(spark, tables_dir, CUSTOMER_LOG).count()
-    j = lookup_join(t, final, t["customer_id"] == final["f_customer_id"], "left", table_rows_bound=bound)
+    j = lookup_join(t, final, t["customer_id"] == final["f_customer_id"], "left")
     final_tier = F.coalesce(F.col("f_tier"), F.lit(UNKNOWN_TIER))
     return j.select(
         "partition", "offset", "customer_id", "tier_at_order", final_tier.alias("final_tier"),
@@ -263,16 +262,12 @@ def current_catalog(catalog: DataFrame) -> DataFrame:
 
 
 def orders_with_product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each valid order with its product's current catalog row (nulls when unknown).
-
-    The catalog is broadcast when its file's row count, an upper bound of the
-    current versions, is within the broadcast limit."""
+    """Each valid order with its product's current catalog row (nulls when unknown)."""
     o = inputs.orders(spark, tables_dir)
-    raw = load_table(spark, tables_dir, PRODUCT_CATALOG)
-    cat = current_catalog(raw).select(
+    cat = current_catalog(load_table(spark, tables_dir, PRODUCT_CATALOG)).select(
         F.col("product_id").alias("c_product_id"), F.col("name").alias("product_name"), "category", "unit_price"
     )
-    j = lookup_join(o, cat, o["product_id"] == cat["c_product_id"], "left", table_rows_bound=raw.count())
+    j = lookup_join(o, cat, o["product_id"] == cat["c_product_id"], "left")
     return j.select("partition", "offset", "order_id", "product_id", "amount", "product_name", "category", "unit_price")
 
 

@@ -43,6 +43,9 @@ def test_bucket_width_shrinks_with_volume(spark):
     rows = [(base + dt.timedelta(seconds=i * 36),) for i in range(1001)]  # 10 hours
     df = spark.createDataFrame(rows, "timestamp timestamp")
     assert bucket_seconds_for(df, target_rows=1000) == 3600
-    assert bucket_seconds_for(df, target_rows=100) == 3596
-    assert bucket_seconds_for(df, target_rows=10) == 359
-    assert bucket_seconds_for(df, target_rows=1) == 35
+    assert bucket_seconds_for(df, target_rows=100) == 3600
+    assert bucket_seconds_for(df, target_rows=10) == 360
+    assert bucket_seconds_for(df, target_rows=1) == 36
+    stray = df.union(spark.createDataFrame([(dt.datetime(1971, 1, 1),), (None,)], "timestamp timestamp"))
+    assert bucket_seconds_for(stray, target_rows=10) == 360
+    assert bucket_seconds_for(df.limit(0)) == 3600
