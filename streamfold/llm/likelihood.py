@@ -4,11 +4,14 @@ A small network sees the two words before and the two words after a position
 and predicts the word that is masked there.  The sum of the log-probabilities
 of all words of a document is its pseudo-likelihood.
 
-A word's probability has two factors: that of its class given the neighbours,
-from the network, and that of the word within its class, from corpus counts.
-Classes hold words of like frequency and about the same share of the corpus.
-Words are told apart by one of ``SLOTS`` hashes, so counts, classes and model
-have a fixed size, however large the vocabulary.
+A word is predicted along a path of two steps, a class and a leaf within it,
+learned from the words that it stands next to.  The most frequent words of a
+class have a leaf each; rarer ones share a leaf with words of like contexts and
+are told apart there by their exact share of the leaf's occurrences.
+
+Every word has a row in a table of counts and contexts, and the number of paths
+grows with that table.  Texts are cut into blocks with a dictionary each, so
+that only a block's different words, not all its words, are joined to the table.
 """
 
 from __future__ import annotations
@@ -19,153 +22,348 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, FloatType, IntegerType, LongType, StringType, StructField, StructType
 
-from streamfold.llm.frames import annotate, steps, unpack
+from streamfold.llm.frames import steps, stored, unpack
 
-SLOTS = 1 << 16
-CLASSES = 64
+BLOCK_BYTES = 12_000_000
 HIDDEN = 32
 AROUND = (-2, -1, 1, 2)
 BATCH = 4_096
 RATE = 1.0
 # Each document trains in one of the rounds; the tasks' models are averaged after each.
 ROUNDS = 2
+# Signs by which a neighbour is noted, on each side; a word's sums of them describe its contexts.
+SIGNS = 8
+# Weights that are averaged together.
+PIECE = 4_096
 
+BLOCKS = StructType([StructField("block", LongType()), StructField("words", ArrayType(StringType())), StructField("rows", BinaryType())])
+CONTEXTS = [f"c{i}" for i in range(2 * SIGNS)]
 
-def slots_of(text: str | None) -> np.ndarray:
-    """The words of a text in lower case, each as the number of its hash slot."""
-    words = (text or "").lower().encode().split()
-    return np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % SLOTS
+
+def to_bytes(columns: list[pa.Array]) -> bytes:
+    """Columns of one length, whatever their types, as compressed bytes."""
+    batch = pa.RecordBatch.from_arrays(columns, names=[str(i) for i in range(len(columns))])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def from_bytes(data: bytes) -> list[pa.Array]:
+    with pa.ipc.open_stream(data) as stream:
+        return stream.read_next_batch().columns
+
+
+def numbered_words(texts: list) -> tuple[pa.Array, pa.Array]:
+    """The different words of some texts in lower case, and each text as a list of their numbers."""
+    lists = pc.ascii_split_whitespace(pa.array([(t or "").lower() for t in texts], pa.large_string()))
+    coded = lists.flatten().dictionary_encode()
+    ids, words = coded.indices.to_numpy(), coded.dictionary
+    # Space at the ends of a text leaves empty strings.
+    real = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
+    kept = real[ids] if len(ids) else np.zeros(0, bool)
+    ends = np.r_[0, np.cumsum(kept)][np.cumsum(np.r_[0, pc.list_value_length(lists).to_numpy()])]
+    ids = (np.cumsum(real) - 1)[ids[kept]].astype(np.int32)
+    return words.filter(pa.array(real)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
+
+
+def text_blocks(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """Documents in blocks: (block, its different words, rows with the columns ``keep`` and the numbers of the words)."""
+    used = docs.select(*dict.fromkeys([*keep, "text"]))
+    at, kept = used.columns.index("text"), [used.columns.index(c) for c in keep]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for part in steps(batch, at, BLOCK_BYTES):
+                words, ids = numbered_words(part.column(at).to_pylist())
+                rows = to_bytes([*(part.column(i) for i in kept), ids])
+                columns = [pa.array([number]), pa.array([words.to_pylist()], pa.list_(pa.string())), pa.array([rows], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=BLOCKS.names)
+                number += 1
+
+    return stored(used.mapInArrow(cut, BLOCKS), "text-blocks")
+
+
+def line_of(docs: pa.ListArray, edge: int) -> np.ndarray:
+    """The numbers of all texts in one line, with ``edge`` before, between and after them."""
+    lengths, width = pc.list_value_length(docs).to_numpy(), max(AROUND)
+    flat = docs.flatten().to_numpy()
+    line = np.full(len(flat) + width * (len(docs) + 1), edge, np.int64)
+    line[np.arange(len(flat)) + width * (1 + np.repeat(np.arange(len(docs)), lengths))] = flat
+    return line
+
+
+def windows(docs: pa.ListArray, edge: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers around each word, and each word's own; ``edge`` stands beyond a text's ends."""
+    line = line_of(docs, edge)
+    at = np.flatnonzero(line != edge)
+    return np.stack([line[at + o] for o in AROUND]), line[at]
+
+
+def sums_by(key: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys and the sum of the rows of each."""
+    order = np.argsort(key, kind="stable")
+    first = np.flatnonzero(np.diff(key[order], prepend=-1))
+    return key[order[first]], np.add.reduceat(values[order], first, axis=0)
+
+
+def word_contexts(blocks: DataFrame) -> DataFrame:
+    """Each word of the corpus with its exact count and the summed signs of its neighbours."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, rows in zip(batch.column(0), batch.column(1)):
+                words = words.values
+                if not len(words):
+                    continue
+                hashes = np.array([zlib.crc32(w.encode()) for w in words.to_pylist()], np.uint32)
+                bits = np.unpackbits(((hashes * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)[:, None], axis=1)
+                signs = np.r_[bits.astype(np.int32) * 2 - 1, np.zeros((1, SIGNS), np.int32)]
+                around, own = windows(from_bytes(rows.as_py())[-1], len(words))
+                before, after = (sums_by(own, signs[around[AROUND.index(o)]])[1] for o in (-1, 1))
+                columns = [words, pa.array(np.bincount(own, minlength=len(words))), *(pa.array(c.astype(np.int64)) for c in np.c_[before, after].T)]
+                yield pa.RecordBatch.from_arrays(columns, names=["word", "n", *CONTEXTS])
+
+    schema = StructType([StructField("word", StringType()), *(StructField(c, LongType()) for c in ("n", *CONTEXTS))])
+    rows = blocks.select("words", "rows").mapInArrow(count, schema)
+    return stored(rows.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("n", *CONTEXTS))), "word-contexts")
+
+
+def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argmin((centres**2).sum(axis=1) - 2 * points @ centres.T, axis=1)
+
+
+def centres_of(points: np.ndarray, n: int) -> np.ndarray:
+    """``n`` centres by k-means."""
+    centres = points[np.random.default_rng(7).permutation(len(points))[np.arange(n) % len(points)]]
+    for _ in range(10):
+        which, sums = sums_by(nearest(points, centres), np.c_[points, np.ones(len(points))])
+        centres[which] = sums[:, :-1] / sums[:, -1:]
+    return centres
 
 
 @dataclass
-class Classes:
-    """The class of each slot and the log-probability of the slot within its class."""
+class Paths:
+    """How words find their leaf; leaf // width is the class."""
 
-    of: np.ndarray
-    within: np.ndarray
+    width: int
+    mean: np.ndarray
+    classes: np.ndarray
+    shared: np.ndarray
+    own: dict[str, int]
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray) -> Classes:
-        order = np.argsort(-counts, kind="stable")
-        mass = np.cumsum(counts[order]) - counts[order] / 2
-        of = np.empty(SLOTS, np.int64)
-        of[order] = np.minimum(mass * CLASSES / max(counts.sum(), 1), CLASSES - 1).astype(np.int64)
-        total = np.bincount(of, counts, CLASSES)
-        return cls(of, np.log(np.maximum(counts, 1) / np.maximum(total, 1)[of]))
+    def learn(cls, contexts: DataFrame) -> Paths:
+        """Learn classes from the most frequent words; how many there are follows the size of the vocabulary."""
+        size, total, *sums = contexts.agg(F.count("*"), F.sum("n"), *(F.sum(c) for c in CONTEXTS)).first()
+        width = max(2, int(np.ceil(max(min(size**0.5, 32), size**0.25))))
+        mean = np.array([s or 0 for s in sums], float) / (total or 1)
+        few = contexts.orderBy(F.desc("n"), "word").limit(4 * width * width).toArrow()
+        shared = np.zeros((width, max(1, width // 4), len(CONTEXTS)))
+        paths = cls(width, mean, np.zeros((width, len(CONTEXTS))), shared, {})
+        if few.num_rows:
+            points, words = paths.points(few), few.column("word").to_pylist()
+            paths.classes = centres_of(points, width)
+            which = nearest(points, paths.classes)
+            single = width - shared.shape[1]
+            for c in range(width):
+                members = np.flatnonzero(which == c)
+                paths.own |= {words[w]: c * width + i for i, w in enumerate(members[:single])}
+                if len(members) > single:
+                    shared[c] = centres_of(points[members[single:]], shared.shape[1])
+        return paths
+
+    def points(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """Mean contexts, drawn towards those of all words where a word is rare."""
+        n = rows.column("n").to_numpy()[:, None]
+        return (np.stack([rows.column(c).to_numpy() for c in CONTEXTS], axis=1) - n * self.mean) / (n + 8)
+
+    def leaves(self, rows: pa.RecordBatch) -> np.ndarray:
+        points = self.points(rows)
+        which = nearest(points, self.classes)
+        leaf = np.empty(len(which), np.int32)
+        for c in np.unique(which):
+            members = np.flatnonzero(which == c)
+            leaf[members] = (c + 1) * self.width - self.shared.shape[1] + nearest(points[members], self.shared[c])
+        own = [self.own.get(w, -1) for w in rows.column("word").to_pylist()]
+        return np.where(np.array(own) >= 0, own, leaf).astype(np.int32)
+
+
+@dataclass
+class Vocabulary:
+    """A table (word, leaf, n) of all words; the number of occurrences of each leaf; leaves to a class."""
+
+    words: DataFrame
+    totals: np.ndarray
+    width: int
+
+
+def vocabulary(blocks: DataFrame) -> Vocabulary:
+    contexts = word_contexts(blocks)
+    paths = Paths.learn(contexts)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(paths.leaves(batch)), batch.column("n")], names=["word", "leaf", "n"])
+
+    schema = StructType([StructField("word", StringType()), StructField("leaf", IntegerType()), StructField("n", LongType())])
+    words = stored(contexts.mapInArrow(place, schema), "word-paths")
+    rows = words.groupBy("leaf").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(paths.width**2, np.int64)
+    totals[rows.column("leaf").to_numpy()] = rows.column("n").to_numpy()
+    return Vocabulary(words, totals, paths.width)
+
+
+def with_paths(blocks: DataFrame, known: Vocabulary) -> DataFrame:
+    """The blocks' rows with leaves for words, and the summed log-shares of each text's words within their leaves.
+
+    A word that the vocabulary lacks counts as one occurrence in its rarest leaf.
+    """
+    totals = known.totals
+    rarest = int(np.argmin(np.where(totals > 0, totals, np.iinfo(np.int64).max)))
+
+    def put(block: pa.Table, words: pa.Table) -> pa.Table:
+        size = len(words)
+        leaf, share = np.full(size, rarest, np.int32), np.zeros(size)
+        at = words.column("at").to_numpy()
+        leaf[at] = words.column("leaf").fill_null(rarest).to_numpy()
+        share[at] = np.log(words.column("n").fill_null(1).to_numpy() / np.maximum(totals[leaf[at]], 1))
+        *kept, ids = from_bytes(block.column("rows")[0].as_py())
+        flat = ids.flatten().to_numpy()
+        sums = np.r_[0.0, np.cumsum(share[flat])][ids.offsets.to_numpy()]
+        rows = to_bytes([*kept, pa.ListArray.from_arrays(ids.offsets, pa.array(leaf[flat])), pa.array(np.diff(sums))])
+        return pa.table({"rows": pa.array([rows], pa.binary())})
+
+    words = blocks.select(F.col("block").alias("of"), F.posexplode("words").alias("at", "word"))
+    words = words.join(known.words, "word", "left").select("of", "at", "leaf", "n")
+    both = blocks.select("block", "rows").groupBy("block").cogroup(words.groupBy("of"))
+    return stored(both.applyInArrow(put, StructType([StructField("rows", BinaryType())])), "text-paths")
 
 
 class WindowNetwork:
-    """Predicts a class from the classes around it: one table of inputs for each place, a hidden layer, a softmax."""
+    """Predicts a leaf from the leaves around it: one table of inputs for each place, a hidden layer, a softmax over
+    the classes and one over the leaves of the class."""
 
-    def __init__(self, weights: np.ndarray | None = None):
-        sizes = (len(AROUND) * (CLASSES + 1) * HIDDEN, HIDDEN, HIDDEN * CLASSES, CLASSES)
+    def __init__(self, width: int, weights: np.ndarray | None = None):
+        self.edge = width * width
+        shapes = [(len(AROUND), self.edge + 1, HIDDEN), (HIDDEN,), (width + 1, HIDDEN, width), (width + 1, width)]
+        sizes = [int(np.prod(s)) for s in shapes]
         if weights is None:
             weights = np.random.default_rng(7).normal(0, 0.1, sum(sizes))
-        self.weights = np.array(weights, np.float32)
-        inputs, bias, out, self.prior = np.split(self.weights, np.cumsum(sizes)[:-1])
-        # Views, so that a step changes ``weights`` in place.
-        self.inputs, self.bias, self.out = inputs.reshape(len(AROUND), CLASSES + 1, HIDDEN), bias, out.reshape(HIDDEN, CLASSES)
+        self.width, self.weights = width, np.array(weights, np.float32)
+        # Views, so that a step changes ``weights`` in place.  The last of ``out`` and ``prior`` tells classes apart.
+        parts = np.split(self.weights, np.cumsum(sizes)[:-1])
+        self.inputs, self.bias, self.out, self.prior = (p.reshape(s) for p, s in zip(parts, shapes))
 
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden layer and the log-probability of each class, per position."""
+    def hidden(self, around: np.ndarray) -> np.ndarray:
         hidden = self.bias + self.inputs[0][around[0]]
-        for table, classes in zip(self.inputs[1:], around[1:]):
-            hidden += table[classes]
-        np.tanh(hidden, out=hidden)
-        scores = hidden @ self.out
-        scores += self.prior
+        for table, leaves in zip(self.inputs[1:], around[1:]):
+            hidden += table[leaves]
+        return np.tanh(hidden, out=hidden)
+
+    def choices(self, target: np.ndarray) -> Iterator[tuple[int, np.ndarray | slice, np.ndarray]]:
+        """(softmax, positions that it decides, the right choice at each)."""
+        of, leaf = np.divmod(target, self.width)
+        yield self.width, slice(None), of
+        order = np.argsort(of, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(of[order])) + 1):
+            yield int(of[rows[0]]), rows, leaf[rows]
+
+    def scores(self, which: int, hidden: np.ndarray) -> np.ndarray:
+        """The log-probability of each choice of one softmax."""
+        scores = hidden @ self.out[which]
+        scores += self.prior[which]
         scores -= scores.max(axis=1, keepdims=True)
         scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return hidden, scores
+        return scores
+
+    def log_probability(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """That of each target leaf."""
+        logs, hidden = np.zeros(len(target)), self.hidden(around)
+        for which, rows, right in self.choices(target) if len(target) else ():
+            logs[rows] += self.scores(which, hidden[rows])[np.arange(len(right)), right]
+        return logs
 
     def step(self, around: np.ndarray, target: np.ndarray, rate: float) -> None:
         """One step of gradient descent on the mean log-loss."""
-        n = len(target)
-        hidden, scores = self.forward(around)
-        error = np.exp(scores, out=scores)
-        error[np.arange(n), target] -= 1
-        error *= rate / n
-        back = error @ self.out.T
+        hidden = self.hidden(around)
+        back = np.zeros_like(hidden)
+        for which, rows, right in self.choices(target):
+            seen = hidden[rows]
+            error = self.scores(which, seen)
+            np.exp(error, out=error)
+            error[np.arange(len(right)), right] -= 1
+            error *= rate / len(target)
+            back[rows] += error @ self.out[which].T
+            self.out[which] -= seen.T @ error
+            self.prior[which] -= error.sum(axis=0)
         back *= 1 - hidden * hidden
-        self.out -= hidden.T @ error
-        self.prior -= error.sum(axis=0)
         self.bias -= back.sum(axis=0)
-        for table, classes in zip(self.inputs, around):
-            seen = np.zeros((CLASSES + 1, n), np.float32)
-            seen[classes, np.arange(n)] = 1
-            table -= seen @ back
-
-
-def windows(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The classes around each word, and each word's own; class ``CLASSES`` stands beyond a text's ends."""
-    edge = np.full(max(AROUND), CLASSES, np.int64)
-    line = np.concatenate([edge, *(x for d in docs for x in (d, edge))])
-    at = np.flatnonzero(line < CLASSES)
-    return np.stack([line[at + o] for o in AROUND]), line[at]
+        for table, leaves in zip(self.inputs, around):
+            which, sums = sums_by(leaves, back)
+            table[which] -= sums
 
 
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """How often each slot occurs in the corpus; tasks count first, so at most one row per slot and task is sent."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SLOTS, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                counts += np.bincount(slots_of(text.as_py()), minlength=SLOTS) if text.is_valid else 0
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["slot", "n"])
-
-    schema = StructType([StructField("slot", IntegerType()), StructField("n", LongType())])
-    rows = docs.select("text").mapInArrow(count, schema).groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(SLOTS, np.int64)
-    counts[rows.column("slot").to_numpy()] = rows.column("n").to_numpy()
-    return counts
+def train(coded: DataFrame, width: int, rounds: int = ROUNDS) -> np.ndarray:
+    """Train on every document: each task trains a copy of the model on its share, and the copies are averaged."""
+    weights = WindowNetwork(width).weights
+    schema = StructType([StructField("at", IntegerType()), StructField("n", LongType()), StructField("weights", ArrayType(FloatType()))])
 
+    def mean(pieces: pa.Table) -> pa.Table:
+        n = pieces.column("n").to_numpy()
+        values = np.average([w.values.to_numpy() for w in pieces.column("weights")], axis=0, weights=n)
+        return pa.table([pieces.column("at")[:1], pa.array([n.sum()]), pa.array([values.astype(np.float32)], pa.list_(pa.float32()))], names=schema.names)
 
-def train(docs: DataFrame, classes: Classes, rounds: int = ROUNDS) -> np.ndarray:
-    """Train on every document: each task trains a copy of the model on its share, and the copies are averaged."""
-    weights = WindowNetwork().weights
-    schema = StructType([StructField("at", IntegerType()), StructField("sum", DoubleType()), StructField("n", DoubleType())])
     for number in range(rounds):
-        part = docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number).select("text")
 
-        def fit(batches: Iterator[pa.RecordBatch], start: np.ndarray = weights, rate: float = RATE / (number + 1)) -> Iterator[pa.RecordBatch]:
-            model, seen = WindowNetwork(start), 0
+        def fit(batches: Iterator[pa.RecordBatch], start: np.ndarray = weights, number: int = number) -> Iterator[pa.RecordBatch]:
+            model, seen = WindowNetwork(width, start), 0
             for batch in batches:
-                for few in steps(batch, 0, 1_000_000):
-                    around, target = windows([classes.of[slots_of(t)] for t in few.column(0).to_pylist()])
+                for rows in batch.column(0):
+                    docs = from_bytes(rows.as_py())[-2]
+                    around, target = windows(docs.take(pa.array(np.arange(number, len(docs), rounds))), model.edge)
                     for at in range(0, len(target), BATCH):
-                        model.step(around[:, at : at + BATCH], target[at : at + BATCH], rate)
+                        model.step(around[:, at : at + BATCH], target[at : at + BATCH], RATE / (number + 1))
                     seen += len(target)
             if seen:
-                columns = [np.arange(len(start), dtype=np.int32), model.weights.astype(np.float64) * seen, np.full(len(start), float(seen))]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=schema.names)
+                pieces = [model.weights[a : a + PIECE] for a in range(0, len(start), PIECE)]
+                columns = [pa.array(range(len(pieces)), pa.int32()), pa.array([seen] * len(pieces)), pa.array(pieces, pa.list_(pa.float32()))]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-        mean = part.mapInArrow(fit, schema).groupBy("at").agg((F.sum("sum") / F.sum("n")).alias("mean")).toArrow()
-        if mean.num_rows:
-            weights = np.empty_like(weights)
-            weights[mean.column("at").to_numpy()] = mean.column("mean").to_numpy()
+        found = coded.mapInArrow(fit, schema).groupBy("at").applyInArrow(mean, schema).toArrow().sort_by("at")
+        if found.num_rows:
+            weights = np.concatenate([w.values.to_numpy() for w in found.column("weights")])
     return weights
 
 
 FIELDS = StructType([StructField("n_words", LongType()), StructField("log_likelihood", DoubleType()), StructField("per_word", DoubleType())])
 
 
-def score_texts(texts: list, classes: Classes, model: WindowNetwork) -> list[tuple]:
-    docs = [slots_of(t) for t in texts]
-    around, target = windows([classes.of[d] for d in docs])
-    logs = np.empty(len(target))
-    for at in range(0, len(target), BATCH):
-        own = target[at : at + BATCH]
-        logs[at : at + BATCH] = model.forward(around[:, at : at + BATCH])[1][np.arange(len(own)), own]
-    logs += classes.within[np.concatenate(docs)] if docs else 0
-    ends = np.cumsum([len(d) for d in docs])
-    sums = np.r_[0.0, np.cumsum(logs)]
-    return [(len(d), (s := float(sums[e] - sums[e - len(d)])), s / len(d) if len(d) else None) for d, e in zip(docs, ends)]
+def scored(coded: DataFrame, kept: StructType, width: int, weights: np.ndarray, into: str) -> DataFrame:
+    """The rows of the blocks, with the columns ``kept`` and the scores as a struct ``into``."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = WindowNetwork(width, weights)
+        for batch in batches:
+            for rows in batch.column(0):
+                *columns, docs, shares = from_bytes(rows.as_py())
+                around, target = windows(docs, model.edge)
+                logs = [model.log_probability(around[:, at : at + BATCH], target[at : at + BATCH]) for at in range(0, len(target), BATCH)]
+                n = pc.list_value_length(docs).to_numpy().astype(np.int64)
+                sums = np.diff(np.r_[0.0, np.cumsum(np.concatenate([[], *logs]))][np.r_[0, np.cumsum(n)]]) + shares.to_numpy()
+                sums[n == 0] = 0
+                found = [pa.array(n), pa.array(sums), pa.array(sums / np.maximum(n, 1), mask=n == 0)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.StructArray.from_arrays(found, FIELDS.names)], names=[*kept.names, into])
+
+    return coded.mapInArrow(score, StructType([*kept, StructField(into, FIELDS)]))
 
 
 def with_likelihood(docs: DataFrame, into: str, keep: list[str] | None = None) -> DataFrame:
@@ -177,9 +375,11 @@ def with_likelihood(docs: DataFrame, into: str, keep: list[str] | None = None) -
     they occur and score alike, up to rounding; other columns are untouched; an empty table
     gives an empty table.
     """
-    classes = Classes.from_counts(word_counts(docs))
-    weights = train(docs, classes)
-    return annotate(docs, lambda texts: score_texts(texts, classes, WindowNetwork(weights)), FIELDS, into, keep=keep)
+    keep = docs.columns if keep is None else keep
+    blocks = text_blocks(docs, keep)
+    known = vocabulary(blocks)
+    coded = with_paths(blocks, known)
+    return scored(coded, docs.select(*keep).schema, known.width, train(coded, known.width), into)
 
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 import random
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from streamfold.llm.likelihood import Classes, WindowNetwork, score_texts, train, windows, with_likelihood, word_counts
+from streamfold.llm.likelihood import WindowNetwork, scored, text_blocks, train, vocabulary, windows, with_likelihood, with_paths
 
 from .rows import TEXTS, documents, empty
 
@@ -14,22 +16,43 @@ def sentences(rng, n):
     return [" ".join(rng.choice(kinds[i % 4]) for i in range(rng.randint(20, 60))) for _ in range(n)]
 
 
+def scores(spark, corpus, texts):
+    """Log-likelihoods of texts under a model of another corpus."""
+    known = vocabulary(blocks := text_blocks(documents(spark, list(enumerate(corpus))), []))
+    weights = train(with_paths(blocks, known), known.width)
+    docs = documents(spark, list(enumerate(texts))).select("doc_id", "text")
+    rows = scored(with_paths(text_blocks(docs, ["doc_id"]), known), docs.select("doc_id").schema, known.width, weights, "score")
+    return [r.score.log_likelihood for r in sorted(rows.collect())]
+
+
 def test_held_out_text_beats_the_same_words_in_disorder(spark):
     rng = random.Random(8)
     held_out = sentences(rng, 40)
     mixed = [" ".join(rng.sample(t.split(), len(t.split()))) for t in held_out]
-    corpus = documents(spark, list(enumerate(sentences(rng, 1_500))))
-    classes = Classes.from_counts(word_counts(corpus))
-    model = WindowNetwork(train(corpus, classes))
-    good, bad = score_texts(held_out, classes, model), score_texts(mixed, classes, model)
-    assert np.mean([a[1] > b[1] for a, b in zip(good, bad)]) > 0.9
+    found = scores(spark, sentences(rng, 1_500), held_out + mixed)
+    assert np.mean([a > b for a, b in zip(found[:40], found[40:])]) > 0.9
+
+
+def test_words_of_like_frequency_are_told_apart_by_their_neighbours(spark):
+    rng = random.Random(3)
+    # Made-up words of two kinds that take turns, all about equally frequent.
+    turns = lambda order: " ".join(f"{order[i % len(order)]}{rng.randrange(150)}" for i in range(60))
+    found = scores(spark, [turns("ab") for _ in range(3_000)], [turns("ab") for _ in range(40)] + [turns("aabb") for _ in range(40)])
+    assert np.mean([a > b for a, b in zip(found[:40], found[40:])]) > 0.9
+
+
+def test_rare_words_do_not_share_the_count_of_a_common_one(spark):
+    # A made-up word whose short hash is that of "river".
+    twin = next(w for i in range(10**7) if (zlib.crc32((w := f"x{i}").encode()) - zlib.crc32(b"river")) % (1 << 16) == 0)
+    counts = {r.word: r.n for r in vocabulary(text_blocks(documents(spark, [(1, "river " * 500 + twin)]), [])).words.collect()}
+    assert counts == {"river": 500, twin: 1}
 
 
 def test_gradient_follows_the_loss():
     rng = np.random.default_rng(1)
-    around, target = windows([rng.integers(0, 8, 200)])
-    model = WindowNetwork()
-    loss = lambda: -model.forward(around)[1][np.arange(len(target)), target].mean()
+    model = WindowNetwork(3)
+    around, target = windows(pa.array([rng.integers(0, 8, 200)], pa.list_(pa.int32())), model.edge)
+    loss = lambda: -model.log_probability(around, target).mean()
     before = loss()
     for _ in range(20):
         model.step(around, target, 0.5)
