@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +39,11 @@ SPELLED_SIGN = re.compile("|".join(SPELLED_SIGNS))
 OPEN, CLOSE = r"[ ]?[(\[{<][ ]?", r"[ ]?[)\]}>][ ]?"
 AT = rf"(?:{OPEN}at{CLOSE}|[ ]at[ ])"
 DOT = rf"(?:{OPEN}(?:dot|\.){CLOSE}|[ ]dot[ ])"
-ADDRESS = re.compile(
-    rf"(?<![a-z0-9._%+-])[a-z0-9_%+-]++(?:(?:\.|{DOT})[a-z0-9_%+-]++){{0,4}}?(?:{AT}|@)"
-    rf"[a-z0-9-]++(?:(?:\.|{DOT})[a-z0-9-]++)+"
-)
+DOT_BACKWARDS = r"(?:[ ]?[)\]}>][ ]?(?:tod|\.)[ ]?[(\[{<][ ]?|[ ]tod[ ])"
+ANY_AT = re.compile(rf"{AT}|@")
+WRITTEN_LOCAL_BACKWARDS = re.compile(rf"[a-z0-9_%+-]++(?:(?:\.|{DOT_BACKWARDS})[a-z0-9_%+-]++)*+")
+WRITTEN_DOMAIN = re.compile(rf"[a-z0-9-]++(?:(?:\.|{DOT})[a-z0-9-]++)++")
+BRACKETED = re.compile(rf"{OPEN}(?:at|dot|\.){CLOSE}")
 DOTTED_NUMBER = re.compile(rf"(?<![0-9.])[0-9]{{1,3}}(?:(?:\.|{DOT})[0-9]{{1,3}}){{3}}(?![0-9.])")
 JOINT = re.compile(rf"({DOT})|({AT})")
 # Bare words also occur in prose ("look at the dot on"), so there the address must end like a real one.
@@ -162,15 +163,30 @@ def spelled_digits(r: Rewritten) -> None:
     r.apply(edits)
 
 
+def written_addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses in lower case with written-out or real signs, found from each "at" outwards like plain ones."""
+    backwards, free = text[::-1], 0
+    for at in ANY_AT.finditer(text):
+        if at.start() < free:
+            continue
+        local = WRITTEN_LOCAL_BACKWARDS.match(backwards, len(text) - at.start(), len(text) - free)
+        domain = local and WRITTEN_DOMAIN.match(text, at.end())
+        if not domain:
+            continue
+        start, end = at.start() - len(local[0]), domain.end()
+        if " " in BRACKETED.sub("", text[start:end]) and domain[0].split()[-1] not in USUAL_ENDS:
+            continue
+        yield start, end
+        free = end
+
+
 def at_and_dot(r: Rewritten) -> None:
     """Real signs for the written-out ones inside something shaped like an address."""
-    for shape in (ADDRESS, DOTTED_NUMBER):
-        edits = []
-        for found in shape.finditer(lower_ascii(r.text)):
-            if shape is ADDRESS and " " in re.sub(rf"{OPEN}(?:at|dot|\.){CLOSE}", "", found[0]) and found[0].split()[-1] not in USUAL_ENDS:
-                continue
-            for joint in JOINT.finditer(found[0]):
-                edits.append((found.start() + joint.start(), found.start() + joint.end(), "." if joint[1] else "@"))
+    for shape in (written_addresses, lambda text: (m.span() for m in DOTTED_NUMBER.finditer(text))):
+        edits, text = [], lower_ascii(r.text)
+        for start, end in shape(text):
+            for joint in JOINT.finditer(text, start, end):
+                edits.append((*joint.span(), "." if joint[1] else "@"))
         r.apply(edits)
 
 

@@ -40,6 +40,7 @@ def test_plain_spans_follow_their_definition(letters):
         ("host 10 dot 0 dot 0 dot 1 is up", "10 dot 0 dot 0 dot 1"),
         ("host one nine two dot one six eight dot zero dot one is up", "one nine two dot one six eight dot zero dot one"),
         ("call plus one four one five 5550199 ok", "plus one four one five 5550199"),
+        ("ask maria.del.carmen.de.la.cruz (at) example.com today", "maria.del.carmen.de.la.cruz (at) example.com"),
     ],
 )
 def test_disguised_identifiers_map_back_to_the_source(text, hidden):
