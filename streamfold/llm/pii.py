@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
+from streamfold.llm.domains import TOP_LEVEL_DOMAINS
 from streamfold.llm.frames import annotate, free_name, unpack
 
 KINDS = ("email", "ip", "card", "phone")
@@ -35,7 +36,7 @@ SPELLED = re.compile(
 )
 SPELLED_SIGNS = DIGIT_WORDS | {"plus": "+", "dot": "."}
 SPELLED_SIGN = re.compile("|".join(SPELLED_SIGNS))
-# "name (at) host [dot] org", "name at host dot org": an "at" counts only before a written-out or real dot.
+# "name (at) host [dot] org", "name at host dot org", "name at host.org": an "at" counts only before a dot of any form.
 OPEN, CLOSE = r"[ ]?[(\[{<][ ]?", r"[ ]?[)\]}>][ ]?"
 AT = rf"(?:{OPEN}at{CLOSE}|[ ]at[ ])"
 DOT = rf"(?:{OPEN}(?:dot|\.){CLOSE}|[ ]dot[ ])"
@@ -46,9 +47,22 @@ WRITTEN_DOMAIN = re.compile(rf"[a-z0-9-]++(?:(?:\.|{DOT})[a-z0-9-]++)++")
 BRACKETED = re.compile(rf"{OPEN}(?:at|dot|\.){CLOSE}")
 DOTTED_NUMBER = re.compile(rf"(?<![0-9.])[0-9]{{1,3}}(?:(?:\.|{DOT})[0-9]{{1,3}}){{3}}(?![0-9.])")
 JOINT = re.compile(rf"({DOT})|({AT})")
-# Bare words also occur in prose ("look at the dot on"), so there the address must end like a real one.
-USUAL_ENDS = set("com org net edu gov info biz io co uk de fr es it nl ch eu us ca au jp in br".split())
-DISGUISED_JOINT = re.compile(r"[(\[{<] ?(?:at|dot|\.) ?[)\]}>]| dot ")
+ANY_DOT = re.compile(rf"\.|{DOT}")
+DISGUISED_JOINT = re.compile(r"[(\[{<] ?(?:at|dot|\.) ?[)\]}>]| dot | at [a-z0-9-]++\.[a-z0-9]")
+# Bare words also occur in prose ("look at the dot in", "more at example.com").  There the address must end in a
+# top-level domain, and the word before "at" must not be one that usually stands before a place.
+BEFORE_PLACES = set(
+    """a all also and are arrive arrived article articles available away be been blog book booked buy bought call check
+    click code contact details directly docs documentation download downloaded downloads example examples find first for
+    found free from get go good guide had has hosted help her here him homepage i in information is it items join just
+    laugh learn listed live located look looked looking me meet meeting met more music news not now off on online only
+    or order ordered our out page pages photos post posted posts price prices prose published purchase read recipes
+    register registered released review reviews sale see seen shop sign site sold songs source staff stare start
+    stay stayed stop stopped store story streaming team text that the them then there these they this those tickets time
+    today together up us version video videos view visit visited was watch we website were work worked working works
+    yesterday you""".split()
+)
+ARTICLES = {"a", "an", "the", "this", "that", "each", "every"}
 
 # Characters that look like another: full-width forms, Cyrillic and Greek letters.
 LOOK_ALIKES = {0xFF01 + i: chr(0x21 + i) for i in range(94)} | {
@@ -163,6 +177,14 @@ def spelled_digits(r: Rewritten) -> None:
     r.apply(edits)
 
 
+def known_end(domain: str) -> int:
+    """Where a domain's last label that is a top-level domain ends; 0 if none is, or if the domain begins like prose."""
+    labels, ends = ANY_DOT.split(domain), [*(m.start() for m in ANY_DOT.finditer(domain)), len(domain)]
+    if labels[0] in ARTICLES and " dot " in domain:
+        return 0
+    return max((end for label, end in zip(labels[1:], ends[1:]) if label in TOP_LEVEL_DOMAINS), default=0)
+
+
 def written_addresses(text: str) -> Iterator[tuple[int, int]]:
     """Addresses in lower case with written-out or real signs, found from each "at" outwards like plain ones."""
     backwards, free = text[::-1], 0
@@ -174,8 +196,10 @@ def written_addresses(text: str) -> Iterator[tuple[int, int]]:
         if not domain:
             continue
         start, end = at.start() - len(local[0]), domain.end()
-        if " " in BRACKETED.sub("", text[start:end]) and domain[0].split()[-1] not in USUAL_ENDS:
-            continue
+        if " " in BRACKETED.sub("", text[start:end]):
+            end = at.end() + known_end(domain[0])
+            if end == at.end() or at[0] == " at " and local[0][::-1] in BEFORE_PLACES:
+                continue
         yield start, end
         free = end
 

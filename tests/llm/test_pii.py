@@ -41,6 +41,8 @@ def test_plain_spans_follow_their_definition(letters):
         ("host one nine two dot one six eight dot zero dot one is up", "one nine two dot one six eight dot zero dot one"),
         ("call plus one four one five 5550199 ok", "plus one four one five 5550199"),
         ("ask maria.del.carmen.de.la.cruz (at) example.com today", "maria.del.carmen.de.la.cruz (at) example.com"),
+        ("write to jane.doe at example.com. Thanks", "jane.doe at example.com"),
+        ("ask bob at example dot pl or so", "bob at example dot pl"),
     ],
 )
 def test_disguised_identifiers_map_back_to_the_source(text, hidden):
@@ -50,6 +52,8 @@ def test_disguised_identifiers_map_back_to_the_source(text, hidden):
 
 
 def test_prose_is_left_alone():
+    for text in ("Read more at example.com today.", "Look at the dot in the map.", "Sold at 3.50 each."):
+        assert redact_text(text) == text
     for text in ("Look at the dot on the map.", "Meet at noon. One two buckle my shoe.", "Élan vital, 3.14, 1999-2004"):
         assert redact_text(text) == text
 
