@@ -1,4 +1,6 @@
-"""Texts of widely used short licences, by SPDX identifier."""
+"""Texts of widely used licences, by SPDX identifier, and the usual forms of each."""
+
+from pathlib import Path
 
 PERMISSION = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
@@ -68,3 +70,41 @@ LICENSE_TEXTS = {
     "BSD-2-Clause": BSD_START + BSD_END,
     "BSD-3-Clause": BSD_START + BSD_NAMES + BSD_END,
 }
+
+LONG_TEXTS = {p.stem: p.read_text(encoding="utf-8") for p in sorted((Path(__file__).parent / "long_licenses").glob("*.txt"))}
+
+# What stands above the text of a short licence; it may also have no heading.
+HEADINGS = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "MIT", "Expat License"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)", "ISC"),
+    "0BSD": ("Zero-Clause BSD", "Zero-Clause BSD License", "BSD Zero Clause License", "BSD Zero-Clause License (0BSD)", "0BSD"),
+    "BSD-2-Clause": (
+        "BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License", "BSD-2-Clause", "BSD License",
+        "The BSD License", "Simplified BSD License", 'BSD 2-Clause "Simplified" License', "FreeBSD License",
+    ),
+    "BSD-3-Clause": (
+        "BSD 3-Clause License", "The BSD 3-Clause License", "The 3-Clause BSD License", "BSD-3-Clause", "BSD License",
+        "The BSD License", "New BSD License", "Modified BSD License", 'BSD 3-Clause "New" or "Revised" License',
+    ),
+}
+
+
+def bodies(name: str) -> list[str]:
+    """The usual wordings of a short licence, without a heading."""
+    text = LICENSE_TEXTS[name]
+    if name.startswith("BSD"):
+        bullets = text
+        for number in "123":
+            bullets = bullets.replace(f"\n{number}. ", "\n* ")
+        return [text, bullets]
+    text = text.split("\n\n", 1)[1]
+    return [text] if name == "MIT" else [text, text.replace("and/or distribute", "and distribute")]
+
+
+def license_forms() -> list[tuple[str, str]]:
+    """(identifier, text): short licences under each heading and none, long ones with and without what follows their terms."""
+    forms = [(name, f"{heading}\n\n{body}") for name in LICENSE_TEXTS for body in bodies(name) for heading in ("", *HEADINGS[name])]
+    for name, text in LONG_TEXTS.items():
+        terms, end, rest = text.partition("END OF TERMS AND CONDITIONS")
+        forms += [(name, text), *([(name, terms + end), (name, terms)] if end else [])]
+    return forms

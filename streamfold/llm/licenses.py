@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfold.llm.license_texts import LICENSE_TEXTS
+from streamfold.llm.license_texts import license_forms
 
 # A line that only states who holds the copyright, as opposed to one that speaks of copyright.
 COPYRIGHT_LINE = r"(?m)^[\s*#/]*+(?:copyright\s*+(?:\(c\)|©|&copy;|[0-9<\[{])|\(c\)|©|all rights reserved)[^\n]*+$"
@@ -40,8 +40,8 @@ def canonical(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in licence texts as (license_id, text)."""
-    return spark.createDataFrame([*LICENSE_TEXTS.items()], "license_id string, text string")
+    """The built-in licence texts as (license_id, text), one row for each usual form."""
+    return spark.createDataFrame(license_forms(), "license_id string, text string")
 
 
 def with_digest(texts: DataFrame, key: str) -> DataFrame:

@@ -1,4 +1,4 @@
-from streamfold.llm.license_texts import LICENSE_TEXTS
+from streamfold.llm.license_texts import LICENSE_TEXTS, LONG_TEXTS
 from streamfold.llm.licenses import known_licenses, scan_licenses
 
 from .rows import TEXTS, documents, empty
@@ -20,6 +20,22 @@ def test_variants_are_named_and_others_are_not(spark):
     assert not any(found[i] for i, _ in TEXTS)
 
 
+def test_usual_forms_are_named(spark):
+    body = LICENSE_TEXTS["MIT"].split("\n\n", 1)[1]
+    apache = LONG_TEXTS["Apache-2.0"]
+    files = [
+        (1, "The MIT License (MIT)\n\nCopyright (c) 2020 Someone\n\n" + body),
+        (2, body),
+        (3, "BSD 3-Clause License\n\n" + LICENSE_TEXTS["BSD-3-Clause"]),
+        (4, apache),
+        (5, apache.split("APPENDIX")[0]),
+        (6, LONG_TEXTS["GPL-3.0"]),
+        (7, LONG_TEXTS["MPL-2.0"]),
+    ]
+    found = {r.doc_id: r.license_id for r in scan_licenses(documents(spark, files), known_licenses(spark)).collect()}
+    assert [found[i] for i in range(1, 8)] == ["MIT", "MIT", "BSD-3-Clause", "Apache-2.0", "Apache-2.0", "GPL-3.0", "MPL-2.0"]
+
+
 def test_empty_and_ambiguous_tables(spark):
     licenses = spark.createDataFrame([("B", "Do as you like."), ("A", "do as you like"), ("C", None), ("D", "...")], "license_id string, text string")
     docs = documents(spark, [(1, "DO AS YOU LIKE!"), (2, None), (3, "!!!"), (3, "!!!")])
