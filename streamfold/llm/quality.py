@@ -21,10 +21,12 @@ MAX_REPEAT_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
 
-# Compressed size / size at level 3: (texts below this many bytes, least, most).
+# Compressed size / size at level 3: (texts below this many bytes, least, most).  Below 2 KB the most lies just above
+# what pieces of English licence texts reach: 0.82, 0.79 and 0.73.
 BANDS = (
-    (512, 0.25, 1.05),
-    (2_048, 0.20, 0.85),
+    (350, 0.25, 0.83),
+    (512, 0.25, 0.79),
+    (2_048, 0.20, 0.73),
     (8_192, 0.15, 0.72),
     (65_536, 0.12, 0.70),
     (float("inf"), 0.08, 0.70),

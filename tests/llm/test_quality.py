@@ -20,6 +20,15 @@ def test_counts_and_verdicts(spark):
     assert rows[1].word_chars == len(PROSE.replace(" ", ""))
 
 
+def test_short_noise_is_dropped_and_short_prose_kept(spark):
+    rng = random.Random(5)
+    # Made-up noise of 50 random words or more.
+    word = lambda size: "".join(rng.choices(string.ascii_letters + string.digits, k=size))
+    noise = [(size, " ".join(word(size // 55) for _ in range(54))) for size in (300, 1_000, 2_000)]
+    kept = keep_good(documents(spark, [*noise, (1, " ".join(PROSE.split()[:55])), (2, PROSE)]))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_repeated_words_counts_first_occurrences_too():
     assert repeated_words(b"a b c x a b c".split()) == 6
     assert repeated_words(b"a a a a".split()) == 4
