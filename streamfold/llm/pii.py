@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -237,29 +237,17 @@ def disguised_spans(text: str, plain: dict[str, list[tuple[int, int]]]) -> dict[
         rewrite(r)
     if r.text == text:
         return {}
-    taken = merged(s for spans in plain.values() for s in spans)
     more = {}
     for kind, spans in plain_spans(r.text).items():
         mapped = [r.source(*s) for s in spans]
-        more[kind] = [s for s in mapped if not overlaps(taken, s)]
+        more[kind] = [s for s in mapped if not covered(plain[kind], s)]
     return more
 
 
-def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The same characters as sorted spans that do not overlap."""
-    out: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if out and start < out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]))
-        else:
-            out.append((start, end))
-    return out
-
-
-def overlaps(spans: list[tuple[int, int]], span: tuple[int, int]) -> bool:
-    """Whether a span meets one of the merged spans."""
-    i = bisect_left(spans, (span[1],)) - 1
-    return i >= 0 and spans[i][1] > span[0]
+def covered(spans: list[tuple[int, int]], span: tuple[int, int]) -> bool:
+    """Whether a span lies within one of the sorted, disjoint spans."""
+    i = bisect_left(spans, (span[0] + 1,)) - 1
+    return i >= 0 and spans[i][1] >= span[1]
 
 
 def listed(spans: dict[str, list[tuple[int, int]]]) -> str:
@@ -294,7 +282,7 @@ def with_personal_data(docs: DataFrame, into: str, text: str = "text", keep: lis
 
 
 def redact_text(text: str) -> str:
-    """The text with each identifier replaced by its kind in brackets; overlapping ones count as the first."""
+    """The text with identifiers replaced by their kind in brackets; overlapping ones go as one, named by the first."""
     spans = sorted((a, b, k) for k, found in all_spans(text)[1].items() for a, b in found)
     out, at = [], 0
     for a, b, kind in spans:

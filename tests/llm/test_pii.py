@@ -51,6 +51,10 @@ def test_disguised_identifiers_map_back_to_the_source(text, hidden):
     assert all(set(plain[k]) <= set(full[k]) for k in plain)
 
 
+def test_an_address_that_is_disguised_in_part_goes_whole():
+    assert redact_text("ask jane [dot] doe@example.com today") == "ask [EMAIL] today"
+
+
 def test_prose_is_left_alone():
     for text in ("Read more at example.com today.", "Look at the dot in the map.", "Sold at 3.50 each."):
         assert redact_text(text) == text
@@ -59,7 +63,7 @@ def test_prose_is_left_alone():
 
 
 def test_long_runs_take_linear_time():
-    for text in ("a" * 200_000 + "@", "0" * 9_000 + ".1.1.1", "1" * 200_000, "1." * 100_000, "+" * 200_000, "@" * 200_000):
+    for text in ("a" * 200_000 + "@", "0" * 9_000 + ".1.1.1", "1" * 200_000, "1." * 100_000, "+" * 200_000, "@" * 200_000, "a dot " * 50_000 + "(at) a.b", "a at " * 50_000 + "b.c"):
         all_spans(text)
 
 
