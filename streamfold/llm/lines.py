@@ -109,7 +109,9 @@ def dropped_lines(keys: DataFrame, min_docs: int) -> DataFrame:
     found = stored(keys.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, LINES), "later-lines")
     left_open = found.where("high IS NOT NULL")
     spread = left_open.select(*ENDS, "doc_id").distinct().groupBy(*ENDS).agg(F.count("*").alias("docs"), F.max("doc_id").alias("last"))
-    settled = left_open.where("line IS NOT NULL").join(spread.where(F.col("docs") >= min_docs), list(ENDS)).where("doc_id < last")
+    # At most two digests for each range, so they fit into every task, while one of them may have most of the lines.
+    spread = F.broadcast(spread.where(F.col("docs") >= min_docs))
+    settled = left_open.where("line IS NOT NULL").join(spread, list(ENDS)).where("doc_id < last")
     return found.where("high IS NULL").select("doc_id", "line").unionByName(settled.select("doc_id", "line"))
 
 
