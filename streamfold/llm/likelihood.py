@@ -30,10 +30,13 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, FloatType, Inte
 
 from streamfold.llm.frames import steps, stored, unpack
 
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 10_000_000
+SPLIT_CHARS = 1_000_000
 HIDDEN = 32
 AROUND = (-2, -1, 1, 2)
 BATCH = 4_096
+# Positions scored at a time.
+SLICE = 16_384
 RATE = 1.0
 # Each document trains in one of the rounds; the tasks' models are averaged after each.
 ROUNDS = 2
@@ -44,6 +47,8 @@ PIECE = 4_096
 
 BLOCKS = StructType([StructField("block", LongType()), StructField("words", ArrayType(StringType())), StructField("rows", BinaryType())])
 CONTEXTS = [f"c{i}" for i in range(2 * SIGNS)]
+# Places of a line, and those of the word before and after each.
+NEXT_TO = ((slice(1, None), slice(None, -1)), (slice(None, -1), slice(1, None)))
 
 
 def to_bytes(columns: list[pa.Array]) -> bytes:
@@ -60,15 +65,30 @@ def from_bytes(data: bytes) -> list[pa.Array]:
         return stream.read_next_batch().columns
 
 
+def runs(texts: list) -> Iterator[list]:
+    """The texts in runs of about ``SPLIT_CHARS``, as splitting them into words takes many times their memory."""
+    start = held = 0
+    for i, text in enumerate(texts):
+        held += len(text or "")
+        if held > SPLIT_CHARS:
+            yield texts[start : i + 1]
+            start, held = i + 1, 0
+    yield texts[start:]
+
+
 def numbered_words(texts: list) -> tuple[pa.Array, pa.Array]:
     """The different words of some texts in lower case, and each text as a list of their numbers."""
-    lists = pc.ascii_split_whitespace(pa.array([(t or "").lower() for t in texts], pa.large_string()))
-    coded = lists.flatten().dictionary_encode()
+    coded, lengths = [], []
+    for part in runs(texts):
+        lists = pc.ascii_split_whitespace(pa.array([(t or "").lower() for t in part], pa.large_string()))
+        coded.append(lists.flatten().dictionary_encode())
+        lengths.append(pc.list_value_length(lists).to_numpy())
+    coded = pa.chunked_array(coded, pa.dictionary(pa.int32(), pa.large_string())).unify_dictionaries().combine_chunks()
     ids, words = coded.indices.to_numpy(), coded.dictionary
     # Space at the ends of a text leaves empty strings.
     real = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
     kept = real[ids] if len(ids) else np.zeros(0, bool)
-    ends = np.r_[0, np.cumsum(kept)][np.cumsum(np.r_[0, pc.list_value_length(lists).to_numpy()])]
+    ends = np.r_[0, np.cumsum(kept)][np.cumsum(np.concatenate([[0], *lengths]))]
     ids = (np.cumsum(real) - 1)[ids[kept]].astype(np.int32)
     return words.filter(pa.array(real)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
 
@@ -95,7 +115,7 @@ def line_of(docs: pa.ListArray, edge: int) -> np.ndarray:
     """The numbers of all texts in one line, with ``edge`` before, between and after them."""
     lengths, width = pc.list_value_length(docs).to_numpy(), max(AROUND)
     flat = docs.flatten().to_numpy()
-    line = np.full(len(flat) + width * (len(docs) + 1), edge, np.int64)
+    line = np.full(len(flat) + width * (len(docs) + 1), edge, np.min_scalar_type(edge))
     line[np.arange(len(flat)) + width * (1 + np.repeat(np.arange(len(docs)), lengths))] = flat
     return line
 
@@ -110,7 +130,7 @@ def windows(docs: pa.ListArray, edge: int) -> tuple[np.ndarray, np.ndarray]:
 def sums_by(key: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different keys and the sum of the rows of each."""
     order = np.argsort(key, kind="stable")
-    first = np.flatnonzero(np.diff(key[order], prepend=-1))
+    first = np.flatnonzero(np.diff(key[order].astype(np.int64), prepend=-1))
     return key[order[first]], np.add.reduceat(values[order], first, axis=0)
 
 
@@ -125,10 +145,11 @@ def word_contexts(blocks: DataFrame) -> DataFrame:
                     continue
                 hashes = np.array([zlib.crc32(w.encode()) for w in words.to_pylist()], np.uint32)
                 bits = np.unpackbits(((hashes * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)[:, None], axis=1)
-                signs = np.r_[bits.astype(np.int32) * 2 - 1, np.zeros((1, SIGNS), np.int32)]
-                around, own = windows(from_bytes(rows.as_py())[-1], len(words))
-                before, after = (sums_by(own, signs[around[AROUND.index(o)]])[1] for o in (-1, 1))
-                columns = [words, pa.array(np.bincount(own, minlength=len(words))), *(pa.array(c.astype(np.int64)) for c in np.c_[before, after].T)]
+                signs = np.r_[bits * 2.0 - 1, np.zeros((1, SIGNS))].T.copy()
+                line = line_of(from_bytes(rows.as_py())[-1], len(words))
+                # The line starts and ends with an edge, which takes the sums of what stands beside it.
+                sums = [np.bincount(line[here], sign[line[there]], len(words) + 1)[:-1] for here, there in NEXT_TO for sign in signs]
+                columns = [words, pa.array(np.bincount(line)[:-1]), *(pa.array(c.astype(np.int64)) for c in sums)]
                 yield pa.RecordBatch.from_arrays(columns, names=["word", "n", *CONTEXTS])
 
     schema = StructType([StructField("word", StringType()), *(StructField(c, LongType()) for c in ("n", *CONTEXTS))])
@@ -269,46 +290,55 @@ class WindowNetwork:
             hidden += table[leaves]
         return np.tanh(hidden, out=hidden)
 
-    def choices(self, target: np.ndarray) -> Iterator[tuple[int, np.ndarray | slice, np.ndarray]]:
-        """(softmax, positions that it decides, the right choice at each)."""
-        of, leaf = np.divmod(target, self.width)
-        yield self.width, slice(None), of
+    def by_class(self, around: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+        """Positions in the order of their classes: (order, hidden layer, class, leaf within it, where each class stands)."""
+        of = target // self.width
         order = np.argsort(of, kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(of[order])) + 1):
-            yield int(of[rows[0]]), rows, leaf[rows]
-
-    def scores(self, which: int, hidden: np.ndarray) -> np.ndarray:
-        """The log-probability of each choice of one softmax."""
-        scores = hidden @ self.out[which]
-        scores += self.prior[which]
-        scores -= scores.max(axis=1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return scores
+        of = of[order]
+        starts = np.flatnonzero(np.diff(of, prepend=self.width))
+        places = [(int(of[a]), slice(a, b)) for a, b in zip(starts, [*starts[1:], len(of)])]
+        return order, self.hidden(around[:, order]), of, target[order] - of * self.width, places
+
+    def scores(self, hidden: np.ndarray, of: np.ndarray, places: list[tuple[int, slice]]) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each class, and of each leaf of the right class; one column for each position."""
+        classes = self.out[-1].T @ hidden.T
+        classes += self.prior[-1][:, None]
+        leaves = np.empty_like(classes)
+        for c, rows in places:
+            np.matmul(self.out[c].T, hidden[rows].T, out=leaves[:, rows])
+            leaves[:, rows] += self.prior[c][:, None]
+        for scores in (classes, leaves):
+            scores -= scores.max(axis=0)
+        return classes, leaves
 
     def log_probability(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """That of each target leaf."""
-        logs, hidden = np.zeros(len(target)), self.hidden(around)
-        for which, rows, right in self.choices(target) if len(target) else ():
-            logs[rows] += self.scores(which, hidden[rows])[np.arange(len(right)), right]
+        order, hidden, of, leaf, places = self.by_class(around, target)
+        logs, at = np.zeros(len(target)), np.arange(len(target))
+        for scores, right in zip(self.scores(hidden, of, places), (of, leaf)):
+            logs[order] += scores[right, at] - np.log(np.exp(scores).sum(axis=0))
         return logs
 
     def step(self, around: np.ndarray, target: np.ndarray, rate: float) -> None:
         """One step of gradient descent on the mean log-loss."""
-        hidden = self.hidden(around)
-        back = np.zeros_like(hidden)
-        for which, rows, right in self.choices(target):
-            seen = hidden[rows]
-            error = self.scores(which, seen)
+        order, hidden, of, leaf, places = self.by_class(around, target)
+        classes, leaves = self.scores(hidden, of, places)
+        for error, right in ((classes, of), (leaves, leaf)):
             np.exp(error, out=error)
-            error[np.arange(len(right)), right] -= 1
+            error /= error.sum(axis=0)
+            error[right, np.arange(len(target))] -= 1
             error *= rate / len(target)
-            back[rows] += error @ self.out[which].T
-            self.out[which] -= seen.T @ error
-            self.prior[which] -= error.sum(axis=0)
+        back = classes.T @ self.out[-1].T
+        for c, rows in places:
+            back[rows] += leaves[:, rows].T @ self.out[c].T
+            self.out[c] -= (leaves[:, rows] @ hidden[rows]).T
+            self.prior[c] -= leaves[:, rows].sum(axis=1)
+        self.out[-1] -= (classes @ hidden).T
+        self.prior[-1] -= classes.sum(axis=1)
         back *= 1 - hidden * hidden
         self.bias -= back.sum(axis=0)
-        for table, leaves in zip(self.inputs, around):
-            which, sums = sums_by(leaves, back)
+        for table, beside in zip(self.inputs, around[:, order]):
+            which, sums = sums_by(beside, back)
             table[which] -= sums
 
 
@@ -356,7 +386,7 @@ def scored(coded: DataFrame, kept: StructType, width: int, weights: np.ndarray,
             for rows in batch.column(0):
                 *columns, docs, shares = from_bytes(rows.as_py())
                 around, target = windows(docs, model.edge)
-                logs = [model.log_probability(around[:, at : at + BATCH], target[at : at + BATCH]) for at in range(0, len(target), BATCH)]
+                logs = [model.log_probability(around[:, at : at + SLICE], target[at : at + SLICE]) for at in range(0, len(target), SLICE)]
                 n = pc.list_value_length(docs).to_numpy().astype(np.int64)
                 sums = np.diff(np.r_[0.0, np.cumsum(np.concatenate([[], *logs]))][np.r_[0, np.cumsum(n)]]) + shares.to_numpy()
                 sums[n == 0] = 0
