@@ -8,20 +8,22 @@ same way three and two words are counted from the nodes that begin with them.  A
 node whose whole count passes through one edge lies on an unbranched path: it is
 no phrase of its own, but part of the longer one.
 
-Only the frequent part of the graph can hold phrases, so rare words, and then rare
-pairs, end a piece first.  Texts are cut into blocks with a dictionary each; the
-blocks' different words and pairs are joined to the corpus' frequent ones.
+Only the frequent part of the graph can hold phrases, so rare words, then rare pairs
+and longer rows, end an edge first.  Which are frequent is told to all tasks by
+bitmaps of a fixed size, indexed by digest.  A rare row that shares its bit with a
+frequent one stays in the graph and is dropped by its own count in the end, so the
+bitmaps change the work and never the result.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
@@ -31,7 +33,11 @@ LEAST = 100
 LONGEST = 5
 TOP = 2_000
 SHARES = 256
-BLOCK_BYTES = 4_000_000
+# Text that a task holds until it cuts off a block, and the bits of each bitmap.
+HELD_BYTES = 8_000_000
+BITS = 1 << 26
+# The part of a digest that rare rows are told apart by; fewer bits make less to shuffle.
+DIGEST = np.uint64((1 << 40) - 1)
 UNKNOWN_LANG = "und"
 
 # What each byte is: part of a word, space, or the end of a piece.
@@ -42,23 +48,14 @@ KINDS[list(b".,;:!?\n\v\f\r")] = END
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-# ``terms`` are a block's different terms and ``counts`` how often each occurs; ``words`` and ``line`` are its text:
-# different words, and the number of the word at each place, -1 where a piece ends.
+# A block is text of one language: its different words, how often each occurs, and the number of the word at each
+# place, -1 where a piece ends.
 BLOCKS = StructType(
-    [StructField("block", LongType()), StructField("lang", StringType())]
-    + [StructField("terms", ArrayType(StringType())), StructField("counts", ArrayType(LongType()))]
-    + [StructField("words", ArrayType(StringType())), StructField("line", BinaryType())]
+    [StructField("lang", StringType()), StructField("words", ArrayType(StringType()))]
+    + [StructField("counts", ArrayType(LongType())), StructField("line", BinaryType())]
 )
 
 
-def packed(line: np.ndarray) -> bytes:
-    return pa.compress(line.astype("<i4").tobytes(), "zstd", asbytes=True)
-
-
-def unpacked(line: bytes, size: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(line, 4 * size, "zstd"), "<i4")
-
-
 def numbered(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """The different words of some texts, and the line of their numbers with -1 after each piece."""
     data = LOWER[np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)]
@@ -77,93 +74,125 @@ def numbered(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """The texts in blocks of one language each; their terms are words."""
+    """The texts in blocks of one language each."""
+
+    def block(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        words, line = numbered(texts)
+        if len(words):
+            counts = pa.array(np.bincount(line[line >= 0], minlength=len(words)), pa.int64())
+            lists = [pa.ListArray.from_arrays([0, len(x)], x) for x in (words, counts)]
+            # The number of places comes first, since unpacking needs it.
+            packed = len(line).to_bytes(8, "little") + pa.compress(line.astype("<i4").tobytes(), "zstd", asbytes=True)
+            yield pa.RecordBatch.from_arrays([pa.array([lang]), *lists, pa.array([packed], pa.binary())], names=BLOCKS.names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        held: dict[str, list[bytes]] = {}
+        size: Counter[str] = Counter()
         for batch in batches:
-            for part in steps(batch, 1, BLOCK_BYTES):
-                by_lang: dict[str, list[bytes]] = {}
+            for part in steps(batch, 1):
                 for lang, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    by_lang.setdefault(lang, []).append(text.encode())
-                for lang, texts in by_lang.items():
-                    words, line = numbered(texts)
-                    if len(words):
-                        yield block_row(number, lang, words, np.bincount(line[line >= 0], minlength=len(words)), words, line)
-                        number += 1
+                    held.setdefault(lang, []).append(text.encode())
+                    size[lang] += len(text)
+                while size.total() > HELD_BYTES:
+                    lang = max(size, key=size.get)
+                    del size[lang]
+                    yield from block(lang, held.pop(lang))
+        for lang, texts in held.items():
+            yield from block(lang, texts)
 
     texts = docs.where("text IS NOT NULL").select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANG)).alias("lang"), "text")
     return stored(texts.mapInArrow(cut, BLOCKS), "phrase-blocks")
 
 
-def block_row(block: int, lang: str, terms: pa.Array, counts: np.ndarray, words: pa.Array, line: np.ndarray) -> pa.RecordBatch:
-    # The number of places comes first, since unpacking needs it.
-    line = len(line).to_bytes(8, "little") + packed(line)
-    lists = [pa.ListArray.from_arrays([0, len(x)], x) for x in (terms, pa.array(counts, pa.int64()), words)]
-    return pa.RecordBatch.from_arrays([pa.array([block]), pa.array([lang]), *lists, pa.array([line], pa.binary())], names=BLOCKS.names)
-
-
-def line_of(line: bytes) -> np.ndarray:
-    return unpacked(line[8:], int.from_bytes(line[:8], "little")).astype(np.int64)
-
-
-def frequent_terms(blocks: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """The terms (lang, phrase, n) that occur often enough, and where each block has them: (of, at)."""
-    each = blocks.select(F.col("block").alias("of"), "lang", F.posexplode(F.arrays_zip("terms", "counts")).alias("at", "t"))
-    each = each.select("of", "lang", "at", F.col("t.terms").alias("phrase"), F.col("t.counts").alias("n"))
-    known = each.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    known = stored(known, "frequent-terms")
-    return known, each.drop("n").join(known, ["lang", "phrase"]).select("of", "at")
+def opened(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray]]:
+    """Language, words, their digests and the line of each block."""
+    for batch in blocks:
+        for i in range(len(batch)):
+            lang, words, line = batch.column("lang")[i].as_py(), batch.column("words")[i].values, batch.column("line")[i].as_py()
+            seed = xxhash.xxh64_intdigest(lang, 42)
+            digests = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist()), np.uint64, len(words))
+            line = np.frombuffer(pa.decompress(line[8:], 4 * int.from_bytes(line[:8], "little"), "zstd"), "<i4")
+            yield lang, words, digests, line.astype(np.int64)
 
 
-def pairs(line: np.ndarray, n: int) -> np.ndarray:
-    """A number for each place and the one after it, -1 where no pair begins."""
-    after = np.r_[line[1:], -1]
-    return np.where((line >= 0) & (after >= 0), line * n + after, -1)
+def bitmap(digests: DataFrame, digest: Column) -> np.ndarray:
+    """A bit for each digest's last places; the bitmap has ``BITS`` bits, however many digests there are."""
+    bit = digest.bitwiseAND(F.lit(BITS - 1)) + 1
+    parts = digests.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    found = np.zeros(BITS // 8, np.uint8)
+    for part, bits in parts.collect():
+        found[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return found
 
 
-def frequent_pairs_of(block: pa.Table, known: pa.Table) -> pa.Table:
-    """A block whose rare words end a piece, with the pairs of the others as terms."""
-    words = block.column("words")[0].values
-    line = line_of(block.column("line")[0].as_py())
-    new = np.full(len(words) + 1, -1, np.int64)
-    at = np.sort(known.column("at").to_numpy())
-    new[at] = np.arange(len(at))
-    words, line = words.take(pa.array(at)), new[line]
-    codes, counts = np.unique(pairs(line, len(words)), return_counts=True)
-    counts, codes = counts[codes >= 0], codes[codes >= 0]
-    first, second = np.divmod(codes, max(len(words), 1))
-    return pa.Table.from_batches([block_row(block.column("block")[0].as_py(), block.column("lang")[0].as_py(), joined([words.take(pa.array(i)) for i in (first, second)]), counts, words, line)])
-
-
-def joined(columns: list[pa.Array]) -> pa.Array:
-    return pc.binary_join_element_wise(*columns, " ", null_handling="skip")
+def marked(bits: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    at = digests & np.uint64(BITS - 1)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+COUNTS = StructType([StructField("digest", LongType()), StructField("n", LongType())])
 EDGES = StructType([StructField("lang", StringType()), StructField("words", ArrayType(StringType())), StructField("n", LongType())])
 
 
-def edges_of(block: pa.Table, known: pa.Table) -> pa.Table:
-    """How often each row of ``LONGEST`` words occurs in a block, or of fewer where the piece ends sooner."""
-    words = block.column("words")[0].values
-    line = line_of(block.column("line")[0].as_py())
-    code = pairs(line, len(words))
-    seen = np.unique(code)
-    seen = seen[seen >= 0]
-    linked = np.isin(code, seen[known.column("at").to_numpy()])
-    # The words from each place on; a number stands for all that came before, so rows are compared exactly.
-    row, width = np.flatnonzero(linked), np.ones(int(linked.sum()), np.int64)
-    group, going = line[row], np.ones(len(row), bool)
+def rows_from(digests: np.ndarray, line: np.ndarray, known: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each place the digest of the row of words that begins there, and whether it may be frequent.
+
+    There is one pair for each length from one word on: ``known`` has the bitmaps
+    of frequent rows by length, and rows one word longer than the last of them may
+    be frequent if they begin and end with a frequent row.
+    """
+    word = np.r_[digests, np.uint64(0)][line]
+    row, fine = word, (line >= 0) & marked(known[0], word)
+    found = [(row, fine)]
+    for k in range(1, len(known) + 1):
+        row = row * np.uint64(0x9E3779B97F4A7C15) + np.r_[word[k:], np.zeros(k, np.uint64)][: len(word)]
+        fine = fine & np.r_[fine[1:], False]
+        if k < len(known):
+            fine &= marked(known[k], row)
+        found.append((row, fine))
+    return found
+
+
+def frequent_rows(blocks: DataFrame, known: list[np.ndarray], least: int) -> np.ndarray:
+    """The bitmap of rows that are one word longer than the last known ones and occur ``least`` times or more."""
+    shared = blocks.sparkSession.sparkContext.broadcast(known)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, digests, line in opened(batches):
+            row, fine = rows_from(digests, line, shared.value)[-1]
+            row, counts = np.unique(row[fine] & DIGEST, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(row.view(np.int64)), pa.array(counts, pa.int64())], names=COUNTS.names)
+
+    rows = blocks.mapInArrow(run, COUNTS).groupBy("digest").agg(F.sum("n").alias("n"))
+    return bitmap(rows.where(F.col("n") >= least), F.col("digest"))
+
+
+def edges_of(lang: str, words: pa.Array, line: np.ndarray, width: np.ndarray) -> pa.RecordBatch:
+    """How often each row of words occurs in a block; ``width`` tells how many begin at each place."""
+    row = np.flatnonzero(width > 1)
+    width = width[row]
+    # A number stands for all words that came before, so rows are compared exactly.
+    group = line[row]
     for k in range(1, LONGEST):
-        going &= linked[np.minimum(row + k - 1, len(line) - 1)]
-        width += going
-        group = np.unique(group * (len(words) + 1) + np.where(going, line[(row + k) % len(line)], len(words)), return_inverse=True)[1]
+        after = np.where(width > k, line[(row + k) % len(line)], len(words))
+        group = np.unique(group * (len(words) + 1) + after, return_inverse=True)[1]
     _, first, counts = np.unique(group, return_index=True, return_counts=True)
     row, width = row[first], width[first]
     ends = np.cumsum(width)
     flat = line[np.repeat(row - (ends - width), width) + np.arange(ends[-1] if len(ends) else 0)]
     phrases = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), words.take(pa.array(flat)))
-    return pa.table([pa.array([block.column("lang")[0].as_py()] * len(row), pa.string()), phrases, pa.array(counts, pa.int64())], names=EDGES.names)
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(row), pa.string()), phrases, pa.array(counts, pa.int64())], names=EDGES.names)
+
+
+def graph_edges(blocks: DataFrame, known: list[np.ndarray]) -> DataFrame:
+    """(lang, words, n): the edges of the graph's frequent part."""
+    shared = blocks.sparkSession.sparkContext.broadcast(known)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words, digests, line in opened(batches):
+            yield edges_of(lang, words, line, np.sum([fine for _, fine in rows_from(digests, line, shared.value)], axis=0))
+
+    return blocks.mapInArrow(run, EDGES).groupBy("lang", "words").agg(F.sum("n").alias("n"))
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
@@ -171,11 +200,13 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataF
     blocks = text_blocks(docs)
     totals = blocks.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
     totals = stored(totals.groupBy("lang").agg(F.sum("n").alias("total")), "word-totals")
-    words, at = frequent_terms(blocks, least)
-    blocks = stored(blocks.groupBy("block").cogroup(at.groupBy("of")).applyInArrow(frequent_pairs_of, BLOCKS), "pair-blocks")
-    _, at = frequent_terms(blocks, least)
-    edges = blocks.groupBy("block").cogroup(at.groupBy("of")).applyInArrow(edges_of, EDGES)
-    edges = edges.groupBy("lang", "words").agg(F.sum("n").alias("n"))
+    terms = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("t"))
+    words = terms.groupBy("lang", F.col("t.words").alias("phrase")).agg(F.sum("t.counts").alias("n"))
+    words = stored(words.where(F.col("n") >= least), "frequent-words")
+    known = [bitmap(words, F.xxhash64("lang", "phrase"))]
+    while len(known) < LONGEST - 1:
+        known.append(frequent_rows(blocks, known, least))
+    edges = graph_edges(blocks, known)
     # Each edge adds its weight to everything that it begins with.
     begins = F.transform(F.sequence(F.lit(2), F.size("words")), lambda k: F.array_join(F.slice("words", 1, k), " "))
     counts = edges.select("lang", F.explode(begins).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
