@@ -1,20 +1,27 @@
 """The order and customer-update joins as continuous queries.
 
-One query reads both logs.  Each micro-batch stores its decoded records and
-joins them with what is stored, using the batch operators: new orders with all
-updates, and earlier orders with new updates.  So a record may arrive in any
-batch, however far its partition lags behind the others, and still meets every
-partner; a copy of a record counts once whenever it arrives.
-
-Output is keyed JSON with the ids of the records it comes from.  A late update
-can change what was written for an order: the stream then appends a new record,
-and ``read_joined`` lets it replace the old one.  Every micro-batch writes
-folders of its own, which a repeated batch overwrites, so nothing is lost or
-doubled by a restart.
+One query reads both logs.  Each micro-batch joins its new records with those
+that are still open, using the batch operators: new orders with all open updates,
+and open orders with new updates.
+
+How long a record stays open follows the slowest topic partition of both logs.  A
+record may trail its partition's newest one by ``max_delay_seconds``; once even
+the slowest partition can deliver no partner any more, the record leaves, and a
+left or outer window join writes it if it found none.  A partition that lags
+behind the others, however far, thus loses nothing.  Records that trail by more
+are put aside in the folder ``too_late``.
+
+Output is keyed JSON with the ids of the records it comes from.  In a table join a
+late update can change what was written for an order: the stream then appends a
+new record, and ``read_joined`` lets it replace the old one.  Every micro-batch
+writes folders of its own, which a repeated batch overwrites, so nothing is lost
+or doubled by a restart.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,9 +33,12 @@ from streamfold.operators.joins import window_join
 from streamfold.plans.enrichment import GRACE_SECONDS, JOIN_WINDOW_SECONDS, MODE_FOLDERS, asof_tier, read_customer_orders, read_outer_results
 from streamfold.session import apply_conf, new_run_dir
 from streamfold.sources.logs import CUSTOMER_LOG, ORDER_LOG, load_log, read_log
-from streamfold.streaming.history import FLUSH_BATCH, History, with_stream_time
+from streamfold.streaming.history import History, advance_clock, low_watermark, with_stream_time
 from streamfold.streaming.runner import replay_in_batches, run_available, start_batch_sink
 
+# How far a record may trail the newest one of its topic partition.
+MAX_DELAY_SECONDS = 24 * 3600
+
 
 def _at(prefix: str) -> Column:
     return F.struct(F.col(f"{prefix}.partition"), F.col(f"{prefix}.offset"))
@@ -72,110 +82,207 @@ def _tiers(orders: DataFrame, updates: DataFrame, how: str) -> DataFrame:
     return found.select(F.struct(*orders.columns).alias("o"), u.alias("u"))
 
 
-def join_batch(batch: DataFrame, history: History, mode: str, window_seconds: float, drop_late: bool) -> None:
-    """Join one micro-batch with itself and with everything before it."""
+@dataclass(frozen=True)
+class Limits:
+    """What closes a record: see ``start_order_join``."""
+
+    window_seconds: float = JOIN_WINDOW_SECONDS
+    max_delay_seconds: float = MAX_DELAY_SECONDS
+    partitions: int | None = None
+
+    def horizon(self, clock: DataFrame) -> int | None:
+        """No record from before this time is still to come, in microseconds."""
+        low = low_watermark(clock, self.partitions)
+        return None if low is None else low - round(self.max_delay_seconds * 1_000_000)
+
+
+def new_records(batch: DataFrame, history: History, horizon: int | None) -> DataFrame:
+    """The micro-batch without copies of earlier records, and without those from before the horizon."""
+    rid = ["topic", "partition", "offset"]
+    batch = batch.dropDuplicates(rid).join(history.kept("open_records"), rid, "left_anti")
+    if horizon is None:
+        return batch
+    too_late = F.unix_micros("timestamp") < horizon
+    history.store("too_late", batch.where(too_late).drop("side"))
+    return batch.where(~too_late)
+
+
+def report_progress(records: DataFrame, orders: DataFrame, rows: DataFrame, history: History) -> None:
+    """What this micro-batch adds to each order partition's counts; an order that gets its tier late moves over."""
+    read = records.where("side = 'order'").groupBy("partition").agg(F.count("*").alias("records"))
+    valid = orders.groupBy("partition").agg(F.count("*").alias("valid"))
+    has, had, new = F.col("u.tier").isNotNull(), F.coalesce("o.met", F.lit(False)), F.col("o.met").isNull()
+    found = rows.groupBy("o.partition").agg(F.count_if(has & ~had).alias("matched"), F.count_if(new).alias("orders"))
+    both = read.join(valid, "partition", "left").join(found, "partition", "full").na.fill(0)
+    history.store("progress", both.select("partition", "records", (F.col("records") - F.col("valid")).alias("invalid"), "matched",
+                                          (F.col("orders") - F.col("matched")).alias("unknown")))
+
+
+def join_batch(batch: DataFrame, history: History, mode: str, limits: Limits, drop_late: bool = False) -> None:
+    """Join one micro-batch with itself and with what is open, and close what can find no more partners."""
+    records = new_records(batch, history, limits.horizon(history.kept("clock")))
     if drop_late:
-        seen = with_stream_time(batch, history)
-        on_time = seen.where(~is_late(F.col("timestamp"), F.col("stream_time"), window_seconds, GRACE_SECONDS))
-        batch = batch.join(on_time, ["topic", "partition", "offset"], "left_semi")
-    old_orders, old_updates = history.before("orders"), history.before("updates")
-    orders = history.store_new("orders", R.decode_orders(batch.where("side = 'order'")))
-    updates = history.store_new("updates", R.decode_customers(batch.where("side = 'update'")))
-    every_update = old_updates.unionByName(updates)
-    if mode.startswith("table_"):
+        on_time = with_stream_time(batch, history).where(~is_late(F.col("timestamp"), F.col("stream_time"), limits.window_seconds, GRACE_SECONDS))
+        records = records.join(on_time, ["topic", "partition", "offset"], "left_semi")
+    records = records.persist()
+    horizon = limits.horizon(advance_clock(batch, history))
+    # ``met`` is null in new rows and then tells whether a partner was found.
+    new = F.lit(None).cast("boolean")
+    orders = R.decode_orders(records.where("side = 'order'")).withColumn("met", new).persist()
+    updates = R.decode_customers(records.where("side = 'update'")).withColumn("met", new).persist()
+    old_orders, old_updates = history.kept("open_orders"), history.kept("open_updates")
+    every_order, every_update = old_orders.unionByName(orders), old_updates.unionByName(updates)
+    if by_table := mode.startswith("table_"):
         # A new update can only change orders of its customer from its own time on.
         since = updates.groupBy("customer_id").agg(F.min("record_time").alias("since"))
         touched = old_orders.join(since, "customer_id").where("record_time >= since").select(*orders.columns)
-        rows = _tiers(orders.unionByName(touched), every_update, mode.removeprefix("table_"))
+        rows = _tiers(orders.unionByName(touched), every_update, mode.removeprefix("table_")).persist()
+        if mode == "table_left":
+            report_progress(records, orders, rows, history)
     else:
-        rows = _pairs(orders, every_update, window_seconds).unionByName(_pairs(old_orders, updates, window_seconds))
+        rows = _pairs(orders, every_update, limits.window_seconds).unionByName(_pairs(old_orders, updates, limits.window_seconds)).persist()
     history.store("output", rows.select(*_record(mode)))
 
+    def noted(side: DataFrame, name: str) -> DataFrame:
+        met = rows.where("u.tier IS NOT NULL").select(f"{name}.partition", f"{name}.offset", F.lit(True).alias("now")).distinct()
+        return side.join(met, ["partition", "offset"], "left").withColumn("met", F.coalesce("now", "met", F.lit(False))).select(*side.columns)
+
+    every_order = noted(every_order, "o").persist()
+    every_update = every_update.withColumn("met", F.lit(False)) if by_table else noted(every_update, "u").persist()
+    # A partner may be as far away as the window; for a table join it is never later than the order.
+    reach = 0 if by_table else round(limits.window_seconds * 1_000_000)
+    closed = F.lit(False) if horizon is None else F.unix_micros("record_time") < horizon - reach
+    if mode in ("window_left", "window_outer"):
+        history.store("unmatched", lonely(every_order.where(closed), every_update.where(closed), mode))
+    history.keep("open_orders", every_order.where(~closed))
+    open_updates = every_update.where(~closed)
+    if by_table:
+        # The last update before the horizon is still in force.
+        last = F.max_by(F.struct(*every_update.columns), F.struct("record_time", "offset", "partition")).alias("r")
+        open_updates = open_updates.unionByName(every_update.where(closed).groupBy("customer_id").agg(last).select("r.*"))
+    history.keep("open_updates", open_updates)
+    ids = history.kept("open_records")
+    ids = ids.unionByName(records.select(*ids.columns))
+    history.keep("open_records", ids if horizon is None else ids.where(F.unix_micros("timestamp") >= horizon))
+    for held in (records, orders, updates, rows, every_order, every_update):
+        held.unpersist()
+
+
+def lonely(orders: DataFrame, updates: DataFrame, mode: str) -> DataFrame:
+    """Records for the orders, and in an outer join the updates, that met nobody."""
+    orders, updates = _side(orders.where("NOT met"), "o"), _side(updates.where("NOT met"), "u")
+    rows = orders.select("o", F.lit(None).cast(updates.schema["u"].dataType).alias("u"))
+    if mode == "window_outer":
+        rows = rows.unionByName(updates.select(F.lit(None).cast(orders.schema["o"].dataType).alias("o"), "u"))
+    return rows.select(*_record(mode))
+
 
 def start_order_join(spark: SparkSession, order_source: str, customer_source: str, folder: str, mode: str = "table_left",
-                     window_seconds: float = JOIN_WINDOW_SECONDS, drop_late: bool = False, available_now: bool = True) -> StreamingQuery:
+                     limits: Limits = Limits(), drop_late: bool = False, available_now: bool = True) -> StreamingQuery:
     """Start (or resume) the join ``mode`` over two log folders.
 
-    ``folder`` holds the checkpoint, the stored records and the output.  With
-    ``drop_late`` records that are late for their own topic partition, by window
-    and grace, take no part.
+    ``folder`` holds the checkpoint, the open records and the output.  ``limits``
+    has the window; how far a record may trail the newest one of its partition;
+    and the number of topic partitions of both logs together, without which
+    nothing ever closes.  With ``drop_late`` records that are late for their own
+    topic partition, by window and grace, take no part.
     """
     if mode not in MODE_FOLDERS:
         raise ValueError(f"mode must be one of {sorted(MODE_FOLDERS)}")
     sides = [read_log(spark, source, streaming=True).withColumn("side", F.lit(s)) for source, s in ((order_source, "order"), (customer_source, "update"))]
+    made: set[str] = set()
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            join_batch(batch, History(batch.sparkSession, folder, batch_id), mode, window_seconds, drop_late)
+            join_batch(batch, History(batch.sparkSession, folder, batch_id, made), mode, limits, drop_late)
         finally:
             batch.unpersist()
 
     return start_batch_sink(sides[0].unionByName(sides[1]), f"order-join-{mode}", f"{folder}/checkpoint", emit, "append", available_now)
 
 
-def flush_unmatched(spark: SparkSession, folder: str, mode: str) -> None:
-    """Write the rows of a left or outer window join that found no partner, once all windows have closed."""
-    history = History(spark, folder, FLUSH_BATCH)
-    output = history.before("output")
+def last_batch(spark: SparkSession, folder: str) -> int:
+    return History(spark, folder).all("clock").agg(F.max("batch_id")).first()[0]
 
-    def lonely(name: str, at: str) -> DataFrame:
-        rows, met = history.before(name), output.select(F.col(f"{at}.*")).distinct()
-        return _side(rows.join(met, ["partition", "offset"], "left_anti").select(*rows.columns), at[0])
 
-    order_type = _side(history.before("orders"), "o").schema["o"].dataType
-    update_type = _side(history.before("updates"), "u").schema["u"].dataType
-    rows = lonely("orders", "order_at").select("o", F.lit(None).cast(update_type).alias("u"))
-    if mode == "window_outer":
-        rows = rows.unionByName(lonely("updates", "update_at").select(F.lit(None).cast(order_type).alias("o"), "u"))
-    history.store("output", rows.select(*_record(mode)))
+def flush_unmatched(spark: SparkSession, folder: str, mode: str) -> None:
+    """At the end of a bounded run, write what is open and met nobody as if all windows had closed.
+
+    The records stay open: if the query is resumed, they can still find a partner,
+    and what was flushed no longer counts.
+    """
+    batch = last_batch(spark, folder)
+    now = History(spark, folder, batch + 1)
+    History(spark, folder, batch).store("flushed", lonely(now.kept("open_orders"), now.kept("open_updates"), mode))
 
 
 def read_joined(spark: SparkSession, folder: str, mode: str) -> DataFrame:
-    """The join's current result: of a table join the newest record of each order, of a window join all records."""
-    output = History(spark, folder).all("output")
+    """The current result, after ``flush_unmatched`` for a left or outer window join: of a table join each order's newest record, else all."""
+    history = History(spark, folder)
+    output = history.all("output")
+    if mode in ("window_left", "window_outer"):
+        output = output.unionByName(history.all("unmatched"))
+        output = output.unionByName(history.all("flushed").where(F.col("batch_id") == last_batch(spark, folder)))
     if mode.startswith("table_"):
         output = output.groupBy("order_at").agg(F.max_by(F.struct("key", "value"), "batch_id").alias("r")).select("r.*")
     return read_outer_results(output) if mode == "window_outer" else read_customer_orders(output)
 
 
-def replay_join(spark: SparkSession, tables_dir: str, mode: str, batches: int = 3, drop_late: bool = False) -> DataFrame:
-    """Offer both logs in offset order, in successive files, to a query that stops and resumes in between."""
+def replay_join(spark: SparkSession, tables_dir: str, mode: str, batches: int = 3, drop_late: bool = False) -> str:
+    """The folder of a join that has read both logs to their end.
+
+    Offers both logs in offset order, in successive files, to a query that stops and resumes in between.
+    """
     apply_conf(spark)
     folder = new_run_dir(spark, MODE_FOLDERS[mode])
     orders, customers = f"{folder}/order-log", f"{folder}/customer-log"
 
     def run() -> None:
-        run_available(lambda: start_order_join(spark, orders, customers, folder, mode, drop_late=drop_late))
+        run_available(lambda: start_order_join(spark, orders, customers, folder, mode, limits, drop_late))
 
+    # Late records are left out by a rule of their own, so that none trails its partition by more than the window.
+    delay = JOIN_WINDOW_SECONDS + GRACE_SECONDS if drop_late else MAX_DELAY_SECONDS
+    partitions = sum(load_log(spark, tables_dir, log).select("partition").distinct().count() for log in (ORDER_LOG, CUSTOMER_LOG))
+    limits = Limits(max_delay_seconds=delay, partitions=partitions)
     # Each log is cut at its own offsets.
     sources = {"orders": (load_log(spark, tables_dir, ORDER_LOG), orders), "customers": (load_log(spark, tables_dir, CUSTOMER_LOG), customers)}
     replay_in_batches(sources, "offset", batches, run, by_time=False, own_cuts=True)
     if mode in ("window_left", "window_outer"):
         flush_unmatched(spark, folder, mode)
-    return read_joined(spark, folder, mode)
+    return folder
+
+
+def replayed(spark: SparkSession, tables_dir: str, mode: str, drop_late: bool = False) -> DataFrame:
+    return read_joined(spark, replay_join(spark, tables_dir, mode, drop_late=drop_late), mode)
+
+
+def order_enrichment_progress_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sum of the join's progress reports: records read, invalid, given a tier and left without one, by partition."""
+    reports = History(spark, replay_join(spark, tables_dir, "table_left")).before("progress")
+    return reports.groupBy("partition").agg(*(F.sum(c).alias(c) for c in ("records", "invalid", "matched", "unknown")))
 
 
 def orders_table_join_left_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order with its customer's tier at order time, or 'Unknown'."""
-    return replay_join(spark, tables_dir, "table_left")
+    return replayed(spark, tables_dir, "table_left")
 
 
 def orders_table_join_inner_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same without orders whose customer had no tier yet."""
-    return replay_join(spark, tables_dir, "table_inner")
+    return replayed(spark, tables_dir, "table_inner")
 
 
 def orders_window_join_inner_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and updates within the window, without records that are late for their own partition."""
-    return replay_join(spark, tables_dir, "window_inner", drop_late=True)
+    return replayed(spark, tables_dir, "window_inner", drop_late=True)
 
 
 def orders_window_join_left_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders with each update within the window, and once those without any."""
-    return replay_join(spark, tables_dir, "window_left")
+    return replayed(spark, tables_dir, "window_left")
 
 
 def orders_window_join_outer_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and updates within the window, and once each record without a partner."""
-    return replay_join(spark, tables_dir, "window_outer")
+    return replayed(spark, tables_dir, "window_outer")

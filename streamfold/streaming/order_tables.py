@@ -15,7 +15,7 @@ from streamfold.functions import records as R
 from streamfold.plans.enrichment import first_delivery
 from streamfold.session import apply_conf, new_run_dir
 from streamfold.sources.logs import ORDER_LOG, load_log, read_log
-from streamfold.streaming.history import History, with_stream_time
+from streamfold.streaming.history import History, advance_clock, with_stream_time
 from streamfold.streaming.runner import replay_in_batches, run_available, start_batch_sink
 
 HOUR_SECONDS = 3600
@@ -44,13 +44,20 @@ def hourly_totals(batch: DataFrame, history: History) -> None:
 
     An order is dropped if its own topic partition had passed the end of its
     hour by more than the grace period.  Hours need no state: their parts add up.
+    Record ids are kept, to tell copies, until a copy would be dropped as well.
     """
-    seen = with_stream_time(batch, history)
-    end = F.window("timestamp", f"{HOUR_SECONDS} seconds").end
-    on_time = seen.withColumn("end", end).where(F.unix_micros("stream_time") <= F.unix_micros("end") + TOTALS_GRACE_SECONDS * 1_000_000)
-    orders = history.store_new("orders", R.decode_orders(batch.join(on_time, ["topic", "partition", "offset"], "left_semi")))
+    closes = F.unix_micros(F.window("timestamp", f"{HOUR_SECONDS} seconds").end) + TOTALS_GRACE_SECONDS * 1_000_000
+    rid = ["topic", "partition", "offset"]
+    on_time = with_stream_time(batch, history).where(F.unix_micros("stream_time") <= closes).select(*rid)
+    seen = history.kept("open_records")
+    new = batch.dropDuplicates(rid).join(on_time, rid, "left_semi").join(seen, rid, "left_anti").persist()
+    orders = R.decode_orders(new)
+    reached = advance_clock(batch, history)
+    still = seen.unionByName(new.select(*seen.columns)).join(reached, ["topic", "partition"])
+    history.keep("open_records", still.where(F.unix_micros("stream_time") <= closes).select(*seen.columns))
     hour = F.window("record_time", f"{HOUR_SECONDS} seconds").start.alias("window_start")
     history.store("hourly_totals", totals(orders.select("customer_id", hour, "amount"), "customer_id", "window_start"))
+    new.unpersist()
 
 
 def first_deliveries(batch: DataFrame, history: History) -> None:
@@ -67,10 +74,12 @@ def first_deliveries(batch: DataFrame, history: History) -> None:
 def start_order_table(spark: SparkSession, source: str, folder: str, update: Callable[[DataFrame, History], None], available_now: bool = True):
     """Start or resume a query that hands each micro-batch of an order log to ``update``."""
 
+    made: set[str] = set()
+
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            update(batch, History(batch.sparkSession, folder, batch_id))
+            update(batch, History(batch.sparkSession, folder, batch_id, made))
         finally:
             batch.unpersist()
 

@@ -193,3 +193,60 @@ def test_grace_sets_the_watermark_past_window_plus_grace(spark, tmp_path):
     stream = read_log(spark, str(tmp_path), streaming=True)
     plan = with_grace(stream, "timestamp", 10, 0)._jdf.queryExecution().logical().toString()
     assert "EventTimeWatermark" in plan and "10.001 seconds" in plan
+
+
+def run_left_join(spark, folder, orders, updates, limits):
+    """One more micro-batch of a left window join: records (id, partition, offset, seconds)."""
+    log(spark, "orders-topic", [(i, order_json(i, f"C{i}", at), p, n, at) for i, p, n, at in orders]).write.mode("append").parquet(f"{folder}/o")
+    log(spark, "customers-topic", [(i, customer_json(f"C{i}", "GOLD", at), p, n, at) for i, p, n, at in updates]).write.mode("append").parquet(f"{folder}/c")
+    run_available(lambda: J2.start_order_join(spark, f"{folder}/o", f"{folder}/c", folder, "window_left", limits))
+
+
+def tiers(spark, folder):
+    return sorted((r.orderId, r.customerTier) for r in J2.read_joined(spark, folder, "window_left").collect())
+
+
+def test_a_flushed_order_that_finds_its_update_later_counts_once(spark):
+    folder, limits = new_run_dir(spark, "test-flush"), J2.Limits(max_delay_seconds=60, partitions=2)
+    run_left_join(spark, folder, [("a", 0, 0, 100), ("b", 0, 1, 100)], [("x", 0, 0, 100)], limits)
+    J2.flush_unmatched(spark, folder, "window_left")
+    assert tiers(spark, folder) == [("a", "Unknown"), ("b", "Unknown")]
+    run_left_join(spark, folder, [("c", 0, 2, 101)], [("a", 0, 1, 105)], limits)
+    J2.flush_unmatched(spark, folder, "window_left")
+    assert tiers(spark, folder) == [("a", "GOLD"), ("b", "Unknown"), ("c", "Unknown")]
+
+
+def test_open_records_stay_level_and_unmatched_orders_come_by_themselves(spark):
+    folder, limits = new_run_dir(spark, "test-level"), J2.Limits(max_delay_seconds=60, partitions=2)
+    held = []
+    for i in range(6):
+        # Every other order has an update; two orders are delivered again, one of them when it has long been closed.
+        orders = [(f"{j}-{k}", 0, 4 * j + k, 200 * j + k) for j, ks in ((i - 2, [0]), (i - 1, [0]), (i, range(4))) for k in ks if j >= 0]
+        run_left_join(spark, folder, orders, [(f"{i}-{k}", 0, 2 * i + k // 2, 200 * i + k) for k in (0, 2)], limits)
+        now = History(spark, folder, i + 1)
+        held.append([now.kept(t).count() for t in ("open_orders", "open_updates", "open_records")])
+    assert held == [[4, 2, 6]] * 6
+    written = History(spark, folder)
+    assert written.before("unmatched").count() == 5 * 2 and written.before("too_late").count() == 4
+    J2.flush_unmatched(spark, folder, "window_left")
+    assert tiers(spark, folder) == sorted((f"{i}-{k}", "Unknown" if k % 2 else "GOLD") for i in range(6) for k in range(4))
+
+
+def test_a_silent_partition_keeps_everything_open(spark):
+    folder, limits = new_run_dir(spark, "test-silent"), J2.Limits(max_delay_seconds=60, partitions=3)
+    run_left_join(spark, folder, [("a", 0, 0, 0), ("b", 0, 1, 90_000)], [("x", 0, 0, 90_000)], limits)
+    run_left_join(spark, folder, [("c", 0, 2, 90_000)], [("a", 1, 0, 5)], limits)
+    J2.flush_unmatched(spark, folder, "window_left")
+    assert tiers(spark, folder) == [("a", "GOLD"), ("b", "Unknown"), ("c", "Unknown")]
+
+
+def test_progress_counts_equal_the_batch_join(spark, small):
+    orders = R.decode_orders(T.load_log(spark, small, "order_log").distinct())
+    joined = J2.asof_tier(orders, R.decode_customers(J2.load_log(spark, small, "customer_log").distinct()))
+    want = {}
+    for r in joined.collect():
+        counts = want.setdefault(r.partition, [0, 0])
+        counts[r.tier_at_order == "Unknown"] += 1
+    found = J2.order_enrichment_progress_stream(spark, small).collect()
+    assert {r.partition: [r.matched, r.unknown] for r in found} == want
+    assert all(r.records == r.invalid + r.matched + r.unknown for r in found) and sum(r.invalid for r in found) > 0
