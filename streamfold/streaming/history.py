@@ -23,6 +23,7 @@ STORED = {
     "clock": "topic string, partition int, stream_time timestamp",
     "open_records": "topic string, partition int, offset bigint, timestamp timestamp",
     "too_late": "key string, value string, topic string, partition int, offset bigint, timestamp timestamp",
+    "tier_status": "customer_id string, tier string, previous_tier string, updates bigint, changes bigint, since timestamp",
     "progress": "partition int, records bigint, invalid bigint, matched bigint, unknown bigint",
     "output": "key string, value string, order_at struct<partition:int,offset:bigint>, update_at struct<partition:int,offset:bigint>",
     "rejects": "topic string, partition int, offset bigint, reason string",
