@@ -24,7 +24,7 @@ from streamfold.llm.frames import annotate, free_name, unpack
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART_BACKWARDS = re.compile(r"[A-Za-z0-9._%+-]+")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-NUMBER_CHAIN = re.compile(r"[0-9]++(?:\.[0-9]++)++")
+NUMBER_CHAIN = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++)++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 

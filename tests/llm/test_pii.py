@@ -1,3 +1,4 @@
+import time
 import random
 import re
 
@@ -63,8 +64,10 @@ def test_prose_is_left_alone():
 
 
 def test_long_runs_take_linear_time():
-    for text in ("a" * 200_000 + "@", "0" * 9_000 + ".1.1.1", "1" * 200_000, "1." * 100_000, "+" * 200_000, "@" * 200_000, "a dot " * 50_000 + "(at) a.b", "a at " * 50_000 + "b.c"):
+    for text in ("a" * 200_000 + "@", "0" * 9_000 + ".1.1.1", "1" * 200_000, "1." * 100_000, "+" * 200_000, "@" * 200_000, "a dot " * 50_000 + "(at) a.b", "a at " * 50_000 + "b.c", "7" * 1_000_000):
+        start = time.process_time()
         all_spans(text)
+        assert time.process_time() - start < 5
 
 
 def test_redact_keeps_rows_and_columns(spark):
