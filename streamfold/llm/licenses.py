@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 
 from streamfold.llm.license_texts import license_forms
 
-# A line that only states who holds the copyright, as opposed to one that speaks of copyright.
-COPYRIGHT_LINE = r"(?m)^[\s*#/]*+(?:copyright\s*+(?:\(c\)|©|&copy;|[0-9<\[{])|\(c\)|©|all rights reserved)[^\n]*+$"
+# A notice that only states who holds the copyright, as opposed to a line that speaks of copyright.  It may go on for
+# two lines more, up to a blank one, unless these grant something.
+STATEMENT = (
+    r"(?:copyright\s*+(?:\(c\)|©|&copy;|:|[0-9<\[{])|copyright [^\n]{1,100}(?:19|20)[0-9]{2}[ .\r]*$|\(c\)|©|all rights reserved)"
+)
+MORE = r"(?:(?:\n(?![^\n]*(?:permi|redistribut|licen[cs]e))[^\n]*[^\s][^\n]*+){1,2}(?=\n\s*?\n|\s*\z))?"
+COPYRIGHT_LINE = rf"(?m)^[\s*#/]*+{STATEMENT}[^\n]*+{MORE}"
+# The clause that protects a name has the holder's own in many copies; both in canonical form.
+HOLDER = r"neither the name of (?:[^ ]+ ){1,12}?nor the names"
+ANY_HOLDER = "neither the name of the copyright holder nor the names"
 # Spellings that mean the same in a licence; both sides in canonical form.
 EQUIVALENT = (
     ("licence", "license"),
@@ -31,12 +39,12 @@ EQUIVALENT = (
 
 def canonical(text: Column) -> Column:
     """The text in lower case, as words with single spaces between them, without
-    copyright lines and with one spelling for words that have several."""
+    copyright notices and holders' names, and with one spelling for words that have several."""
     out = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]++", " "))
     for word, same in EQUIVALENT:
         out = F.replace(out, F.lit(word), F.lit(same))
-    return out
+    return F.regexp_replace(out, HOLDER, ANY_HOLDER)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:

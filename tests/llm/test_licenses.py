@@ -20,6 +20,17 @@ def test_variants_are_named_and_others_are_not(spark):
     assert not any(found[i] for i, _ in TEXTS)
 
 
+def test_notices_and_holders_in_any_form(spark):
+    body, bsd = LICENSE_TEXTS["MIT"].split("\n\n", 1)[1], LICENSE_TEXTS["BSD-3-Clause"]
+    # Made-up holders.
+    notices = ["Copyright Jane Doe 2020", "Copyright: 2020 Jane", "Copyright (c) 2020 Jane Doe,\n  John Doe\n  and others", "COPYRIGHT JANE DOE 2020.\r"]
+    files = [f"MIT License\n\n{n}\n\n{body}" for n in notices] + [f"Copyright (c) 2020 Jane\n{body}", f"{body}\nCopyright (c) 2020\nJane Doe\n"]
+    files += [bsd.replace("the copyright holder nor", f"{n} nor") for n in ("Jane Doe", "the University of Nowhere, Inc.,")]
+    files += [bsd.replace("nor the names of its contributors\n   may", "may")]
+    found = {r.doc_id: r.license_id for r in scan_licenses(documents(spark, list(enumerate(files))), known_licenses(spark)).collect()}
+    assert [found[i] for i in range(len(files))] == ["MIT"] * 6 + ["BSD-3-Clause"] * 2 + [None]
+
+
 def test_usual_forms_are_named(spark):
     body = LICENSE_TEXTS["MIT"].split("\n\n", 1)[1]
     apache = LONG_TEXTS["Apache-2.0"]
