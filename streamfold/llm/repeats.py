@@ -7,9 +7,9 @@ All suffixes of a corpus cannot be sorted in one place, so they are dealt out by
 an anchor: the smallest hash of the short byte strings within the next
 ``MIN_BYTES``.  Equal strings have equal anchors and so meet in the same bucket,
 at any scale.  Neighbouring positions mostly share their anchor and travel as
-one *stretch* of text.  Each bucket sorts the suffixes of its stretches; where
-neighbours in that order agree for ``MIN_BYTES``, the previous and next smaller
-owners tell whether a suffix has an earlier match.
+one *stretch* of text.  Each bucket sorts the suffixes of its stretches; the
+previous and next suffix in that order with a smaller owner give the longest match
+in an earlier document, which counts if it reaches ``MIN_BYTES``.
 """
 
 from __future__ import annotations
@@ -108,12 +108,23 @@ def digests_in_slices(data: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
-def same_strings(anchor: np.ndarray, digest: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort stretches so that equal ones are together: (order, whether a new string begins)."""
+def same_strings(anchor: np.ndarray, digest: np.ndarray, length: np.ndarray, data: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort stretches so that equal ones are together: (order, whether a new string begins).
+
+    Digests bring them together; then each is compared, byte by byte, with the one before.
+    """
     key = mixed(anchor + digest * OTHER + length.astype(np.uint64))
     order = np.argsort(key)
     key = key[order]
-    return order, np.r_[True, key[1:] != key[:-1]]
+    new = np.r_[True, (key[1:] != key[:-1]) | (length[order[1:]] != length[order[:-1]])]
+    again = np.flatnonzero(~new)
+    size = length[order[again]]
+    ends = np.cumsum(size)
+    cuts = np.unique(np.r_[0, np.searchsorted(ends, np.arange(SLICE, ends[-1] if len(ends) else 0, SLICE)), len(again)])
+    for a, b in zip(cuts, cuts[1:]):
+        here, there = (data[ranges(place[order[again[a:b] - back]], size[a:b])] for back in (0, 1))
+        new[again[a:b]] = np.logical_or.reduceat(here != there, ends[a:b] - size[a:b] - (ends[a] - size[a]))
+    return order, new
 
 
 class Share:
@@ -141,7 +152,7 @@ class Share:
             at += len(text)
         anchor, place, length, digest, doc, first = (np.concatenate(c) for c in zip(*parts))
         self.held, self.size = [], 0
-        order, new = same_strings(anchor, digest, length)
+        order, new = same_strings(anchor, digest, length, data, place)
         owner = np.minimum.reduceat(doc[order], np.flatnonzero(new))[np.cumsum(new) - 1]
         later = doc[order] > owner
         gone, sent = np.sort(order[later]), np.sort(order[~later])
@@ -208,17 +219,34 @@ def suffix_runs(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.nd
     return order, new
 
 
+def previous_smaller(owners: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """The last place before each one, in its run, with a smaller owner; -1 if there is none."""
+    found = np.arange(-1, len(owners) - 1)
+    open_ = np.arange(len(owners))
+    while len(open_):
+        # All between a place and the one found so far have no smaller owner, so what was found there is next.
+        at = found[open_]
+        inside = (at >= 0) & (run[at] == run[open_])
+        found[open_[~inside]] = -1
+        open_, at = open_[inside], at[inside]
+        higher = owners[at] >= owners[open_]
+        open_ = open_[higher]
+        found[open_] = found[at[higher]]
+    return found
+
+
 def has_previous_factor(order: np.ndarray, new: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Whether each suffix also starts in a document before its owner.
+    """Whether the longest previous factor of each suffix reaches the depth to which they are sorted.
 
-    Within a run of suffixes that agree for the whole depth, a longest previous
-    factor reaches that depth if a smaller owner stands before or after.  So it
-    is enough to compare each owner with the smallest one of its run.
+    Among the suffixes of documents before its owner, the one that agrees longest
+    with it is the nearest before or the nearest after it in the order.  Either
+    agrees for the whole depth just if it is in the same run.
     """
-    run = np.cumsum(new) - 1
-    owners = owner[order]
-    found = np.empty(len(order), bool)
-    found[order] = np.minimum.reduceat(owners, np.flatnonzero(new))[run] < owners
+    tied = np.flatnonzero(~(new & np.r_[new[1:], True]))
+    owners, run = owner[order[tied]], np.cumsum(new)[tied]
+    before, after = previous_smaller(owners, run), previous_smaller(owners[::-1], run[::-1])[::-1]
+    found = np.zeros(len(order), bool)
+    found[order[tied]] = (before >= 0) | (after >= 0)
     return found
 
 
@@ -242,7 +270,7 @@ def repeated_spans(payloads: list[bytes], least: int = MIN_BYTES) -> tuple[np.nd
     data = data[ranges(place[rows], length)]
     place = np.cumsum(length) - length
     # Equal stretches are one string, owned by its first document; later documents lose it whole.
-    order, new = same_strings(anchor, digests_in_slices(data, length), length)
+    order, new = same_strings(anchor, digests_in_slices(data, length), length, data, place)
     string = np.empty(len(order), np.int64)
     string[order] = np.cumsum(new) - 1
     heads = order[new]

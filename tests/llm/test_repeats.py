@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+import numpy as np
 from streamfold.llm import repeats
 from streamfold.llm.repeats import remove_repeats
 
@@ -39,6 +40,22 @@ def test_removes_exactly_what_earlier_documents_have(spark, monkeypatch):
     assert sorted(map(tuple, rows)) == by_definition(docs)
 
 
+def test_smaller_owners_are_the_nearest_in_a_run():
+    rng = np.random.default_rng(2)
+    for top in (2, 5, 100):
+        owners, run = rng.integers(0, top, 300), np.sort(rng.integers(0, 12, 300))
+        want = [max((j for j in range(i) if run[j] == run[i] and owners[j] < owners[i]), default=-1) for i in range(300)]
+        assert repeats.previous_smaller(owners, run).tolist() == want
+
+
+def test_strings_with_one_digest_are_told_apart_by_their_bytes():
+    data = np.frombuffer(b"aaaabbbbaaaacccc", np.uint8)
+    same = np.full(4, 7, np.uint64)
+    order, new = repeats.same_strings(same, same, np.full(4, 4), data, np.arange(0, 16, 4))
+    strings = np.cumsum(new)[np.argsort(order)]
+    assert all(strings[i] != strings[j] for i, j in ((0, 1), (0, 3), (1, 2), (1, 3), (2, 3)))
+
+
 def test_odd_documents(spark):
     docs = [t for t in TEXTS if t[0] != 10] + [(11, "word " * 3_000), (12, "word " * 20)]
     rows = remove_repeats(documents(spark, [*docs, (None, TEXTS[0][1])])).collect()
