@@ -30,7 +30,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, FloatType, Inte
 
 from streamfold.llm.frames import steps, stored, unpack
 
-BLOCK_BYTES = 10_000_000
+BLOCK_BYTES = 8_000_000
 SPLIT_CHARS = 1_000_000
 HIDDEN = 32
 AROUND = (-2, -1, 1, 2)
@@ -40,7 +40,7 @@ SLICE = 16_384
 RATE = 1.0
 # Each document trains in one of the rounds; the tasks' models are averaged after each.
 ROUNDS = 2
-# Signs by which a neighbour is noted, on each side; a word's sums of them describe its contexts.
+# Signs, each 0 or 1, by which a neighbour is noted, on each side; a word's sums of them describe its contexts.
 SIGNS = 8
 # Weights that are averaged together.
 PIECE = 4_096
@@ -145,7 +145,7 @@ def word_contexts(blocks: DataFrame) -> DataFrame:
                     continue
                 hashes = np.array([zlib.crc32(w.encode()) for w in words.to_pylist()], np.uint32)
                 bits = np.unpackbits(((hashes * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)[:, None], axis=1)
-                signs = np.r_[bits * 2.0 - 1, np.zeros((1, SIGNS))].T.copy()
+                signs = np.r_[bits.astype(float), np.zeros((1, SIGNS))].T.copy()
                 line = line_of(from_bytes(rows.as_py())[-1], len(words))
                 # The line starts and ends with an edge, which takes the sums of what stands beside it.
                 sums = [np.bincount(line[here], sign[line[there]], len(words) + 1)[:-1] for here, there in NEXT_TO for sign in signs]
