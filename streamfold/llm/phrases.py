@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,8 +35,10 @@ LONGEST = 5
 TOP = 2_000
 SHARES = 256
 # Text that a task holds until it cuts off a block, and the bits of each bitmap.
-HELD_BYTES = 8_000_000
+HELD_BYTES = 6_000_000
 BITS = 1 << 26
+# Edges that a task holds to sum equal ones.
+HELD_ROWS = 400_000
 # The part of a digest that rare rows are told apart by; fewer bits make less to shuffle.
 DIGEST = np.uint64((1 << 40) - 1)
 UNKNOWN_LANG = "und"
@@ -131,7 +134,7 @@ def marked(bits: np.ndarray, digests: np.ndarray) -> np.ndarray:
 
 
 COUNTS = StructType([StructField("digest", LongType()), StructField("n", LongType())])
-EDGES = StructType([StructField("lang", StringType()), StructField("words", ArrayType(StringType())), StructField("n", LongType())])
+EDGES = StructType([StructField("lang", StringType()), StructField("words", StringType()), StructField("n", LongType())])
 
 
 def rows_from(digests: np.ndarray, line: np.ndarray, known: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -181,7 +184,27 @@ def edges_of(lang: str, words: pa.Array, line: np.ndarray, width: np.ndarray) ->
     ends = np.cumsum(width)
     flat = line[np.repeat(row - (ends - width), width) + np.arange(ends[-1] if len(ends) else 0)]
     phrases = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), words.take(pa.array(flat)))
-    return pa.RecordBatch.from_arrays([pa.array([lang] * len(row), pa.string()), phrases, pa.array(counts, pa.int64())], names=EDGES.names)
+    columns = [pa.array([lang] * len(row), pa.string()), pc.binary_join(phrases, " "), pa.array(counts, pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, names=EDGES.names)
+
+
+def summed(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edges of several blocks, equal ones as one; those that hardly repeat are passed on."""
+
+    def together(parts: list[pa.RecordBatch]) -> pa.Table:
+        found = pa.Table.from_batches(parts).group_by(["lang", "words"]).aggregate([("n", "sum")])
+        return found.select(["lang", "words", "n_sum"]).rename_columns(EDGES.names).combine_chunks()
+
+    held: list[pa.RecordBatch] = []
+    for part in edges:
+        held.append(part)
+        if sum(map(len, held)) > HELD_ROWS:
+            held = together(held).to_batches()
+            if sum(map(len, held)) > HELD_ROWS // 2:
+                yield from held
+                held = []
+    if held:
+        yield from together(held).to_batches()
 
 
 def graph_edges(blocks: DataFrame, known: list[np.ndarray]) -> DataFrame:
@@ -189,8 +212,8 @@ def graph_edges(blocks: DataFrame, known: list[np.ndarray]) -> DataFrame:
     shared = blocks.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words, digests, line in opened(batches):
-            yield edges_of(lang, words, line, np.sum([fine for _, fine in rows_from(digests, line, shared.value)], axis=0))
+        widths = ((lang, words, line, rows_from(digests, line, shared.value)) for lang, words, digests, line in opened(batches))
+        yield from summed(edges_of(lang, words, line, np.sum([fine for _, fine in rows], axis=0)) for lang, words, line, rows in widths)
 
     return blocks.mapInArrow(run, EDGES).groupBy("lang", "words").agg(F.sum("n").alias("n"))
 
@@ -208,7 +231,8 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataF
         known.append(frequent_rows(blocks, known, least))
     edges = graph_edges(blocks, known)
     # Each edge adds its weight to everything that it begins with.
-    begins = F.transform(F.sequence(F.lit(2), F.size("words")), lambda k: F.array_join(F.slice("words", 1, k), " "))
+    parts = F.split("words", " ")
+    begins = F.transform(F.sequence(F.lit(2), F.size(parts)), lambda k: F.array_join(F.slice(parts, 1, k), " "))
     counts = edges.select("lang", F.explode(begins).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return stored(words.unionByName(counts.where(F.col("n") >= least)), "phrases"), totals
 
