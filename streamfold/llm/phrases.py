@@ -192,7 +192,7 @@ def summed(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The edges of several blocks, equal ones as one; those that hardly repeat are passed on."""
 
     def together(parts: list[pa.RecordBatch]) -> pa.Table:
-        found = pa.Table.from_batches(parts).group_by(["lang", "words"]).aggregate([("n", "sum")])
+        found = pa.Table.from_batches(parts).group_by(["lang", "words"], use_threads=False).aggregate([("n", "sum")])
         return found.select(["lang", "words", "n_sum"]).rename_columns(EDGES.names).combine_chunks()
 
     held: list[pa.RecordBatch] = []
