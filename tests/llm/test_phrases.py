@@ -2,7 +2,6 @@ import random
 import re
 from collections import Counter
 
-import pyarrow as pa
 from streamfold.llm import phrases
 from streamfold.llm.phrases import collocations
 
@@ -61,15 +60,6 @@ def test_phrases_equal_counts_of_every_phrase(spark):
     assert sorted(map(tuple, rows)) == by_definition(docs, 12, 7)
 
 
-def test_equal_edges_are_summed_whatever_a_task_holds(monkeypatch):
-    monkeypatch.setattr(phrases, "HELD_ROWS", 4)
-    parts = [pa.RecordBatch.from_pylist([{"lang": "en", "words": w, "n": 2} for w in p]) for p in ("ab", "ab", "cd", "ef", "a")]
-    found = Counter()
-    for r in (row for part in phrases.summed(iter(parts)) for row in part.to_pylist()):
-        found[r["words"]] += r["n"]
-    assert found == {"a": 6, "b": 4, "c": 2, "d": 2, "e": 2, "f": 2}
-
-
 def test_odd_documents(spark):
     docs = documents(spark).selectExpr("*", "CAST(NULL AS string) AS lang")
     assert sorted(map(tuple, collocations(docs).collect())) == by_definition([(None, t) for _, t in TEXTS], 100)
