@@ -285,9 +285,9 @@ OUTER_RESULT_JSON = (
 )
 
 
-def read_customer_orders(records: DataFrame) -> DataFrame:
-    """CustomerOrder JSON records as typed rows."""
-    rows = decode_topic(records, CUSTOMER_ORDER_JSON)
+def read_customer_orders(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """CustomerOrder JSON records as typed rows, with the columns ``keep`` beside them."""
+    rows = decode_topic(records, CUSTOMER_ORDER_JSON, keep)
     return rows.withColumn("timestamp", R.epoch_seconds_to_timestamp(F.col("timestamp")))
 
 

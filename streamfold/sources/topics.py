@@ -17,9 +17,9 @@ from streamfold.functions.records import encode_json
 TOPIC_SCHEMA = "key string, value string"
 
 
-def to_records(df: DataFrame, key: Column, value_cols: list[Column]) -> DataFrame:
-    """Typed rows to keyed JSON records; nulls are written as JSON null."""
-    return df.select(key.cast("string").alias("key"), encode_json(*value_cols).alias("value"))
+def to_records(df: DataFrame, key: Column, value_cols: list[Column], keep: list[str] | None = None) -> DataFrame:
+    """Typed rows to keyed JSON records; nulls are written as JSON null.  ``keep`` columns go beside them."""
+    return df.select(key.cast("string").alias("key"), encode_json(*value_cols).alias("value"), *(keep or []))
 
 
 def write_topic(records: DataFrame, path: str, partition_by: str | None = None, mode: str = "errorifexists") -> None:
@@ -33,10 +33,10 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def decode_topic(records: DataFrame, value_schema: StructType | str) -> DataFrame:
-    """Keyed JSON records back to typed columns (key first)."""
+def decode_topic(records: DataFrame, value_schema: StructType | str, keep: list[str] | None = None) -> DataFrame:
+    """Keyed JSON records back to typed columns (key first, then ``keep``)."""
     parsed = F.from_json("value", value_schema, {"mode": "FAILFAST"})
-    return records.select("key", parsed.alias("_v")).select("key", "_v.*")
+    return records.select("key", *(keep or []), parsed.alias("_v")).select("key", *(keep or []), "_v.*")
 
 
 def publish(df: DataFrame, key: Column, value_cols: list[Column], path: str) -> DataFrame:
