@@ -10,42 +10,32 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from streamfold.functions import records as R
 from streamfold.session import apply_conf, new_run_dir
 from streamfold.sources.logs import CUSTOMER_LOG, load_log, read_log
 from streamfold.streaming.history import History
+from streamfold.streaming.keyed import KeyedStream
 from streamfold.streaming.runner import replay_in_batches, run_available, start_batch_sink
 
 
-def fold_by_key(rows: DataFrame, key: str, seed: Callable[[tuple], tuple], reduce: Callable[[tuple, tuple], tuple], result: StructType) -> DataFrame:
-    """Fold a stream's rows by ``key``; returns the keys that changed, each with its new accumulator.
+def fold_by_key(rows: DataFrame, key: str, seed: Callable[[tuple], tuple], reduce: Callable[[tuple, tuple], tuple], result: StructType) -> KeyedStream:
+    """Fold a stream's rows by ``key``; emits the keys that changed, each with its new accumulator.
 
     ``rows`` needs a column ``offset``; a row at or below the last folded offset
     of its key is a copy and is left out.  The other columns reach ``seed``, which
     makes an accumulator of a key's first row, and ``reduce`` as one tuple.
     ``result`` has the accumulator's fields.  A null key has no fold.
     """
-    columns = [c for c in rows.columns if c not in (key, "offset")]
-    state_type = StructType([StructField("last_offset", LongType()), *result])
+    def fold(now: tuple | None, new: Iterator[tuple]) -> tuple[tuple, list[tuple]]:
+        for row in new:
+            now = seed(row) if now is None else reduce(now, row)
+        return now, [now]
 
-    def fold(name: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, *now = state.get if state.exists else (-1,)
-        new = pd.concat(parts).sort_values("offset", kind="stable").drop_duplicates("offset")
-        new = new[new["offset"] > last]
-        if len(new):
-            for row in new[columns].itertuples(index=False, name=None):
-                now = reduce(tuple(now), row) if now else seed(row)
-            state.update((int(new["offset"].iloc[-1]), *now))
-            yield pd.DataFrame([(*name, *now)], columns=[key, *result.names]).astype(object)
-
-    out = StructType([rows.schema[key], *result])
-    return rows.where(F.col(key).isNotNull()).groupBy(key).applyInPandasWithState(fold, out, state_type, "update", GroupStateTimeout.NoTimeout)
+    return KeyedStream(rows, key, fold, result, result)
 
 
 def begin_status(row: tuple) -> tuple:
@@ -69,10 +59,10 @@ def start_tier_status(spark: SparkSession, source: str, folder: str, available_n
     updates = R.decode_customers(read_log(spark, source, streaming=True))
     updates = updates.select("customer_id", "offset", "tier", F.unix_micros("record_time").alias("at"))
     status = fold_by_key(updates, "customer_id", begin_status, next_status, STATUS)
-    status = status.withColumn("since", F.timestamp_micros("since_micros")).drop("since_micros")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        History(batch.sparkSession, folder, batch_id).store("tier_status", batch)
+        timed = batch.withColumn("since", F.timestamp_micros("since_micros")).drop("since_micros")
+        History(batch.sparkSession, folder, batch_id).store("tier_status", timed)
 
     return start_batch_sink(status, "tier-status", f"{folder}/checkpoint", emit, "update", available_now)
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streamfold.operators.eventtime import stream_time
 
@@ -45,18 +46,22 @@ FLUSH_BATCH = 2**31 - 1
 class History:
     """Reads what was stored before micro-batch ``batch_id``, and stores what that one adds."""
 
-    def __init__(self, spark: SparkSession, folder: str, batch_id: int = FLUSH_BATCH, made: set[str] | None = None):
-        """``made`` is shared by the micro-batches of one run: the versions of whole tables that it has written."""
-        self.spark, self.folder, self.batch_id = spark, folder, batch_id
+    def __init__(self, spark: SparkSession, folder: str, batch_id: int = FLUSH_BATCH, made: set[str] | None = None,
+                 tables: dict[str, str | StructType] = STORED):
+        """``made`` is shared by the micro-batches of one run: the versions of whole tables that it has written.
+
+        ``tables`` has the columns of each table.
+        """
+        self.spark, self.folder, self.batch_id, self.tables = spark, folder, batch_id, tables
         self.made = set() if made is None else made
 
     def all(self, name: str) -> DataFrame:
         """All rows so far, with the batch_id that stored them."""
-        return self.spark.read.schema(f"{STORED[name]}, batch_id int").parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(f"{self.tables[name]}, batch_id int").parquet(f"{self.folder}/{name}")
 
     def before(self, name: str) -> DataFrame:
         if self.batch_id == 0:
-            return self.spark.createDataFrame([], STORED[name])
+            return self.spark.createDataFrame([], self.tables[name])
         return self.all(name).where(F.col("batch_id") < self.batch_id).drop("batch_id")
 
     def latest(self, name: str, key: str) -> DataFrame:
@@ -70,13 +75,13 @@ class History:
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         path = f"{self.folder}/{name}/batch_id={self.batch_id}"
         rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(STORED[name]).parquet(path)
+        return self.spark.read.schema(self.tables[name]).parquet(path)
 
     def kept(self, name: str) -> DataFrame:
         """A whole table as the micro-batch before this one left it."""
         if self.batch_id == 0:
-            return self.spark.createDataFrame([], STORED[name])
-        return self.spark.read.schema(STORED[name]).parquet(f"{self.folder}/{name}/batch_id={self.batch_id - 1}")
+            return self.spark.createDataFrame([], self.tables[name])
+        return self.spark.read.schema(self.tables[name]).parquet(f"{self.folder}/{name}/batch_id={self.batch_id - 1}")
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a whole table for the next micro-batch.

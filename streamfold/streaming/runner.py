@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from streamfold.streaming.keyed import KeyedStream
+
 
 def run_available(writer_factory: Callable[[], StreamingQuery]) -> None:
     """Start a query that processes everything available, and wait for it."""
@@ -40,10 +42,13 @@ def start_file_sink(df: DataFrame, name: str, path: str, checkpoint: str, mode:
     return w.start()
 
 
-def start_batch_sink(df: DataFrame, name: str, checkpoint: str, fn: Callable[[DataFrame, int], None],
+def start_batch_sink(df: DataFrame | KeyedStream, name: str, checkpoint: str, fn: Callable[[DataFrame, int], None],
                      mode: str = "update", available_now: bool = True) -> StreamingQuery:
     """Hand each micro-batch to ``fn(batch_df, batch_id)``; ``fn`` must be
-    idempotent per batch id, since a batch can be replayed after a failure."""
+    idempotent per batch id, since a batch can be replayed after a failure.
+    Of a keyed stream it gets what the micro-batch emits."""
+    if isinstance(df, KeyedStream):
+        df, fn = df.rows, df.emitting(checkpoint, fn)
     w = df.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(mode).foreachBatch(fn)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
     return w.start()

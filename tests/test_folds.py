@@ -37,3 +37,17 @@ def test_a_reducer_need_not_be_associative(spark):
     for v in values[1:]:
         want = v - 2 * want
     assert found == {"k": want}
+
+
+def test_keys_are_scanned_together(spark):
+    # One pass over each partition: the cost follows the rows, not the number of keys.
+    rows = spark.range(3000).selectExpr("CAST(id % 1000 AS string) AS key", "id AS offset", "id AS v")
+    folded = fold_by_key(rows, "key", lambda r: r, lambda a, r: (a[0] * 2 + r[0],), StructType.fromDDL("v bigint"))
+    none = spark.createDataFrame([], folded._table())
+    first = folded.advance(rows.where("offset < 2000"), none)
+    assert "FlatMapGroups" not in first._jdf.queryExecution().toString()
+    # The rows of the first part come again and count once; keys without new rows emit nothing.
+    then = {r.key: r for r in folded.advance(rows.where("offset < 2500"), first.localCheckpoint()).collect()}
+    assert len(then) == 1000
+    assert (then["7"].state_0, then["7"].offset, then["7"].emitted) == ((7 * 2 + 1007) * 2 + 2007, 2007, [(((7 * 2 + 1007) * 2 + 2007),)])
+    assert (then["900"].state_0, then["900"].offset, then["900"].emitted) == (900 * 2 + 1900, 1900, None)
