@@ -9,6 +9,7 @@ window has ended and the grace period has passed.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -187,33 +188,19 @@ def with_grace(df: DataFrame, time: str, size_seconds: float, grace_seconds: flo
 
 
 ANCHORED_STATE = "stream_t long, newest long, open string"
-ANCHORED_CHANGES = "key string, window_start_us long, records long, first_offset long, last_offset long"
+ANCHORED_CHANGES = "window_start_us long, records long, first_offset long, last_offset long"
 
 
 def anchored_step(size_us: int, grace_us: int):
-    """Per key and micro-batch: continue the anchored-window rule from the
-    stored state and emit every window that changed or closed."""
-
-    def step(key, batches, state):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True).drop_duplicates(["offset"]).sort_values("offset", kind="stable")
-        st = _AnchoredState.from_state(key[0], size_us, grace_us, state.get if state.exists else None)
+    """Continue a key's anchored windows from its stored state with new (time,
+    offset) rows; returns the new state and every window that changed or closed."""
+
+    def step(state: tuple | None, rows: Iterator[tuple]) -> tuple[tuple, list[tuple]]:
+        st = _AnchoredState.from_state(None, size_us, grace_us, state)
         before = {w[0]: tuple(w) for w in st.open}
-        for t, off in zip(rows["t"].to_numpy(), rows["offset"].to_numpy()):
-            st.add(int(t), int(off))
-        changed = [w for w in st.drain(final=False) + st.open if before.get(w[0]) != tuple(w)]
-        state.update(st.to_state())
-        if changed:
-            yield pd.DataFrame(
-                {
-                    "key": [key[0]] * len(changed),
-                    "window_start_us": [w[0] for w in changed],
-                    "records": [w[1] for w in changed],
-                    "first_offset": [w[2] for w in changed],
-                    "last_offset": [w[3] for w in changed],
-                }
-            )
+        for t, off in rows:
+            st.add(t, off)
+        changed = [tuple(w) for w in st.drain(final=False) + st.open if before.get(w[0]) != tuple(w)]
+        return st.to_state(), changed
 
     return step

@@ -94,13 +94,3 @@ def reduce_by_key(df: DataFrame, key: str, order: list[str], bucket: Column, red
     partial = chunks.groupBy(key, "_b").applyInPandas(lambda p: fold(p, order), out_schema)
     final = partial.groupBy(key).applyInPandas(lambda p: fold(p, ["_b"]), out_schema)
     return final.drop("_b")
-
-
-def process_by_key(df: DataFrame, key: str, processor, output_schema: str, state_schema: str,
-                   mode: str = "append") -> DataFrame:
-    """A custom per-key processor with state kept across micro-batches
-    (``applyInPandasWithState``): ``processor(key, batches, state)`` yields
-    output frames and updates ``state``.  Streams only."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    return df.groupBy(key).applyInPandasWithState(processor, output_schema, state_schema, mode, GroupStateTimeout.NoTimeout)

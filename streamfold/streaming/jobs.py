@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streamfold.functions import records as R
-from streamfold.operators.tables import process_by_key
+from streamfold.operators.eventtime import ANCHORED_CHANGES, ANCHORED_STATE, anchored_step
 from streamfold.plans import posts as P
 from streamfold.session import apply_conf, new_run_dir
 from streamfold.sources.logs import CUSTOMER_LOG, POST_LOG, load_log, read_log
 from streamfold.sources.topics import decode_topic, to_records
+from streamfold.streaming.keyed import KeyedStream
 from streamfold.streaming.runner import replay_in_batches, run_available, start_batch_sink, start_file_sink
 
 REPLAY_BATCHES = 3
@@ -160,14 +162,12 @@ def route_posts_stream(spark: SparkSession, source: str, folder: str, checkpoint
 # ---- anchored update windows on a stream ---------------------------------------------
 
 
-def anchored_windows_stream(updates: DataFrame, size_seconds: float, grace_seconds: float) -> DataFrame:
+def anchored_windows_stream(updates: DataFrame, size_seconds: float, grace_seconds: float) -> KeyedStream:
     """Anchored windows per customer kept as state (open windows, stream time,
     newest start); each micro-batch emits the windows it changed."""
-    from streamfold.operators.eventtime import ANCHORED_CHANGES, ANCHORED_STATE, anchored_step
-
-    narrow = updates.select(F.col("customer_id").alias("key"), F.unix_micros("record_time").alias("t"), "offset")
+    narrow = updates.select(F.col("customer_id").alias("key"), "offset", F.unix_micros("record_time").alias("t"), F.col("offset").alias("at"))
     step = anchored_step(int(round(size_seconds * 1e6)), int(round(grace_seconds * 1e6)))
-    return process_by_key(narrow, "key", step, ANCHORED_CHANGES, ANCHORED_STATE, "update")
+    return KeyedStream(narrow, "key", step, StructType.fromDDL(ANCHORED_STATE), StructType.fromDDL(ANCHORED_CHANGES))
 
 
 def start_anchored_windows(spark: SparkSession, source: str, changes: str, checkpoint: str,

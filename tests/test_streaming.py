@@ -168,6 +168,15 @@ def test_anchored_windows_stream_equals_batch(spark, small):
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.select(*streamed.columns).collect()))
 
 
+def test_a_copied_update_counts_once_in_its_window(spark):
+    # The second part brings a record of the first one again.
+    folder, updates = new_run_dir(spark, "test-anchored-copy"), [("a", customer_json("a", "GOLD", 0), 0, i, i) for i in range(3)]
+    for part in (updates[:2], updates[1:]):
+        log(spark, "customers-topic", part).write.mode("append").parquet(f"{folder}/in")
+        run_available(lambda: J.start_anchored_windows(spark, f"{folder}/in", f"{folder}/changes", f"{folder}/checkpoint"))
+    assert [(r.records, r.first_offset, r.last_offset) for r in J.read_anchored_windows(spark, f"{folder}/changes").collect()] == [(3, 0, 2)]
+
+
 def test_topics_replayed_as_a_stream_equal_the_batch_replay(spark, small):
     from streamfold.plans import logs as L
     from streamfold.sources.logs import CUSTOMER_LOG, ORDER_LOG, POST_LOG, load_log, replay_topics
