@@ -20,6 +20,7 @@ or doubled by a restart.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +33,7 @@ from streamfold.operators.eventtime import is_late
 from streamfold.operators.joins import window_join
 from streamfold.plans.enrichment import GRACE_SECONDS, JOIN_WINDOW_SECONDS, MODE_FOLDERS, asof_tier, read_customer_orders, read_outer_results
 from streamfold.session import apply_conf, new_run_dir
-from streamfold.sources.logs import CUSTOMER_LOG, ORDER_LOG, load_log, read_log
+from streamfold.sources.logs import CUSTOMER_LOG, ORDER_LOG, RECORD_ID, load_log, read_log
 from streamfold.streaming.history import History, advance_clock, low_watermark, with_stream_time
 from streamfold.streaming.runner import replay_in_batches, run_available, start_batch_sink
 
@@ -96,15 +97,22 @@ class Limits:
         return None if low is None else low - round(self.max_delay_seconds * 1_000_000)
 
 
-def new_records(batch: DataFrame, history: History, horizon: int | None) -> DataFrame:
-    """The micro-batch without copies of earlier records, and without those from before the horizon."""
-    rid = ["topic", "partition", "offset"]
-    batch = batch.dropDuplicates(rid).join(history.kept("open_records"), rid, "left_anti")
-    if horizon is None:
-        return batch
-    too_late = F.unix_micros("timestamp") < horizon
-    history.store("too_late", batch.where(too_late).drop("side"))
-    return batch.where(~too_late)
+def new_records(batch: DataFrame, history: History, horizon: int | None, limits: Limits, drop_late: bool) -> DataFrame:
+    """The ids and times of the micro-batch's records, without copies of earlier ones and those from before the horizon.
+
+    Only ids are compared here, so no payloads are held in memory for it.
+    """
+    seen = history.kept("open_records")
+    ids = batch.select(*RECORD_ID, "timestamp", "side").distinct()
+    if horizon is not None:
+        too_late = F.unix_micros("timestamp") < horizon
+        history.store("too_late", batch.where(too_late).drop("side").dropDuplicates(RECORD_ID).join(seen, RECORD_ID, "left_anti"))
+        ids = ids.where(~too_late)
+    ids = ids.join(seen, RECORD_ID, "left_anti")
+    if drop_late:
+        on_time = with_stream_time(batch, history).where(~is_late(F.col("timestamp"), F.col("stream_time"), limits.window_seconds, GRACE_SECONDS))
+        ids = ids.join(on_time, RECORD_ID, "left_semi")
+    return ids
 
 
 def report_progress(records: DataFrame, orders: DataFrame, rows: DataFrame, history: History) -> None:
@@ -120,35 +128,49 @@ def report_progress(records: DataFrame, orders: DataFrame, rows: DataFrame, hist
 
 def join_batch(batch: DataFrame, history: History, mode: str, limits: Limits, drop_late: bool = False) -> None:
     """Join one micro-batch with itself and with what is open, and close what can find no more partners."""
-    records = new_records(batch, history, limits.horizon(history.kept("clock")))
-    if drop_late:
-        on_time = with_stream_time(batch, history).where(~is_late(F.col("timestamp"), F.col("stream_time"), limits.window_seconds, GRACE_SECONDS))
-        records = records.join(on_time, ["topic", "partition", "offset"], "left_semi")
-    records = records.persist()
-    horizon = limits.horizon(advance_clock(batch, history))
-    # ``met`` is null in new rows and then tells whether a partner was found.
-    new = F.lit(None).cast("boolean")
-    orders = R.decode_orders(records.where("side = 'order'")).withColumn("met", new).persist()
-    updates = R.decode_customers(records.where("side = 'update'")).withColumn("met", new).persist()
+    records = new_records(batch, history, limits.horizon(history.kept("clock")), limits, drop_late).persist()
+    horizon = limits.horizon(advance_clock(records, history))
+
+    def decoded(side: str, decode: Callable) -> DataFrame:
+        """New valid records; ``met`` is null in them and then tells whether a partner was found."""
+        new = batch.where(F.col("side") == side).join(records.select(*RECORD_ID), RECORD_ID, "left_semi").dropDuplicates(RECORD_ID)
+        return decode(new).withColumn("met", F.lit(None).cast("boolean")).persist()
+
+    orders, updates = decoded("order", R.decode_orders), decoded("update", R.decode_customers)
+    held = [records, orders, updates]
     old_orders, old_updates = history.kept("open_orders"), history.kept("open_updates")
+    columns = old_orders.columns
+    orders, updates = orders.select(*columns), updates.select(*old_updates.columns)
     every_order, every_update = old_orders.unionByName(orders), old_updates.unionByName(updates)
     if by_table := mode.startswith("table_"):
         # A new update can only change orders of its customer from its own time on.
         since = updates.groupBy("customer_id").agg(F.min("record_time").alias("since"))
-        touched = old_orders.join(since, "customer_id").where("record_time >= since").select(*orders.columns)
-        rows = _tiers(orders.unionByName(touched), every_update, mode.removeprefix("table_")).persist()
+        affected = F.coalesce(F.col("record_time") >= F.col("since"), F.lit(False))
+        touched = old_orders.join(since, "customer_id").where(affected).select(*columns)
+        rows = _tiers(orders.unionByName(touched), every_update, mode.removeprefix("table_"))
         if mode == "table_left":
+            held.append(rows := rows.persist())
             report_progress(records, orders, rows, history)
+            met = F.col("u.tier").isNotNull() | F.coalesce("o.met", F.lit(False))
+            untouched = old_orders.join(since, "customer_id", "left").where(~affected).select(*columns)
+            every_order = rows.select("o.*", met.alias("now")).drop("met").withColumnRenamed("now", "met").unionByName(untouched)
     else:
-        rows = _pairs(orders, every_update, limits.window_seconds).unionByName(_pairs(old_orders, updates, limits.window_seconds)).persist()
+        rows = _pairs(orders, every_update, limits.window_seconds).unionByName(_pairs(old_orders, updates, limits.window_seconds))
+        if mode != "window_inner":
+            held.append(rows := rows.persist())
     history.store("output", rows.select(*_record(mode)))
 
     def noted(side: DataFrame, name: str) -> DataFrame:
-        met = rows.where("u.tier IS NOT NULL").select(f"{name}.partition", f"{name}.offset", F.lit(True).alias("now")).distinct()
-        return side.join(met, ["partition", "offset"], "left").withColumn("met", F.coalesce("now", "met", F.lit(False))).select(*side.columns)
+        met = rows.select(f"{name}.partition", f"{name}.offset", F.lit(True).alias("now")).distinct()
+        side = side.join(met, ["partition", "offset"], "left").withColumn("met", F.coalesce("now", "met", F.lit(False))).select(*side.columns)
+        held.append(side := side.persist())
+        return side
 
-    every_order = noted(every_order, "o").persist()
-    every_update = every_update.withColumn("met", F.lit(False)) if by_table else noted(every_update, "u").persist()
+    # Who met nobody matters only where such records are written.
+    if mode in ("window_left", "window_outer"):
+        every_order = noted(every_order, "o")
+    if mode == "window_outer":
+        every_update = noted(every_update, "u")
     # A partner may be as far away as the window; for a table join it is never later than the order.
     reach = 0 if by_table else round(limits.window_seconds * 1_000_000)
     closed = F.lit(False) if horizon is None else F.unix_micros("record_time") < horizon - reach
@@ -164,8 +186,8 @@ def join_batch(batch: DataFrame, history: History, mode: str, limits: Limits, dr
     ids = history.kept("open_records")
     ids = ids.unionByName(records.select(*ids.columns))
     history.keep("open_records", ids if horizon is None else ids.where(F.unix_micros("timestamp") >= horizon))
-    for held in (records, orders, updates, rows, every_order, every_update):
-        held.unpersist()
+    for frame in held:
+        frame.unpersist()
 
 
 def lonely(orders: DataFrame, updates: DataFrame, mode: str) -> DataFrame:
@@ -193,11 +215,7 @@ def start_order_join(spark: SparkSession, order_source: str, customer_source: st
     made: set[str] = set()
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            join_batch(batch, History(batch.sparkSession, folder, batch_id, made), mode, limits, drop_late)
-        finally:
-            batch.unpersist()
+        join_batch(batch, History(batch.sparkSession, folder, batch_id, made), mode, limits, drop_late)
 
     return start_batch_sink(sides[0].unionByName(sides[1]), f"order-join-{mode}", f"{folder}/checkpoint", emit, "append", available_now)
 
