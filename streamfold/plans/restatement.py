@@ -35,6 +35,8 @@ HOURS_A_DAY = 24
 DAY_MICROS = HOURS_A_DAY * HOUR_MICROS
 # Loads of a backfill that run at the same time; they do not depend on each other.
 LOADS_AT_ONCE = 8
+# Customers are told apart by a hash of so many values where a rough choice of rows will do.
+SLOTS = 1 << 23
 ORDER = ["partition", "offset", "order_id", "customer_id", "amount"]
 UPDATE_COLUMNS = ["customer_id", "tier", "record_time", "offset", "partition"]
 UPDATE = "customer_id string, tier string, record_time timestamp, offset bigint, partition int, load int"
@@ -82,6 +84,18 @@ def daily_tiers(updates: DataFrame, folder: str) -> list[int]:
     return until
 
 
+def slotted(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("slot", F.pmod(F.xxhash64("customer_id"), F.lit(SLOTS)))
+
+
+def of_customers_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows of all customers that ``others`` has, and of a few that share a slot with one.
+
+    Every task gets the slots, at most ``SLOTS`` numbers, so no row that is left out is shuffled.
+    """
+    return slotted(rows).join(F.broadcast(slotted(others).select("slot").distinct()), "slot", "left_semi").drop("slot")
+
+
 def load_hour(landed: Landed, table: str, load: int, since: int, updated: int | None, bucket_seconds: int = ASOF_BUCKET_SECONDS) -> None:
     """Add the orders of one load to the table, and correct those that its updates change.
 
@@ -91,10 +105,12 @@ def load_hour(landed: Landed, table: str, load: int, since: int, updated: int |
     """
     orders = landed.orders.where(F.col("load") == load)
     if updated is not None:
-        touched = landed.updates.where(F.col("load") == load).groupBy("customer_id").agg(F.min("record_time").alias("since"))
+        # Which of these orders an update of this load really decides is seen below.
+        touched = slotted(landed.updates.where(F.col("load") == load)).groupBy("slot").agg(F.min("record_time").alias("since"))
         earlier = landed.orders.where((F.col("load") < load) & (F.col("load") >= updated // HOUR_MICROS))
-        orders = orders.unionByName(earlier.join(touched, "customer_id").where("record_time >= since").drop("since"))
-    known = landed.known_updates(since, load)
+        earlier = slotted(earlier).join(F.broadcast(touched), "slot").where("record_time >= since")
+        orders = orders.unionByName(earlier.drop("slot", "since"))
+    known = of_customers_in(landed.known_updates(since, load), orders)
     found = asof_join(orders, known, "customer_id", "customer_id", "record_time", "record_time", ["offset", "partition"], "u", bucket_seconds=bucket_seconds)
     rows = found.where((F.col("load") == load) | (F.col("u.load") == load))
     rows = rows.select(*ORDER, F.col("load").alias("first_load"), F.coalesce("u.tier", F.lit(UNKNOWN_TIER)).alias("tier"))

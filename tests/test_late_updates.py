@@ -46,3 +46,11 @@ def test_no_order_is_lost_or_repeated_across_the_cut(spark):
     moved = spark.read.parquet(f"{folder}/orders-topic-new")
     assert moved.count() == 41
     assert moved.where("key IS NOT NULL").select("key", "new_partition").distinct().count() == 5
+
+
+def test_a_load_reads_on_only_with_its_own_customers(spark):
+    known = spark.range(2000).selectExpr("concat('c', id) AS customer_id", "id").union(spark.createDataFrame([(None, 1)], "customer_id string, id long"))
+    kept = restatement.of_customers_in(known, known.where("id % 100 = 7").select("customer_id"))
+    assert "c7" in {r.customer_id for r in kept.collect()} and kept.where("id % 100 = 7").count() == 20 and kept.count() < 30
+    # The customers left out are not shuffled.
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
