@@ -39,6 +39,8 @@ from streamfold.streaming.runner import replay_in_batches, run_available, start_
 
 # How far a record may trail the newest one of its topic partition.
 MAX_DELAY_SECONDS = 24 * 3600
+# A record's id with the offset first: offsets differ most, so sorts by id seldom compare more than that.
+BY_ID = ["offset", "partition", "topic"]
 
 
 def _at(prefix: str) -> Column:
@@ -106,13 +108,13 @@ def new_records(batch: DataFrame, history: History, horizon: int | None, limits:
     ids = batch.select(*RECORD_ID, "timestamp", "side").distinct()
     if horizon is not None:
         too_late = F.unix_micros("timestamp") < horizon
-        history.store("too_late", batch.where(too_late).drop("side").dropDuplicates(RECORD_ID).join(seen, RECORD_ID, "left_anti"))
+        history.store("too_late", batch.where(too_late).drop("side").dropDuplicates(BY_ID).join(seen, BY_ID, "left_anti"))
         ids = ids.where(~too_late)
-    ids = ids.join(seen, RECORD_ID, "left_anti")
+    ids = ids.join(seen, BY_ID, "left_anti")
     if drop_late:
         on_time = with_stream_time(batch, history).where(~is_late(F.col("timestamp"), F.col("stream_time"), limits.window_seconds, GRACE_SECONDS))
-        ids = ids.join(on_time, RECORD_ID, "left_semi")
-    return ids
+        ids = ids.join(on_time, BY_ID, "left_semi")
+    return ids.select(*RECORD_ID, "timestamp", "side")
 
 
 def report_progress(records: DataFrame, orders: DataFrame, rows: DataFrame, history: History) -> None:
@@ -132,9 +134,12 @@ def join_batch(batch: DataFrame, history: History, mode: str, limits: Limits, dr
     horizon = limits.horizon(advance_clock(records, history))
 
     def decoded(side: str, decode: Callable) -> DataFrame:
-        """New valid records; ``met`` is null in them and then tells whether a partner was found."""
-        new = batch.where(F.col("side") == side).join(records.select(*RECORD_ID), RECORD_ID, "left_semi").dropDuplicates(RECORD_ID)
-        return decode(new).withColumn("met", F.lit(None).cast("boolean")).persist()
+        """New valid records; ``met`` is null in them and then tells whether a partner was found.
+
+        They are decoded where they are read, so only typed columns are shuffled; copies are equal in all of them.
+        """
+        new = decode(batch.where(F.col("side") == side), ["topic"]).join(records.select(*BY_ID), BY_ID, "left_semi").distinct()
+        return new.drop("topic").withColumn("met", F.lit(None).cast("boolean")).persist()
 
     orders, updates = decoded("order", R.decode_orders), decoded("update", R.decode_customers)
     held = [records, orders, updates]
@@ -161,8 +166,8 @@ def join_batch(batch: DataFrame, history: History, mode: str, limits: Limits, dr
     history.store("output", rows.select(*_record(mode)))
 
     def noted(side: DataFrame, name: str) -> DataFrame:
-        met = rows.select(f"{name}.partition", f"{name}.offset", F.lit(True).alias("now")).distinct()
-        side = side.join(met, ["partition", "offset"], "left").withColumn("met", F.coalesce("now", "met", F.lit(False))).select(*side.columns)
+        met = rows.select(f"{name}.offset", f"{name}.partition", F.lit(True).alias("now")).distinct()
+        side = side.join(met, ["offset", "partition"], "left").withColumn("met", F.coalesce("now", "met", F.lit(False))).select(*side.columns)
         held.append(side := side.persist())
         return side
 
@@ -243,7 +248,7 @@ def read_joined(spark: SparkSession, folder: str, mode: str) -> DataFrame:
         output = output.unionByName(history.all("unmatched"))
         output = output.unionByName(history.all("flushed").where(F.col("batch_id") == last_batch(spark, folder)))
     if mode.startswith("table_"):
-        output = output.groupBy("order_at").agg(F.max_by(F.struct("key", "value"), "batch_id").alias("r")).select("r.*")
+        output = output.groupBy("order_at.offset", "order_at.partition").agg(F.max_by(F.struct("key", "value"), "batch_id").alias("r")).select("r.*")
     return read_outer_results(output) if mode == "window_outer" else read_customer_orders(output)
 
 

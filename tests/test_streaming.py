@@ -267,3 +267,10 @@ def test_records_are_told_apart_by_their_ids_alone(spark, logs):
     new = J2.new_records(batch, History(spark, new_run_dir(spark, "test-ids"), 0), None, J2.Limits(), False)
     assert new.columns == ["topic", "partition", "offset", "timestamp", "side"]
     assert new.count() == len(ORDERS) + 1
+
+
+def test_records_are_decoded_before_they_are_shuffled(spark, logs, monkeypatch):
+    plans, decode = [], R.decode_orders
+    monkeypatch.setattr(R, "decode_orders", lambda rows, keep=None: (plans.append(rows._jdf.queryExecution().analyzed().toString()), decode(rows, keep))[1])
+    run_join(spark, [logs], "window_inner")
+    assert plans and not any("Join" in p or "Deduplicate" in p for p in plans)
