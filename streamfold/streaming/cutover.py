@@ -25,7 +25,7 @@ from streamfold.plans.enrichment import (
 )
 from streamfold.plans.logs import migrate_records, write_migrated
 from streamfold.session import new_run_dir
-from streamfold.sources.logs import distinct_records, distinct_stream_records, read_log
+from streamfold.sources.logs import distinct_records, read_log
 from streamfold.sources.topics import to_records
 from streamfold.streaming.runner import run_available, start_batch_sink
 
@@ -40,9 +40,8 @@ def halfway(log: DataFrame) -> DataFrame:
 
 
 def old_records(spark: SparkSession, topic: str, cuts: DataFrame) -> DataFrame:
-    """The stream of the old topic's records up to the cuts, each once."""
-    log = read_log(spark, topic, streaming=True)
-    return distinct_stream_records(log.join(cuts, "partition").where("offset <= cut").drop("cut"))
+    """The stream of the old topic's records up to the cuts."""
+    return read_log(spark, topic, streaming=True).join(cuts, "partition").where("offset <= cut").drop("cut")
 
 
 def moved_records(spark: SparkSession, topic: str, cuts: DataFrame) -> DataFrame:
@@ -61,14 +60,23 @@ def start_enrichment(orders: DataFrame, updates: DataFrame, folder: str, read_fr
 
     Writes CustomerOrder JSON keyed by order id to ``folder/enriched``, with the
     record's place in the old topic.  ``updates`` are all tier updates so far.  A
-    micro-batch that is repeated after a failure replaces its own output.
+    micro-batch that is repeated after a failure replaces its own output.  Copies of
+    a record count once: what earlier micro-batches wrote tells which orders are done.
     """
+    output = f"{folder}/enriched/read_from={read_from}"
+
     def emit(batch: DataFrame, batch_id: int) -> None:
-        found = asof_tier(R.decode_orders(batch), updates, bucket_seconds=bucket_seconds)
+        new = R.decode_orders(batch).distinct()
+        if batch_id > 0:
+            done = batch.sparkSession.read.schema("offset bigint, partition int, batch_id bigint").parquet(output)
+            new = new.join(done.where(F.col("batch_id") < batch_id), ["offset", "partition"], "left_anti")
+        # The tier lookup reads its orders twice; they are decoded once.
+        found = asof_tier(new := new.persist(), updates, bucket_seconds=bucket_seconds)
         names = ("order_id", "customer_id", "tier_at_order", "product_id", "amount", "timestamp")
         rows = found.select("partition", "offset", *customer_order(*map(F.col, names)))
         record = to_records(rows, F.col("key"), customer_order_value(), keep=["partition", "offset"])
-        record.write.mode("overwrite").parquet(f"{folder}/enriched/read_from={read_from}/batch_id={batch_id}")
+        record.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        new.unpersist()
 
     return start_batch_sink(orders, f"enrichment-{read_from}", f"{folder}/checkpoint-{read_from}", emit, "append", available_now)
 

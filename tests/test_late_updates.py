@@ -4,7 +4,9 @@ from streamfold.functions import records as R
 from streamfold.plans import restatement
 from streamfold.plans.restatement import load_hour, read_restated, restate
 from streamfold.session import new_run_dir
-from streamfold.streaming.cutover import cut_over
+from streamfold.sources.logs import read_log
+from streamfold.streaming.cutover import cut_over, read_enriched, start_enrichment
+from streamfold.streaming.runner import run_available
 from tests.logs import at, customer_json, log, order_json
 
 HOUR = 3600
@@ -54,3 +56,12 @@ def test_a_load_reads_on_only_with_its_own_customers(spark):
     assert "c7" in {r.customer_id for r in kept.collect()} and kept.where("id % 100 = 7").count() == 20 and kept.count() < 30
     # The customers left out are not shuffled.
     assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_copy_in_a_later_micro_batch_is_enriched_once_without_state(spark):
+    folder = new_run_dir(spark, "test-copies")
+    updates = R.decode_customers(log(spark, "customers-topic", [("k", customer_json("a", "GOLD", 0), 0, 0, 0)]))
+    for offsets in ([0, 1, 1], [1, 2], [0, 3]):
+        log(spark, "orders-topic", [("k", order_json(f"o{i}", "a", i), 0, i, i) for i in offsets]).write.mode("append").parquet(f"{folder}/topic")
+        run_available(lambda: start_enrichment(read_log(spark, f"{folder}/topic", streaming=True), updates, folder, "old"))
+    assert sorted((r.offset, r.customerTier) for r in read_enriched(spark, folder).collect()) == [(i, "GOLD") for i in range(4)]
