@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from streamfold.functions import records as R
+from streamfold.sources.logs import LOG_SCHEMA
 
 
 def reasons(spark, contract, values):
@@ -75,3 +76,16 @@ def test_canonical_order_json_round_trips(spark):
     cols = ["order_id", "customer_id", "product_id", "amount", "timestamp"]
     assert first.select(cols).collect() == again.select(cols).collect()
     assert '"timestamp":1748736218.844386000' in enc.collect()[0].value
+
+
+def test_valid_payloads_are_told_by_one_look_at_their_schema(spark):
+    fine = '{"customerId":"a","tier":"GOLD","timestamp":%s}'
+    values = [fine % n for n in ("1", "1.5", "1e3", "1748736019.206612835", '"1"', "null", "[]", "true")]
+    # Made-up names that look like a list of fields.
+    values += ['{"customerId":"a","tier: STRING, timestamp":1}', '{"customerId: STRING, tier":"a","timestamp":1}', '{"customerid":"a","tier":"b","timestamp":1}']
+    values += ['{"customerId":"a","tier":"b","timestamp":1,"more":1}', "{}", "[1]", '{"customerId":"a"', None]
+    rows = spark.createDataFrame([("k", v, "t", 0, i, None) for i, v in enumerate(values)], LOG_SCHEMA)
+    valid = R.decode_customers(rows)
+    bad = {r.offset for r in R.rejects(rows, R.CUSTOMER).collect()}
+    assert {r.offset for r in valid.collect()} == set(range(len(values))) - bad == {0, 1, 2, 3}
+    assert valid._jdf.queryExecution().analyzed().toString().count("schema_of_variant") == 1
