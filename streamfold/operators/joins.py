@@ -14,7 +14,7 @@ blow-up.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamfold.operators.scans import prefix_scan, time_bucket
@@ -78,7 +78,7 @@ def asof_join(
     right_order: list[str],
     right_as: str,
     how: str = "left",
-    bucket_seconds: int = 3600,
+    bucket_seconds: int | None = 3600,
 ) -> DataFrame:
     """Give each left row the right row with the same key whose time is at or
     before the left row's time; among several, the greatest (time,
@@ -87,7 +87,8 @@ def asof_join(
     The matched right row is carried as one struct column ``right_as`` (so a
     null field never picks up an older row's value); it is null on a miss and
     ``how='inner'`` drops such rows.  ``bucket_seconds`` bounds the work of a
-    hot key per task.
+    hot key per task; with None one task orders all rows of a key, which saves a
+    join where no key has many.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be inner or left")
@@ -111,15 +112,19 @@ def asof_join(
     ).where(F.col("_aj_k").isNotNull() & F.col("_aj_t").isNotNull())
     both = l.unionByName(r)
     order = [F.col("_aj_t"), F.col("_aj_side")] + [F.col(f"_aj_o{i}") for i in range(len(right_order))]
-    scanned = prefix_scan(
-        both,
-        keys=["_aj_k"],
-        bucket=time_bucket(F.col("_aj_t"), bucket_seconds),
-        order=order,
-        value=F.col("_aj_m"),
-        agg="last",
-        out="_aj_match",
-    )
+    if bucket_seconds is None:
+        so_far = Window.partitionBy("_aj_k").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        scanned = both.withColumn("_aj_match", F.last("_aj_m", ignorenulls=True).over(so_far))
+    else:
+        scanned = prefix_scan(
+            both,
+            keys=["_aj_k"],
+            bucket=time_bucket(F.col("_aj_t"), bucket_seconds),
+            order=order,
+            value=F.col("_aj_m"),
+            agg="last",
+            out="_aj_match",
+        )
     out = scanned.where(F.col("_aj_side") == 1).select(
         *[F.col("_aj_row")[c].alias(c) for c in lcols], F.col("_aj_match").alias(right_as)
     )

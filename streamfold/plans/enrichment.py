@@ -113,7 +113,7 @@ def window_outer(orders: DataFrame, updates: DataFrame, window_seconds: float =
     )
 
 
-def asof_tier(orders: DataFrame, updates: DataFrame, how: str = "left", bucket_seconds: int = ASOF_BUCKET_SECONDS) -> DataFrame:
+def asof_tier(orders: DataFrame, updates: DataFrame, how: str = "left", bucket_seconds: int | None = ASOF_BUCKET_SECONDS) -> DataFrame:
     """Orders with ``tier_at_order``: the tier of the same-customer update with
     the greatest (record time, offset) at or before the order's record time,
     else 'Unknown' (``how='inner'`` drops those orders instead).

@@ -34,8 +34,9 @@ STORED = {
     "record_time timestamp, partition int, offset bigint, copies bigint",
 }
 STORED |= {
-    "open_orders": f"{STORED['orders']}, met boolean",
-    "open_updates": f"{STORED['updates']}, met boolean",
+    "open_orders": f"{STORED['orders']}, met boolean".replace(", key string", ""),
+    "open_updates": f"{STORED['updates']}, met boolean".replace(", key string", ""),
+    "corrected": STORED["output"],
     "unmatched": STORED["output"],
     "flushed": STORED["output"],
 }
@@ -80,7 +81,8 @@ class History:
     def kept(self, name: str) -> DataFrame:
         """A whole table as the micro-batch before this one left it."""
         if self.batch_id == 0:
-            return self.spark.createDataFrame([], self.tables[name])
+            # No rows by the plan itself, so joins with them are left out.
+            return self.spark.createDataFrame([], self.tables[name]).limit(0)
         return self.spark.read.schema(self.tables[name]).parquet(f"{self.folder}/{name}/batch_id={self.batch_id - 1}")
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:

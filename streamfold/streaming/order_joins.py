@@ -41,6 +41,8 @@ from streamfold.streaming.runner import replay_in_batches, run_available, start_
 MAX_DELAY_SECONDS = 24 * 3600
 # A record's id with the offset first: offsets differ most, so sorts by id seldom compare more than that.
 BY_ID = ["offset", "partition", "topic"]
+# More orders of one customer in a micro-batch than one task should put in order.
+BUSY_ROWS = 500_000
 
 
 def _at(prefix: str) -> Column:
@@ -77,9 +79,21 @@ def _pairs(orders: DataFrame, updates: DataFrame, seconds: float) -> DataFrame:
     return window_join(_side(orders, "o"), _side(updates, "u"), "o_id", "u_id", "o_time", "u_time", seconds).select("o", "u")
 
 
+def busy_customers(orders: DataFrame, rows: int = BUSY_ROWS) -> list[str]:
+    """Customers with more than ``rows`` orders, so at most one for each ``rows`` of them."""
+    return [r[0] for r in orders.groupBy("customer_id").count().where(F.col("count") > rows).select("customer_id").collect()]
+
+
 def _tiers(orders: DataFrame, updates: DataFrame, how: str) -> DataFrame:
-    """Orders with the update that was in force as struct ``u``; null if there is none."""
-    found = asof_tier(orders, updates, how)
+    """Orders with the update that was in force as struct ``u``; null if there is none.
+
+    Only the orders of busy customers are dealt out by time; those of others fit one task each.
+    """
+    busy = busy_customers(orders)
+    is_busy = F.col("customer_id").isin(busy)
+    found = asof_tier(orders.where(~is_busy), updates.where(~is_busy), how, bucket_seconds=None)
+    if busy:
+        found = found.unionByName(asof_tier(orders.where(is_busy), updates.where(is_busy), how))
     tier = F.when(F.col("tier_at_order") != UNKNOWN_TIER, F.col("tier_at_order")) if how == "left" else F.col("tier_at_order")
     u = F.struct(F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"), tier.alias("tier"))
     return found.select(F.struct(*orders.columns).alias("o"), u.alias("u"))
@@ -99,22 +113,36 @@ class Limits:
         return None if low is None else low - round(self.max_delay_seconds * 1_000_000)
 
 
-def new_records(batch: DataFrame, history: History, horizon: int | None, limits: Limits, drop_late: bool) -> DataFrame:
-    """The ids and times of the micro-batch's records, without copies of earlier ones and those from before the horizon.
+def record_ids(batch: DataFrame, history: History, horizon: int | None, limits: Limits, drop_late: bool) -> DataFrame:
+    """The id, time and side of each record of the micro-batch, how many ``copies`` it has there, and whether it ``is_new``.
 
-    Only ids are compared here, so no payloads are held in memory for it.
+    Not new are copies of earlier records and those from before the horizon.  Ids of
+    both are brought together in one aggregation, and no payloads.
     """
-    seen = history.kept("open_records")
-    ids = batch.select(*RECORD_ID, "timestamp", "side").distinct()
+    here = batch.select(*BY_ID, "timestamp", (F.col("side") == "order").alias("is_order"), F.lit(1).alias("here"))
+    seen = history.kept("open_records").select(*BY_ID, "timestamp", F.lit(None).cast("boolean").alias("is_order"), F.lit(0).alias("here"))
+    ids = here.unionByName(seen).groupBy(*BY_ID).agg(
+        F.max("timestamp").alias("timestamp"), F.max("is_order").alias("is_order"), F.sum("here").alias("copies"), F.min("here").alias("is_new"))
+    side = F.when(F.col("is_order"), "order").otherwise("update")
+    ids = ids.where("copies > 0").select(*RECORD_ID, "timestamp", side.alias("side"), "copies", (F.col("is_new") == 1).alias("is_new"))
     if horizon is not None:
         too_late = F.unix_micros("timestamp") < horizon
-        history.store("too_late", batch.where(too_late).drop("side").dropDuplicates(BY_ID).join(seen, BY_ID, "left_anti"))
-        ids = ids.where(~too_late)
-    ids = ids.join(seen, BY_ID, "left_anti")
+        history.store("too_late", batch.where(too_late).drop("side").dropDuplicates(BY_ID).join(history.kept("open_records"), BY_ID, "left_anti"))
+        ids = ids.withColumn("is_new", F.col("is_new") & ~too_late)
     if drop_late:
-        on_time = with_stream_time(batch, history).where(~is_late(F.col("timestamp"), F.col("stream_time"), limits.window_seconds, GRACE_SECONDS))
-        ids = ids.join(on_time, BY_ID, "left_semi")
-    return ids.select(*RECORD_ID, "timestamp", "side")
+        late = is_late(F.col("timestamp"), F.col("stream_time"), limits.window_seconds, GRACE_SECONDS)
+        timed = with_stream_time(ids, history).where(late).select(*BY_ID, F.lit(True).alias("late"))
+        ids = ids.join(timed, BY_ID, "left").withColumn("is_new", F.col("is_new") & F.col("late").isNull()).drop("late")
+    return ids.select(*RECORD_ID, "timestamp", "side", "copies", "is_new")
+
+
+def only_new(ids: DataFrame) -> DataFrame:
+    return ids.where("is_new").select(*RECORD_ID, "timestamp", "side")
+
+
+def new_records(batch: DataFrame, history: History, horizon: int | None, limits: Limits, drop_late: bool) -> DataFrame:
+    """The ids and times of the micro-batch's records, without copies of earlier ones and those from before the horizon."""
+    return only_new(record_ids(batch, history, horizon, limits, drop_late))
 
 
 def report_progress(records: DataFrame, orders: DataFrame, rows: DataFrame, history: History) -> None:
@@ -130,40 +158,53 @@ def report_progress(records: DataFrame, orders: DataFrame, rows: DataFrame, hist
 
 def join_batch(batch: DataFrame, history: History, mode: str, limits: Limits, drop_late: bool = False) -> None:
     """Join one micro-batch with itself and with what is open, and close what can find no more partners."""
-    records = new_records(batch, history, limits.horizon(history.kept("clock")), limits, drop_late).persist()
+    ids = record_ids(batch, history, limits.horizon(history.kept("clock")), limits, drop_late).persist()
+    records = only_new(ids)
     horizon = limits.horizon(advance_clock(records, history))
+    # Few records are copied or not new, so the others need not be shuffled to be told from them.
+    odd = ids.where("copies > 1 OR NOT is_new").select(*BY_ID, "is_new").persist()
+    odd.count()
+    held = [ids, odd]
 
     def decoded(side: str, decode: Callable) -> DataFrame:
         """New valid records; ``met`` is null in them and then tells whether a partner was found.
 
-        They are decoded where they are read, so only typed columns are shuffled; copies are equal in all of them.
+        They are decoded where they are read; copies are equal in all columns.
         """
-        new = decode(batch.where(F.col("side") == side), ["topic"]).join(records.select(*BY_ID), BY_ID, "left_semi").distinct()
-        return new.drop("topic").withColumn("met", F.lit(None).cast("boolean")).persist()
+        found = decode(batch.where(F.col("side") == side), ["topic"]).join(odd, BY_ID, "left").where("is_new IS NULL OR is_new").persist()
+        held.append(found)
+        # Held before it is read twice, or tasks of one reading wait for those of the other.
+        found.count()
+        new = found.where("is_new IS NULL").unionByName(found.where("is_new").distinct())
+        return new.drop("topic", "is_new").withColumn("met", F.lit(None).cast("boolean"))
 
     orders, updates = decoded("order", R.decode_orders), decoded("update", R.decode_customers)
-    held = [records, orders, updates]
     old_orders, old_updates = history.kept("open_orders"), history.kept("open_updates")
     columns = old_orders.columns
     orders, updates = orders.select(*columns), updates.select(*old_updates.columns)
     every_order, every_update = old_orders.unionByName(orders), old_updates.unionByName(updates)
     if by_table := mode.startswith("table_"):
-        # A new update can only change orders of its customer from its own time on.
-        since = updates.groupBy("customer_id").agg(F.min("record_time").alias("since"))
-        affected = F.coalesce(F.col("record_time") >= F.col("since"), F.lit(False))
-        touched = old_orders.join(since, "customer_id").where(affected).select(*columns)
-        rows = _tiers(orders.unionByName(touched), every_update, mode.removeprefix("table_"))
+        # A new update can only change orders of its customer from its own time on, so few updates can change any.
+        newest = old_orders.agg(F.max("record_time")).first()[0]
+        since = updates.where(F.col("record_time") <= F.lit(newest)).groupBy("customer_id").agg(F.min("record_time").alias("since"))
+        old = old_orders.join(since, "customer_id", "left").withColumn("affected", F.coalesce(F.col("record_time") >= F.col("since"), F.lit(False)))
+        touched, untouched = (old.where(c).select(*columns) for c in ("affected", "NOT affected"))
+        held.append(rows := _tiers(orders.unionByName(touched), every_update, mode.removeprefix("table_")).persist())
         if mode == "table_left":
-            held.append(rows := rows.persist())
             report_progress(records, orders, rows, history)
             met = F.col("u.tier").isNotNull() | F.coalesce("o.met", F.lit(False))
-            untouched = old_orders.join(since, "customer_id", "left").where(~affected).select(*columns)
             every_order = rows.select("o.*", met.alias("now")).drop("met").withColumnRenamed("now", "met").unionByName(untouched)
+        else:
+            every_order = every_order.withColumn("met", F.coalesce("met", F.lit(False)))
+        # ``met`` is null in new orders only; what was written for others is replaced.
+        history.store("corrected", rows.where("o.met IS NOT NULL").select(*_record(mode)))
+        written = rows.where("o.met IS NULL")
     else:
         rows = _pairs(orders, every_update, limits.window_seconds).unionByName(_pairs(old_orders, updates, limits.window_seconds))
         if mode != "window_inner":
             held.append(rows := rows.persist())
-    history.store("output", rows.select(*_record(mode)))
+        written = rows
+    history.store("output", written.select(*_record(mode)))
 
     def noted(side: DataFrame, name: str) -> DataFrame:
         met = rows.select(f"{name}.offset", f"{name}.partition", F.lit(True).alias("now")).distinct()
@@ -248,7 +289,10 @@ def read_joined(spark: SparkSession, folder: str, mode: str) -> DataFrame:
         output = output.unionByName(history.all("unmatched"))
         output = output.unionByName(history.all("flushed").where(F.col("batch_id") == last_batch(spark, folder)))
     if mode.startswith("table_"):
-        output = output.groupBy("order_at.offset", "order_at.partition").agg(F.max_by(F.struct("key", "value"), "batch_id").alias("r")).select("r.*")
+        at = ["offset", "partition"]
+        output, corrected = (rows.select("order_at.*", "key", "value", "batch_id") for rows in (output, history.all("corrected")))
+        last = corrected.groupBy(*at).agg(F.max_by(F.struct("key", "value"), "batch_id").alias("r")).select("r.*")
+        output = output.join(corrected.select(*at), at, "left_anti").select("key", "value").unionByName(last)
     return read_outer_results(output) if mode == "window_outer" else read_customer_orders(output)
 
 

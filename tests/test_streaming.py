@@ -274,3 +274,24 @@ def test_records_are_decoded_before_they_are_shuffled(spark, logs, monkeypatch):
     monkeypatch.setattr(R, "decode_orders", lambda rows, keep=None: (plans.append(rows._jdf.queryExecution().analyzed().toString()), decode(rows, keep))[1])
     run_join(spark, [logs], "window_inner")
     assert plans and not any("Join" in p or "Deduplicate" in p for p in plans)
+
+
+@pytest.mark.parametrize("mode, busy", [("table_left", []), ("table_inner", []), ("table_left", ["b"])])
+def test_a_late_update_replaces_only_what_was_written_for_its_orders(spark, monkeypatch, mode, busy):
+    monkeypatch.setattr(J2, "busy_customers", lambda orders: busy)
+    folder = new_run_dir(spark, "test-corrected")
+    # Customer b's first tier arrives after its orders, and so does an update that belongs between the orders of a.
+    parts = [([("a", 0, 10), ("a", 1, 30), ("b", 2, 30), ("b", 2, 30)], [("a", "GOLD", 0, 0)]),
+             ([("a", 1, 30), ("a", 3, 40)], [("a", "SILVER", 1, 20), ("b", "BRONZE", 2, 30)])]
+    for orders, updates in parts:
+        log(spark, "orders-topic", [("k", order_json(f"o{n}", c, t), 0, n, t) for c, n, t in orders]).write.mode("append").parquet(f"{folder}/o")
+        log(spark, "customers-topic", [("k", customer_json(c, tier, t), 0, n, t) for c, tier, n, t in updates]).write.mode("append").parquet(f"{folder}/c")
+        run_available(lambda: J2.start_order_join(spark, f"{folder}/o", f"{folder}/c", folder, mode))
+    found = sorted((r.orderId, r.customerTier) for r in J2.read_joined(spark, folder, mode).collect())
+    assert found == [("o0", "GOLD"), ("o1", "SILVER"), ("o2", "BRONZE"), ("o3", "SILVER")]
+    assert sorted(r.order_at.offset for r in History(spark, folder).before("corrected").collect()) == [1, 2]
+
+
+def test_only_customers_with_many_orders_are_busy(spark):
+    orders = spark.createDataFrame([("a",)] * 3 + [("b",)] * 2, "customer_id string")
+    assert J2.busy_customers(orders, 2) == ["a"]
