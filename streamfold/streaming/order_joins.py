@@ -171,7 +171,8 @@ def join_batch(batch: DataFrame, history: History, mode: str, limits: Limits, dr
 
         They are decoded where they are read; copies are equal in all columns.
         """
-        found = decode(batch.where(F.col("side") == side), ["topic"]).join(odd, BY_ID, "left").where("is_new IS NULL OR is_new").persist()
+        found = decode(batch.where(F.col("side") == side), ["topic"]).drop("key")
+        found = found.join(odd, BY_ID, "left").where("is_new IS NULL OR is_new").persist()
         held.append(found)
         # Held before it is read twice, or tasks of one reading wait for those of the other.
         found.count()

@@ -11,6 +11,7 @@ micro-batch exactly once, so nothing is lost or repeated.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamfold.streaming.keyed import KeyedStream
 
+# Tasks share a file by its row groups.  A cut of a log can lie in few files, so these are small.
+ROW_GROUP_BYTES = 16 << 20
+
 
 def run_available(writer_factory: Callable[[], StreamingQuery]) -> None:
     """Start a query that processes everything available, and wait for it."""
@@ -68,13 +72,15 @@ def batch_boundaries(spark: SparkSession, frames: Sequence[DataFrame], column: s
     return sorted(set(cuts))
 
 
-def batch_index(col: Column, cuts: list, is_time: bool = True) -> Column:
-    """Index of the batch holding a value: the number of cut points at or below it."""
-    v = F.unix_micros(col) if is_time else col
-    idx = F.lit(0)
-    for c in cuts:
-        idx = idx + F.when(v >= F.lit(c), 1).otherwise(0)
-    return idx
+def in_batch(name: str, cuts: list, number: int, is_time: bool = True) -> Column:
+    """Whether a row is in a batch, by the cut points below and above it; rows without a value are in the first.
+
+    The column is compared as it is stored, so a reader can skip what lies outside.
+    """
+    value = F.col(name)
+    points = [F.timestamp_micros(F.lit(ceil(c))) if is_time else F.lit(ceil(c)) for c in cuts]
+    inside = F.lit(True) if number == len(points) else value < points[number]
+    return inside | value.isNull() if number == 0 else inside & (value >= points[number - 1])
 
 
 def replay_in_batches(
@@ -98,6 +104,6 @@ def replay_in_batches(
     cuts = [batch_boundaries(spark, g, order_column, batches) for g in groups]
     for i in range(max(map(len, cuts)) + 1):
         for (df, folder), own in zip(sources.values(), cuts):
-            part = df.where(batch_index(F.col(order_column), own, by_time) == i)
-            part.write.mode("append").parquet(folder)
+            part = df.where(in_batch(order_column, own, i, by_time))
+            part.write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
         run()

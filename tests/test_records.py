@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from streamfold.functions import records as R
 from streamfold.sources.logs import LOG_SCHEMA
+from streamfold.streaming.runner import in_batch
 
 
 def reasons(spark, contract, values):
@@ -89,3 +90,39 @@ def test_valid_payloads_are_told_by_one_look_at_their_schema(spark):
     bad = {r.offset for r in R.rejects(rows, R.CUSTOMER).collect()}
     assert {r.offset for r in valid.collect()} == set(range(len(values))) - bad == {0, 1, 2, 3}
     assert valid._jdf.queryExecution().analyzed().toString().count("schema_of_variant") == 1
+
+
+def test_plain_payloads_read_like_parsed_ones(spark):
+    # Made-up payloads: those in ``plain`` are cut out of the text, the others are parsed.
+    plain = [
+        '{"orderId":"O1","customerId":"C,}1","productId":"amount","amount":337.85675889195466,"timestamp":1748736019.206612835}',
+        '{"timestamp":7,"amount":0.5,"productId":"","customerId":"\u00e9","orderId":"O2"}',
+        '{"orderId":"O3","customerId":"C","productId":"P","amount":12,"timestamp":1748736019.9999999995}',
+    ]
+    parsed = [
+        '{"orderId": "O4", "customerId": "C", "productId": "P", "amount": 1.5, "timestamp": 2}',
+        '{"orderId":"O\\"5","customerId":"C","productId":"P","amount":-0.0,"timestamp":1e3}',
+        '{"orderId":"O6","orderId":"O6","productId":"P","amount":1,"timestamp":1}',
+        '{"orderId":"O7","customerId":"C","productId":"P","amount":01,"timestamp":1}',
+        '{"orderId":"O8","customerId":"C","productId":"P","amount":"1","timestamp":1}',
+        '{"orderId":"O9","customerId":"C","productId":"P","amount":1,"timestamp":1}\n',
+        None,
+    ]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(plain + parsed)], "i int, value string")
+    told = [bool(r[0]) for r in df.orderBy("i").select(R.is_plain(F.col("value"), R.ORDER)).collect()]
+    assert told == [True] * len(plain) + [False] * len(parsed)
+    log = df.select(F.lit("k").alias("key"), "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+                    F.col("i").cast("long").alias("offset"), F.current_timestamp().alias("timestamp"))
+    fields = R.checked(F.col("value"), R.ORDER, R.order_columns)
+    expected = df.select("i", fields.alias("c")).where("value IS NOT NULL AND c.reason IS NULL").select("i", "c.*").drop("reason").orderBy("i").collect()
+    found = R.decode_orders(log).orderBy("offset").select("offset", *R.COLUMN_NAMES["order_columns"]).collect()
+    assert [tuple(r) for r in found] == [tuple(r) for r in expected]
+    assert [r.offset for r in found] == [0, 1, 2, 3, 4, 8]
+
+
+def test_cuts_of_a_log_have_each_row_once(spark):
+    df = spark.createDataFrame([(i, i * 1_500_000) for i in range(10)] + [(None, None)], "n long, t long").withColumn("t", F.timestamp_micros("t"))
+    for name, cuts, is_time in (("n", [2.5, 7.0], False), ("t", [3_000_000.0, 3_000_000.5], True)):
+        parts = [[r.n for r in df.where(in_batch(name, cuts, i, is_time)).collect()] for i in range(3)]
+        assert parts == ([[0, 1, 2, None], [3, 4, 5, 6], [7, 8, 9]] if name == "n" else [[0, 1, None], [2], list(range(3, 10))])
+    assert df.where(in_batch("n", [], 0, False)).count() == 11
