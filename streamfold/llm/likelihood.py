@@ -104,7 +104,8 @@ def text_blocks(docs: DataFrame, keep: list[str]) -> DataFrame:
             for part in steps(batch, at, BLOCK_BYTES):
                 words, ids = numbered_words(part.column(at).to_pylist())
                 rows = to_bytes([*(part.column(i) for i in kept), ids])
-                columns = [pa.array([number]), pa.array([words.to_pylist()], pa.list_(pa.string())), pa.array([rows], pa.binary())]
+                words = pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string()))
+                columns = [pa.array([number]), words, pa.array([rows], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=BLOCKS.names)
                 number += 1
 
@@ -254,8 +255,9 @@ def with_paths(blocks: DataFrame, known: Vocabulary) -> DataFrame:
     def put(block: pa.Table, words: pa.Table) -> pa.Table:
         size = len(words)
         leaf, share = np.full(size, rarest, np.int32), np.zeros(size)
-        at = words.column("at").to_numpy()
-        leaf[at] = words.column("leaf").fill_null(rarest).to_numpy()
+        place = words.column("place").to_numpy()
+        at = place >> 32
+        leaf[at] = place & 0xFFFFFFFF
         share[at] = np.log(words.column("n").fill_null(1).to_numpy() / np.maximum(totals[leaf[at]], 1))
         *kept, ids = from_bytes(block.column("rows")[0].as_py())
         flat = ids.flatten().to_numpy()
@@ -264,7 +266,9 @@ def with_paths(blocks: DataFrame, known: Vocabulary) -> DataFrame:
         return pa.table({"rows": pa.array([rows], pa.binary())})
 
     words = blocks.select(F.col("block").alias("of"), F.posexplode("words").alias("at", "word"))
-    words = words.join(known.words, "word", "left").select("of", "at", "leaf", "n")
+    # Both numbers in one make less to shuffle.
+    place = F.shiftleft(F.col("at").cast("long"), 32) + F.coalesce("leaf", F.lit(rarest))
+    words = words.join(known.words, "word", "left").select("of", place.alias("place"), "n")
     both = blocks.select("block", "rows").groupBy("block").cogroup(words.groupBy("of"))
     return stored(both.applyInArrow(put, StructType([StructField("rows", BinaryType())])), "text-paths")
 
