@@ -132,7 +132,7 @@ def sums_by(key: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """The different keys and the sum of the rows of each."""
     order = np.argsort(key, kind="stable")
     first = np.flatnonzero(np.diff(key[order].astype(np.int64), prepend=-1))
-    return key[order[first]], np.add.reduceat(values[order], first, axis=0)
+    return key[order[first]], np.add.reduceat(values.take(order, axis=0), first, axis=0)
 
 
 def word_contexts(blocks: DataFrame) -> DataFrame:
@@ -289,9 +289,11 @@ class WindowNetwork:
         self.inputs, self.bias, self.out, self.prior = (p.reshape(s) for p, s in zip(parts, shapes))
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
-        hidden = self.bias + self.inputs[0][around[0]]
+        # Taking whole rows is several times faster than indexing with an array.
+        hidden = self.inputs[0].take(around[0], axis=0)
+        hidden += self.bias
         for table, leaves in zip(self.inputs[1:], around[1:]):
-            hidden += table[leaves]
+            hidden += table.take(leaves, axis=0)
         return np.tanh(hidden, out=hidden)
 
     def by_class(self, around: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[tuple[int, slice]]]:
